@@ -36,9 +36,14 @@ def ordered_scan(
     b: Column | None = None,
     block_keys: Sequence[str] | None = None,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    exclusive: bool = False,
 ) -> DataFrame:
     """Append ``_S`` (and ``_M`` when ``b`` is given) to every row of ``df``.
 
+    With ``exclusive`` the values before the row are added too: ``_Sx`` and
+    ``_Mx`` (null when no earlier row has a ``b``), so that a caller can read
+    the state both before and after each row.
+
     ``part_cols`` are the scan keys and ``order_col`` orders rows within a key;
     it must be unique per key. ``block_keys`` (default ``part_cols``) decide
     the seq ranges; they must be a subset of ``part_cols`` so that a range
@@ -72,6 +77,9 @@ def ordered_scan(
     if b is not None:
         x = x.withColumn("_m", F.max(F.col("_b") - F.col("_s")).over(inner))
         aggs.append(F.max(F.col("_b") - F.col("_s")).alias("_MB"))
+        if exclusive:
+            prior = inner.rowsBetween(Window.unboundedPreceding, -1)
+            x = x.withColumn("_mx", F.max(F.col("_b") - F.col("_s")).over(prior))
 
     before = Window.partitionBy(*part_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = x.groupBy(*part_cols, "_blk").agg(*aggs)
@@ -83,7 +91,11 @@ def ordered_scan(
     x = x.join(blocks.select(*cols), [*part_cols, "_blk"])
 
     x = x.withColumn("_S", F.col("_P") + F.col("_s"))
+    if exclusive:
+        x = x.withColumn("_Sx", F.col("_S") - F.col("_a"))
     if b is not None:
         x = x.withColumn("_M", F.greatest(F.col("_Q"), F.col("_m") - F.col("_P")))
-    drop = ["_a", "_b", "_s", "_m", "_blk", "_P", "_Q"]
+        if exclusive:
+            x = x.withColumn("_Mx", F.greatest(F.col("_Q"), F.col("_mx") - F.col("_P")))
+    drop = ["_a", "_b", "_s", "_m", "_mx", "_blk", "_P", "_Q"]
     return x.drop(*[c for c in drop if c in x.columns])
