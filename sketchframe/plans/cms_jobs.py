@@ -73,6 +73,11 @@ def cms_item_estimates(spark: SparkSession, folder: str) -> DataFrame:
 def cms_frequency_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate per lookup on a valid Count-Min sketch; null for a null item."""
     sk, _ = build_cms(spark, folder)
+    return cms_lookup_answers(spark, folder, sk)
+
+
+def cms_lookup_answers(spark: SparkSession, folder: str, sk: Sketch) -> DataFrame:
+    """Answers of ``sk`` to the lookups that name one of its sketches."""
     lookups = read_table(spark, folder, "item_lookups").join(sk.names(), "sketch_name", "left_semi")
     est = cms_estimate(sk, lookups, "item")
     return lookups.join(est, ["sketch_name", "item"], "left").select(

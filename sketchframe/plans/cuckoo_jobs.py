@@ -43,7 +43,7 @@ def cuckoo_names(spark: SparkSession, folder: str) -> DataFrame:
     return s.unionByName(read_table(spark, folder, "cuckoo_changes").select("filter_name")).distinct()
 
 
-def _reason(rows: DataFrame, spec_params: DataFrame) -> DataFrame:
+def change_status(rows: DataFrame, spec_params: DataFrame) -> DataFrame:
     """``reason`` per row: unknown_op, null_item, missing_filter, or null when applied."""
     rows = rows.withColumn("nop", cuckoo_op("op"))
     usable = F.col("nop").isNotNull() & F.col("item").isNotNull()
@@ -86,7 +86,7 @@ def run_changelog(spark: SparkSession, folder: str, job: str = "cuckoo_changelog
     """Apply the whole change log in seq order; write filters, replies, quarantine and spec rejections."""
     run = new_run_dir(spark, job)
     spec = cuckoo_spec_params(spark, folder)
-    calls = materialize(_reason(cuckoo_calls(read_table(spark, folder, "cuckoo_changes")), spec), f"{run}/calls")
+    calls = materialize(change_status(cuckoo_calls(read_table(spark, folder, "cuckoo_changes")), spec), f"{run}/calls")
     applied = calls.where(F.col("reason").isNull())
     params = filter_params(spec, applied)
     sk, replies = cuckoo_apply(empty_cuckoo(params, KEY), applied, ITEM_KEY, "nop", "seq")
@@ -105,7 +105,7 @@ def cuckoo_changelog_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 def cuckoo_op_quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     spec = cuckoo_spec_params(spark, folder)
-    rows = _reason(read_table(spark, folder, "cuckoo_changes"), spec)
+    rows = change_status(read_table(spark, folder, "cuckoo_changes"), spec)
     return rows.where(F.col("reason").isNotNull()).select("msg_id", "filter_name", "seq", "reason")
 
 

@@ -126,7 +126,11 @@ def tdigest_info_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def digest_query_answer(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each stored quantile, CDF, min or max query against the digests."""
-    sk = build_digests(spark, folder)
+    return digest_answers(spark, folder, build_digests(spark, folder))
+
+
+def digest_answers(spark: SparkSession, folder: str, sk: Sketch) -> DataFrame:
+    """Answers of ``sk`` to every stored digest query."""
     q = read_table(spark, folder, "digest_queries").withColumn("kind", F.lower(F.trim("kind")))
     c = curves(sk)
     x = q.join(c, "digest_name", "left")

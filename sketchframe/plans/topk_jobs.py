@@ -44,6 +44,11 @@ def topk_unweighted_add(spark: SparkSession, folder: str) -> DataFrame:
 def topk_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Per lookup on a Top-K sketch: whether the item is listed, and its estimate."""
     sk, _ = build_topk(spark, folder)
+    return topk_lookup_answers(spark, folder, sk)
+
+
+def topk_lookup_answers(spark: SparkSession, folder: str, sk: Sketch) -> DataFrame:
+    """Answers of ``sk`` to the lookups that name one of its summaries."""
     lookups = read_table(spark, folder, "item_lookups").join(sk.names(), "sketch_name", "left_semi")
     counts = topk_count(sk, lookups.where(F.col("item").isNotNull()), "item")
     listed = topk_list(sk).select("sketch_name", "item", F.lit(True).alias("_listed"))
