@@ -11,13 +11,17 @@ from sketchframe.operators.sketch import Sketch
 from sketchframe.plans import bloom_jobs, cms_jobs, common, cuckoo_jobs, tdigest_jobs, topk_jobs
 from sketchframe.session import new_run_dir, path_exists
 from sketchframe.sources.logs import bloom_calls, cuckoo_calls, logical_calls, read_table
-from sketchframe.sources.specs import resolve_specs
+from sketchframe.sources.specs import SPEC_VALIDATION_SQL, resolve_specs
 from sketchframe.sources.store import SketchStoreError, drop, load, save
 
 FAMILY_KEYS = {"bloom": "filter_name", "cuckoo": "filter_name", "cms": "sketch_name", "topk": "sketch_name",
                "tdigest": "digest_name"}
 
 
+# Reference SQL (DuckDB dialect) for sketch_spec_validate's output columns.
+SPEC_VALIDATION_RESULT_SQL = f"SELECT sketch_name, family, status, p1, p2 FROM ({SPEC_VALIDATION_SQL})"
+
+
 def sketch_spec_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Every spec with its normalized family, status and resolved main parameters."""
     return resolve_specs(common.specs(spark, folder)).select("sketch_name", "family", "status", "p1", "p2")
@@ -286,3 +290,31 @@ def key_command_apply(spark: SparkSession, folder: str) -> DataFrame:
     gone = last.select("target_name").join(revived, "target_name", "left_anti")
     gone.write.parquet(f"{run}/deleted_names")
     return result
+
+
+# Reference SQL (DuckDB dialect): per log and name, rows, logical calls,
+# calls whose copies disagree, calls first received over an hour late, and the
+# event-time span.
+LOG_DEDUP_SQL = """
+WITH calls AS (
+  SELECT 'bloom_adds' AS log, filter_name AS name, seq, count(*) AS n_rows,
+         count(DISTINCT {'e': event_ts, 'i': item, 'b': item_bytes, 'c': no_create}) > 1 AS conflict,
+         min(received_ts) AS first_rx, min(event_ts) AS ev_lo, max(event_ts) AS ev_hi
+  FROM bloom_adds GROUP BY filter_name, seq
+  UNION ALL
+  SELECT 'cuckoo_changes', filter_name, seq, count(*),
+         count(DISTINCT {'e': event_ts, 'o': op, 'i': item, 'h': capacity_hint, 'c': no_create}) > 1,
+         min(received_ts), min(event_ts), max(event_ts)
+  FROM cuckoo_changes GROUP BY filter_name, seq
+  UNION ALL
+  SELECT 'counter_increments', sketch_name, seq, count(*),
+         count(DISTINCT {'e': event_ts, 'i': item, 'n': increment}) > 1,
+         min(received_ts), min(event_ts), max(event_ts)
+  FROM counter_increments GROUP BY sketch_name, seq
+)
+SELECT log, name, sum(n_rows)::BIGINT AS rows, count(*)::BIGINT AS calls,
+       count(*) FILTER (WHERE conflict)::BIGINT AS conflicts,
+       count(*) FILTER (WHERE first_rx - ev_lo > INTERVAL 1 HOUR)::BIGINT AS late_calls,
+       min(ev_lo) AS first_event, max(ev_hi) AS last_event
+FROM calls GROUP BY log, name
+"""

@@ -17,6 +17,7 @@ from sketchframe.operators.sketch import Sketch
 from sketchframe.plans import common
 from sketchframe.session import materialize, new_run_dir
 from sketchframe.sources.logs import read_table
+from sketchframe.sources.specs import SPEC_VALIDATION_SQL
 from sketchframe.sources.store import save
 
 KEY = ("sketch_name",)
@@ -153,3 +154,38 @@ def cms_theme_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return top.join(est, ["width", "depth", "item"]).join(
         grouped.meta.select("width", "depth", F.col("total").alias("group_total")), ["width", "depth"]
     ).select("width", "depth", "item", "exact", "estimate", "group_total")
+
+
+# Reference SQL (DuckDB dialect): increment rows no Count-Min or Top-K sketch
+# accepts, each copy with the first failing reason.
+INCREMENT_VALIDATION_SQL = f"""
+WITH spec AS ({SPEC_VALIDATION_SQL}),
+valid AS (SELECT sketch_name FROM spec WHERE status = 'ok' AND family IN ('cms', 'topk')),
+r AS (
+  SELECT i.msg_id, i.sketch_name, i.seq,
+    CASE
+      WHEN v.sketch_name IS NULL THEN 'unknown_sketch'
+      WHEN i.item IS NULL THEN 'null_item'
+      WHEN i.increment IS NULL THEN 'null_increment'
+      WHEN i.increment < 0 THEN 'negative_increment'
+    END AS reason
+  FROM counter_increments i LEFT JOIN valid v ON i.sketch_name = v.sketch_name
+)
+SELECT msg_id, sketch_name, seq, reason FROM r WHERE reason IS NOT NULL
+"""
+
+# Reference SQL (DuckDB dialect): dimensions of every valid Count-Min spec and
+# the exact weight of its accepted logical calls.
+CMS_INFO_SQL = f"""
+WITH spec AS ({SPEC_VALIDATION_SQL}),
+cms AS (SELECT sketch_name, cms_width AS width, cms_depth AS depth FROM spec WHERE status = 'ok' AND family = 'cms'),
+calls AS (
+  SELECT sketch_name, seq, arg_min(increment, msg_id) AS increment
+  FROM counter_increments
+  WHERE item IS NOT NULL AND increment IS NOT NULL AND increment >= 0
+  GROUP BY sketch_name, seq
+)
+SELECT c.sketch_name, c.width, c.depth, coalesce(sum(k.increment), 0)::BIGINT AS total
+FROM cms c LEFT JOIN calls k ON c.sketch_name = k.sketch_name
+GROUP BY c.sketch_name, c.width, c.depth
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sketchframe.functions.hashing import utc_day
@@ -19,13 +19,18 @@ from sketchframe.sources.specs import (
     CUCKOO_DEFAULT_CAPACITY,
     CUCKOO_DEFAULT_EXPANSION,
     CUCKOO_DEFAULT_MAX_ITERATIONS,
+    SPEC_VALIDATION_SQL,
     normalized_family,
     valid_specs,
 )
 from sketchframe.sources.store import load, save
 
 KEY = ("filter_name",)
-ITEM_KEY = F.col("item").cast("binary")
+
+
+def item_bytes() -> Column:
+    """The cuckoo item as bytes (its UTF-8 encoding); nothing is trimmed or folded."""
+    return F.col("item").cast("binary")
 
 
 def cuckoo_spec_params(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +94,7 @@ def run_changelog(spark: SparkSession, folder: str, job: str = "cuckoo_changelog
     calls = materialize(change_status(cuckoo_calls(read_table(spark, folder, "cuckoo_changes")), spec), f"{run}/calls")
     applied = calls.where(F.col("reason").isNull())
     params = filter_params(spec, applied)
-    sk, replies = cuckoo_apply(empty_cuckoo(params, KEY), applied, ITEM_KEY, "nop", "seq")
+    sk, replies = cuckoo_apply(empty_cuckoo(params, KEY), applied, item_bytes(), "nop", "seq")
     replies = materialize(replies.select("filter_name", "seq", F.col("nop").alias("op"), "reply", "copies", "event_ts"),
                           f"{run}/replies")
     save(sk, f"{run}/state/cuckoo")
@@ -119,7 +124,7 @@ def lookup_answers(spark: SparkSession, folder: str, sk: Sketch) -> DataFrame:
     lookups = read_table(spark, folder, "item_lookups").join(
         cuckoo_names(spark, folder).withColumnRenamed("filter_name", "sketch_name"), "sketch_name", "left_semi")
     has = lookups.where(F.col("item").isNotNull()).withColumn("filter_name", F.col("sketch_name"))
-    counted = cuckoo_count(sk, has.select("lookup_id", "filter_name", "item"), ITEM_KEY).select("lookup_id", "count")
+    counted = cuckoo_count(sk, has.select("lookup_id", "filter_name", "item"), item_bytes()).select("lookup_id", "count")
     x = lookups.join(counted, "lookup_id", "left")
     nul = F.col("item").isNull()
     cnt = F.when(nul, F.lit(None)).otherwise(F.coalesce("count", F.lit(0))).cast("long")
@@ -149,7 +154,7 @@ def cuckoo_add_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Filters built from all add calls at once; stored copies per distinct item."""
     sk, adds = add_batch(spark, folder)
     items = adds.select("filter_name", "item").distinct()
-    return cuckoo_count(sk, items, ITEM_KEY, "copies").select("filter_name", "item", "copies")
+    return cuckoo_count(sk, items, item_bytes(), "copies").select("filter_name", "item", "copies")
 
 
 def add_batch(spark: SparkSession, folder: str) -> tuple[Sketch, DataFrame]:
@@ -158,7 +163,7 @@ def add_batch(spark: SparkSession, folder: str) -> tuple[Sketch, DataFrame]:
     calls = cuckoo_calls(read_table(spark, folder, "cuckoo_changes")).where(F.col("item").isNotNull())
     adds = calls.where(F.col("nop") == "add")
     params = filter_params(spec, calls.withColumn("no_create", F.lit(False)))
-    return cuckoo_add_all(empty_cuckoo(params, KEY), adds, ITEM_KEY), adds
+    return cuckoo_add_all(empty_cuckoo(params, KEY), adds, item_bytes()), adds
 
 
 def cuckoo_delete_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +171,7 @@ def cuckoo_delete_batch(spark: SparkSession, folder: str) -> DataFrame:
     sk, _ = add_batch(spark, folder)
     calls = cuckoo_calls(read_table(spark, folder, "cuckoo_changes")).where(F.col("item").isNotNull())
     dels = calls.where(F.col("nop") == "del")
-    _, replies = cuckoo_apply(sk, dels, ITEM_KEY, "nop", "seq")
+    _, replies = cuckoo_apply(sk, dels, item_bytes(), "nop", "seq")
     return replies.select("filter_name", "seq", F.col("reply").alias("deleted"), F.col("copies").alias("remaining"))
 
 
@@ -176,7 +181,7 @@ def cuckoo_add_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     calls = cuckoo_calls(read_table(spark, folder, "cuckoo_changes")).where(F.col("item").isNotNull())
     nx = calls.where(F.col("nop") == "addnx")
     params = filter_params(spec, calls.withColumn("no_create", F.lit(False)))
-    _, replies = cuckoo_apply(empty_cuckoo(params, KEY), nx, ITEM_KEY, "nop", "seq")
+    _, replies = cuckoo_apply(empty_cuckoo(params, KEY), nx, item_bytes(), "nop", "seq")
     return replies.select("filter_name", "seq", F.col("reply").alias("added"))
 
 
@@ -243,3 +248,33 @@ def cuckoo_dump_restore(spark: SparkSession, folder: str) -> DataFrame:
     look_eq = same.groupBy(F.col("sketch_name").alias("filter_name")).agg(F.bool_and("_same").alias("lookups_equal"))
     return info_eq.join(look_eq, "filter_name", "left").select(
         "filter_name", "info_equal", F.coalesce("lookups_equal", F.lit(True)).alias("lookups_equal"))
+
+
+# Reference SQL (DuckDB dialect): cuckoo change rows that cannot be applied,
+# each copy with the first failing reason. A no-create call needs a valid spec
+# or an earlier call that created the filter.
+OP_QUARANTINE_SQL = f"""
+WITH spec AS ({SPEC_VALIDATION_SQL}),
+declared AS (SELECT sketch_name FROM spec WHERE status = 'ok' AND family = 'cuckoo'),
+c AS (
+  SELECT *, CASE lower(trim(op))
+      WHEN 'add' THEN 'add' WHEN 'insert' THEN 'add' WHEN 'addnx' THEN 'addnx'
+      WHEN 'del' THEN 'del' WHEN 'delete' THEN 'del' END AS nop
+  FROM cuckoo_changes
+),
+creators AS (
+  SELECT filter_name, min(seq) AS created FROM c
+  WHERE nop IS NOT NULL AND item IS NOT NULL AND NOT no_create GROUP BY filter_name
+),
+r AS (
+  SELECT c.msg_id, c.filter_name, c.seq,
+    CASE
+      WHEN c.nop IS NULL THEN 'unknown_op'
+      WHEN c.item IS NULL THEN 'null_item'
+      WHEN c.no_create AND d.sketch_name IS NULL AND (k.created IS NULL OR c.seq < k.created) THEN 'missing_filter'
+    END AS reason
+  FROM c LEFT JOIN creators k ON c.filter_name = k.filter_name
+         LEFT JOIN declared d ON c.filter_name = d.sketch_name
+)
+SELECT msg_id, filter_name, seq, reason FROM r WHERE reason IS NOT NULL
+"""

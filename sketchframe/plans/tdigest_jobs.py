@@ -22,7 +22,7 @@ from sketchframe.operators.tdigest import (
 from sketchframe.plans import common
 from sketchframe.session import materialize, new_run_dir
 from sketchframe.sources.logs import distinct_samples, read_table
-from sketchframe.sources.specs import valid_specs
+from sketchframe.sources.specs import SPEC_VALIDATION_SQL, valid_specs
 from sketchframe.sources.store import load, save
 
 KEY = ("digest_name",)
@@ -235,3 +235,33 @@ def tdigest_reset_job(spark: SparkSession, folder: str) -> DataFrame:
         ok.alias("exists"),
         F.when(ok, F.col("after_n")).cast("long").alias("after_n"),
     )
+
+
+# Reference SQL (DuckDB dialect): sample rows that cannot enter a digest, each
+# copy with the first failing reason.
+VALUE_VALIDATION_SQL = f"""
+WITH spec AS ({SPEC_VALIDATION_SQL}),
+d AS (SELECT sketch_name AS digest_name FROM spec WHERE status = 'ok' AND family = 'tdigest'),
+r AS (
+  SELECT s.sample_id, s.digest_name,
+    CASE
+      WHEN d.digest_name IS NULL THEN 'unknown_digest'
+      WHEN s.value IS NULL THEN 'null_value'
+      WHEN isnan(s.value) THEN 'nan_value'
+      WHEN isinf(s.value) THEN 'infinite_value'
+    END AS reason
+  FROM latency_samples s LEFT JOIN d ON s.digest_name = d.digest_name
+)
+SELECT sample_id, digest_name, reason FROM r WHERE reason IS NOT NULL
+"""
+
+# Reference SQL (DuckDB dialect): exact extremes of the accepted samples per
+# digest, NaN for a digest without any.
+MIN_MAX_SQL = f"""
+WITH spec AS ({SPEC_VALIDATION_SQL}),
+d AS (SELECT sketch_name AS digest_name FROM spec WHERE status = 'ok' AND family = 'tdigest'),
+ok AS (SELECT digest_name, value FROM latency_samples WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value))
+SELECT d.digest_name, coalesce(min(ok.value), 'NaN'::DOUBLE) AS min, coalesce(max(ok.value), 'NaN'::DOUBLE) AS max
+FROM d LEFT JOIN ok ON d.digest_name = ok.digest_name
+GROUP BY d.digest_name
+"""

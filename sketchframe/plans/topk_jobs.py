@@ -12,6 +12,7 @@ from sketchframe.operators.topk import empty_topk, topk_add, topk_count, topk_li
 from sketchframe.plans import common
 from sketchframe.session import materialize, new_run_dir
 from sketchframe.sources.logs import read_table
+from sketchframe.sources.specs import SPEC_VALIDATION_SQL
 from sketchframe.sources.store import materialize_sketch
 
 KEY = ("sketch_name",)
@@ -141,3 +142,26 @@ def topk_recall_audit(spark: SparkSession, folder: str) -> DataFrame:
                 (F.coalesce("_h", F.lit(0)) / F.col("_n")).alias("recall"),
                 F.coalesce("max_error", F.lit(0)).cast("long").alias("max_error"))
     )
+
+
+# Reference SQL (DuckDB dialect): parameters of every valid Top-K spec, the
+# exact weight of its accepted calls and the number of distinct items.
+TOPK_INFO_SQL = f"""
+WITH spec AS ({SPEC_VALIDATION_SQL}),
+topk AS (
+  SELECT s.sketch_name, t.topk_k::INTEGER AS k, coalesce(t.topk_width, 2000)::BIGINT AS width,
+         coalesce(t.topk_depth, 7)::INTEGER AS depth, coalesce(t.topk_decay, 0.925)::DOUBLE AS decay
+  FROM spec s JOIN sketch_specs t ON s.sketch_name = t.sketch_name
+  WHERE s.status = 'ok' AND s.family = 'topk'
+),
+calls AS (
+  SELECT sketch_name, seq, arg_min(increment, msg_id) AS increment, arg_min(item, msg_id) AS item
+  FROM counter_increments
+  WHERE item IS NOT NULL AND increment IS NOT NULL AND increment >= 0
+  GROUP BY sketch_name, seq
+)
+SELECT t.sketch_name, t.k, t.width, t.depth, t.decay,
+       coalesce(sum(c.increment), 0)::BIGINT AS total, count(DISTINCT c.item)::BIGINT AS distinct_items
+FROM topk t LEFT JOIN calls c ON t.sketch_name = c.sketch_name
+GROUP BY t.sketch_name, t.k, t.width, t.depth, t.decay
+"""

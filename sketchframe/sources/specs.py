@@ -133,3 +133,50 @@ def valid_specs(specs: DataFrame, family: str) -> DataFrame:
     r = resolve_specs(specs)
     cols = [c for c in r.columns if c.startswith(family + "_")]
     return r.filter((F.col("status") == "ok") & (F.col("family") == family)).select("sketch_name", *cols)
+
+
+# Reference SQL (DuckDB dialect) for the spec decision above: one row per spec
+# with its normalized family, status and resolved main parameters. Other
+# reference queries embed it to name the valid sketches of a family.
+SPEC_VALIDATION_SQL = """
+WITH s AS (
+  SELECT *, lower(trim(family)) AS fam,
+         coalesce(cms_width > 0 AND cms_depth > 0, false) AS dims_given,
+         coalesce(cms_error > 0 AND cms_error < 1 AND cms_probability > 0 AND cms_probability < 1, false) AS prob_given
+  FROM sketch_specs
+), r AS (
+  SELECT sketch_name, fam AS family,
+    CASE
+      WHEN fam IS NULL OR fam NOT IN ('bloom', 'cuckoo', 'cms', 'topk', 'tdigest') THEN 'bad_family'
+      WHEN fam = 'bloom' AND (capacity IS NULL OR capacity <= 0) THEN 'bad_capacity'
+      WHEN fam = 'bloom' AND NOT coalesce(error_rate > 0 AND error_rate < 1, false) THEN 'bad_error_rate'
+      WHEN fam = 'cuckoo' AND (capacity IS NULL OR capacity <= 0) THEN 'bad_capacity'
+      WHEN fam = 'cms' AND NOT (dims_given OR prob_given) THEN 'bad_dimensions'
+      WHEN fam = 'topk' AND (topk_k IS NULL OR topk_k <= 0) THEN 'bad_k'
+      WHEN fam = 'tdigest' AND compression <= 0 THEN 'bad_compression'
+      ELSE 'ok'
+    END AS status,
+    CASE fam
+      WHEN 'bloom' THEN capacity::DOUBLE
+      WHEN 'cuckoo' THEN capacity::DOUBLE
+      WHEN 'cms' THEN (CASE WHEN dims_given THEN cms_width ELSE ceil(2.0 / cms_error) END)::DOUBLE
+      WHEN 'topk' THEN topk_k::DOUBLE
+      WHEN 'tdigest' THEN coalesce(compression, 100)::DOUBLE
+    END AS p1,
+    CASE fam
+      WHEN 'bloom' THEN error_rate
+      WHEN 'cuckoo' THEN coalesce(bucket_size, 2)::DOUBLE
+      WHEN 'cms' THEN (CASE WHEN dims_given THEN cms_depth ELSE ceil(log2(1.0 / cms_probability)) END)::DOUBLE
+      WHEN 'topk' THEN (coalesce(topk_width, 2000) * coalesce(topk_depth, 7))::DOUBLE
+    END AS p2,
+    CASE WHEN dims_given THEN cms_width::BIGINT ELSE ceil(2.0 / cms_error)::BIGINT END AS cms_w,
+    CASE WHEN dims_given THEN cms_depth::INTEGER ELSE ceil(log2(1.0 / cms_probability))::INTEGER END AS cms_d
+  FROM s
+)
+SELECT sketch_name, family, status,
+       CASE WHEN status = 'ok' THEN p1 END AS p1,
+       CASE WHEN status = 'ok' THEN p2 END AS p2,
+       CASE WHEN status = 'ok' AND family = 'cms' THEN cms_w END AS cms_width,
+       CASE WHEN status = 'ok' AND family = 'cms' THEN cms_d END AS cms_depth
+FROM r
+"""
