@@ -101,10 +101,55 @@ def bloom_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return run_ingest(spark, folder).replies.select("filter_name", "seq", "is_new", "rejected")
 
 
+@dataclass
+class LookupFilters:
+    sketch: Sketch
+    held: DataFrame
+    params: DataFrame
+
+
+def lookup_filters(spark: SparkSession, folder: str) -> LookupFilters:
+    """Filters holding exactly the items the whole add log leaves in them, built for lookups.
+
+    Per-call replies need the ordered layer loop of :func:`run_ingest`, but a
+    lookup only asks whether an item is held. A scaling filter never rejects,
+    so after the whole log it holds every distinct accepted item: one
+    unordered pass builds a single layer sized to that count (at least the
+    declared capacity) at the filter's error rate, so false positives stay
+    within it. A non-scaling filter can reject, so its one layer goes through
+    the ordered add, which for a single layer is one round. ``held`` lists
+    the distinct (filter_name, key) accepted into each filter.
+    """
+    run = new_run_dir(spark, "bloom_lookup_filters")
+    spec_params = bloom_spec_params(spark, folder)
+    calls = call_status(bloom_calls(read_table(spark, folder, "bloom_adds")), spec_params)
+    applied = materialize(calls.where(F.col("reason").isNull()).select("filter_name", "seq", "key"), f"{run}/applied")
+    params = materialize(filter_params(spec_params, applied), f"{run}/params")
+    scaling = params.where("scaling")
+    distinct = applied.join(scaling.select("filter_name"), "filter_name").groupBy("filter_name").agg(
+        F.countDistinct("key").alias("_distinct"))
+    sized = scaling.join(distinct, "filter_name", "left").withColumn(
+        "capacity", F.greatest(F.col("capacity"), F.coalesce(F.col("_distinct"), F.lit(0))).cast("long")
+    ).drop("_distinct")
+    bulk, _ = bloom_build(applied.join(sized.select("filter_name"), "filter_name"), sized, KEY, "key", "seq")
+    fixed = params.where(~F.col("scaling"))
+    held = applied.join(sized.select("filter_name"), "filter_name").select("filter_name", "key")
+    both = bulk
+    if fixed.limit(1).count() > 0:
+        fixed_calls = applied.join(fixed.select("filter_name"), "filter_name")
+        ordered, replies = bloom_add(empty_bloom(fixed, KEY), fixed_calls, "key", "seq", f"{run}/work")
+        both = Sketch("bloom", KEY, bulk.meta.unionByName(ordered.meta), bulk.cells.unionByName(ordered.cells))
+        kept = fixed_calls.join(replies.where(~F.col("rejected")).select("filter_name", "seq"), ["filter_name", "seq"])
+        held = held.unionByName(kept.select("filter_name", "key"))
+    held = held.distinct()
+    save(both, f"{run}/state/bloom")
+    return LookupFilters(load(spark, f"{run}/state/bloom", "bloom"), held, params)
+
+
 def membership(spark: SparkSession, folder: str, sk: Sketch | None = None) -> DataFrame:
     """Lookups on Bloom names with ``maybe`` (null when the lookup has no item)."""
     if sk is None:
-        sk = run_ingest(spark, folder).sketch
+        sk = lookup_filters(spark, folder).sketch
     lookups = read_table(spark, folder, "item_lookups").join(
         bloom_names(spark, folder).withColumnRenamed("filter_name", "sketch_name"), "sketch_name", "left_semi")
     x = lookups.withColumn("key", item_key("item", "item_bytes")).withColumn("filter_name", F.col("sketch_name"))
@@ -190,15 +235,11 @@ def bloom_bulk_build_info(spark: SparkSession, folder: str) -> DataFrame:
 
 def bloom_false_positive_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Observed false-positive rate per filter against the exact set of added items."""
-    r = run_ingest(spark, folder)
+    r = lookup_filters(spark, folder)
     m = membership(spark, folder, r.sketch).where(F.col("item").isNotNull() | F.col("item_bytes").isNotNull())
     m = m.withColumn("key", item_key("item", "item_bytes"))
-    held = (
-        r.calls.where(F.col("reason").isNull()).join(r.replies.where(~F.col("rejected")), ["filter_name", "seq"])
-        .select(F.col("filter_name").alias("sketch_name"), "key").distinct().withColumn("_held", F.lit(True))
-    )
-    rate = r.sketch.meta.where(F.col("layer") == 0).select(
-        F.col("filter_name").alias("sketch_name"), F.col("base_error_rate").alias("error_rate"))
+    held = r.held.select(F.col("filter_name").alias("sketch_name"), "key").withColumn("_held", F.lit(True))
+    rate = r.params.select(F.col("filter_name").alias("sketch_name"), "error_rate")
     x = m.join(held, ["sketch_name", "key"], "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
     g = x.groupBy("sketch_name").agg(
         F.count(F.when(F.col("_held"), True)).alias("present_lookups"),
