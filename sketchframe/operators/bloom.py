@@ -304,3 +304,19 @@ def bloom_info(sk: Sketch) -> DataFrame:
     )
     return agg.join(set_bits, list(by), "left").withColumn(
         "fill_ratio", F.coalesce("_set", F.lit(0)) / F.col("n_bits")).drop("_set")
+
+
+def bloom_union(sk: Sketch, group_by: Sequence[str]) -> Sketch:
+    """Combine single-layer filters of equal size into coarser keys ``group_by`` by bitwise or.
+
+    Filters built with the same bit count and hashes (for example one per
+    day of a log) combine into the filter of all their items; ``n_items`` is
+    then an upper bound, as items may repeat across members.
+    """
+    group_by = list(group_by)
+    meta = sk.meta.groupBy(*group_by, "layer").agg(
+        *[F.first(c).alias(c) for c in META_COLS if c not in ("layer", "n_items")],
+        F.sum("n_items").cast("long").alias("n_items"),
+    )
+    cells = sk.cells.groupBy(*group_by, "layer", "word").agg(F.bit_or("bits").alias("bits"))
+    return Sketch("bloom", tuple(group_by), meta, cells)

@@ -130,3 +130,18 @@ def cms_merge(sk: Sketch, plan: DataFrame, dest: str = "dest", src: str = "src",
 
 def cms_info(sk: Sketch) -> DataFrame:
     return sk.meta.select(*sk.by, "width", "depth", "total")
+
+
+def cms_rollup(sk: Sketch, group_by: Sequence[str]) -> Sketch:
+    """Merge sketches into coarser keys ``group_by`` (a subset of ``by``) by summing cells.
+
+    All sketches rolled into one key must share width and depth (the caller
+    checks); a time-bucketed sketch rolls up into a longer bucket this way.
+    """
+    group_by = list(group_by)
+    meta = sk.meta.groupBy(*group_by).agg(
+        F.first("width").alias("width"), F.first("depth").alias("depth"),
+        F.sum("total").cast("long").alias("total"), F.first("hash").alias("hash"),
+    )
+    cells = sk.cells.groupBy(*group_by, "depth_ix", "slot").agg(F.sum("cnt").cast("long").alias("cnt"))
+    return Sketch("cms", tuple(group_by), meta, cells)

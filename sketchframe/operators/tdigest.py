@@ -240,3 +240,18 @@ def tdigest_info(sk: Sketch) -> DataFrame:
 
 def nan_if_null(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(float("nan"))).alias(c)
+
+
+def tdigest_rollup(sk: Sketch, group_by: list[str]) -> Sketch:
+    """Merge digests into coarser keys ``group_by`` (a subset of ``by``) and recompress.
+
+    Counts add up and extremes stay exact; the result takes the largest
+    compression of its members. Only centroids move, never raw values.
+    """
+    group_by = list(group_by)
+    meta = sk.meta.groupBy(*group_by).agg(
+        F.max("compression").alias("compression"), F.sum("n").cast("long").alias("n"),
+        F.min("min").alias("min"), F.max("max").alias("max"), F.first("hash").alias("hash"),
+    )
+    cents = sk.cells.select(*group_by, "mean", "weight", "pure").join(meta.select(*group_by, "compression"), group_by)
+    return Sketch("tdigest", tuple(group_by), meta, compress(cents, group_by, F.col("compression")))
