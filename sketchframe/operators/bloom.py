@@ -171,15 +171,27 @@ def bloom_add(sk: Sketch, calls: DataFrame, key: str, order: str, run_dir: str)
     targets = open_layers.unionByName(next_layers)
     rows = materialize(rows, f"{run_dir}/rows")
 
-    replies = []
+    # Each round's replies are written once; per-layer item counts and the
+    # opened layers are read back from them at the end.
+    reply_dirs = []
+
+    def emit(parts: list[DataFrame], name: str) -> None:
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        out.write.parquet(f"{run_dir}/replies/{name}")
+        reply_dirs.append(f"{run_dir}/replies/{name}")
+
     present0 = probe_layers(sk, rows, [*by, order], frozen)
     present0 = materialize(present0.where("present"), f"{run_dir}/present0")
-    replies.append(present0.select(*by, order, F.lit(False).alias("is_new"), F.lit(False).alias("rejected"),
-                                   F.lit(None).cast("int").alias("layer")))
     pending = rows.join(present0.select(*by, order), [*by, order], "left_anti")
     no_layer = pending.join(targets.select(*by), by, "left_anti")
-    replies.append(no_layer.select(*by, order, F.lit(False).alias("is_new"), F.lit(True).alias("rejected"),
-                                   F.lit(None).cast("int").alias("layer")))
+    emit([
+        present0.select(*by, order, F.lit(False).alias("is_new"), F.lit(False).alias("rejected"),
+                        F.lit(None).cast("int").alias("layer")),
+        no_layer.select(*by, order, F.lit(False).alias("is_new"), F.lit(True).alias("rejected"),
+                        F.lit(None).cast("int").alias("layer")),
+    ], "start")
     pending = pending.join(targets.select(*by, "layer", "capacity", "n_bits", "n_hashes", "n_items", "scaling"), by)
 
     new_cell_parts = []
@@ -203,8 +215,6 @@ def bloom_add(sk: Sketch, calls: DataFrame, key: str, order: str, run_dir: str)
         cand = materialize(cand.join(fill, by, "left"), f"{run_dir}/cand{rnd}")
         inside = F.col("_fill").isNull() | (F.col(order) <= F.col("_fill"))
         accepted = cand.where(inside)
-        replies.append(accepted.select(*by, order, F.col("_cand").alias("is_new"), F.lit(False).alias("rejected"),
-                                       "layer"))
         layer_bits = union_bits(
             old_cells.select(*by, "layer", "word", "bits"),
             bits_of(ex.join(accepted.where("_cand").select(*by, order), [*by, order]), by),
@@ -212,11 +222,6 @@ def bloom_add(sk: Sketch, calls: DataFrame, key: str, order: str, run_dir: str)
         )
         layer_bits = materialize(layer_bits, f"{run_dir}/bits{rnd}")
         new_cell_parts.append(layer_bits)
-        added = accepted.where("_cand").groupBy(*by).agg(F.count(F.lit(1)).alias("_added"))
-        layer_rows = cand.select(*by, "layer").distinct()
-        layer_rows.join(added, by, "left").select(
-            *by, "layer", F.coalesce("_added", F.lit(0)).cast("long").alias("_added")
-        ).write.parquet(f"{run_dir}/added{rnd}")
         # Calls after the fill: probe the filled layer, then go to the next layer or be rejected.
         after = cand.where(~inside)
         after_ex = ex.join(after.select(*by, order), [*by, order])
@@ -224,11 +229,15 @@ def bloom_add(sk: Sketch, calls: DataFrame, key: str, order: str, run_dir: str)
             F.bool_and(F.coalesce(F.col("bits").bitwiseAND(F.expr("shiftleft(1L, _bit)")) != 0, F.lit(False)))
             .alias("_present")
         )
-        after = after.join(hit, [*by, order])
-        replies.append(after.where("_present").select(*by, order, F.lit(False).alias("is_new"),
-                                                      F.lit(False).alias("rejected"), F.lit(None).cast("int").alias("layer")))
-        replies.append(after.where(~F.col("_present") & ~F.col("scaling")).select(
-            *by, order, F.lit(False).alias("is_new"), F.lit(True).alias("rejected"), F.lit(None).cast("int").alias("layer")))
+        after = materialize(after.join(hit, [*by, order]), f"{run_dir}/after{rnd}")
+        emit([
+            accepted.select(*by, order, F.col("_cand").alias("is_new"), F.lit(False).alias("rejected"), "layer"),
+            after.where("_present").select(*by, order, F.lit(False).alias("is_new"), F.lit(False).alias("rejected"),
+                                           F.lit(None).cast("int").alias("layer")),
+            after.where(~F.col("_present") & ~F.col("scaling")).select(
+                *by, order, F.lit(False).alias("is_new"), F.lit(True).alias("rejected"),
+                F.lit(None).cast("int").alias("layer")),
+        ], f"round{rnd}")
         grow = after.where(~F.col("_present") & F.col("scaling"))
         base = meta.where(F.col("layer") == 0).select(
             *by, F.col("base_capacity").alias("capacity"), F.col("base_error_rate").alias("error_rate"),
@@ -242,29 +251,25 @@ def bloom_add(sk: Sketch, calls: DataFrame, key: str, order: str, run_dir: str)
         old_cells = layer_bits.limit(0)
         rnd += 1
 
-    all_added = spark.read.parquet(*[f"{run_dir}/added{i}" for i in range(rnd)]) if rnd else None
-    opened = all_added.select(*by, "layer").distinct() if rnd else meta.select(*by, "layer").limit(0)
+    direct = spark.read.parquet(*reply_dirs)
+    # Every layer that received calls has accepted replies carrying it; those layers are rewritten.
+    per_layer = direct.where(F.col("layer").isNotNull()).groupBy(*by, "layer").agg(
+        F.count(F.when(F.col("is_new"), True)).alias("_added"))
+    opened = per_layer.select(*by, "layer")
     base = meta.where(F.col("layer") == 0).select(
         *by, F.col("base_capacity").alias("capacity"), F.col("base_error_rate").alias("error_rate"),
         "expansion", "scaling")
     new_layers = layer_meta(opened.join(base, by).select(*by, "capacity", "error_rate", "expansion", "scaling",
                                                          F.col("layer").alias("_l")), by, F.col("_l"))
     new_layers = new_layers.join(meta.select(*by, "layer"), [*by, "layer"], "left_anti")
-    meta2 = meta.unionByName(new_layers)
-    if all_added is not None:
-        sums = all_added.groupBy(*by, "layer").agg(F.sum("_added").alias("_added"))
-        meta2 = meta2.join(sums, [*by, "layer"], "left").withColumn(
-            "n_items", F.col("n_items") + F.coalesce("_added", F.lit(0))).drop("_added")
+    meta2 = meta.unionByName(new_layers).join(per_layer, [*by, "layer"], "left").withColumn(
+        "n_items", F.col("n_items") + F.coalesce("_added", F.lit(0))).drop("_added")
     untouched = sk.cells.join(opened, [*by, "layer"], "left_anti")
     cells2 = untouched
     for part in new_cell_parts:
         cells2 = cells2.unionByName(part)
     new = sk.with_frames(meta2, cells2)
 
-    direct = replies[0]
-    for r in replies[1:]:
-        direct = direct.unionByName(r)
-    direct = materialize(direct, f"{run_dir}/direct_replies")
     rep = repeats.join(
         direct.select(*by, F.col(order).alias("_first"), "rejected"), [*by, "_first"]
     ).select(*by, order, F.lit(False).alias("is_new"), "rejected", F.lit(None).cast("int").alias("layer"))
