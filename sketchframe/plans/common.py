@@ -49,7 +49,8 @@ def counter_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_row_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every counter_increments row with ``reason`` (null when accepted) and ``family``."""
-    inc = read_table(spark, folder, "counter_increments")
+    inc = read_table(spark, folder, "counter_increments").select(
+        "msg_id", "sketch_name", "seq", "event_ts", "item", "increment")
     names = counter_names(spark, folder)
     x = inc.join(names, "sketch_name", "left")
     reason = (

@@ -47,8 +47,11 @@ def logical_calls(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
 
 
 def bloom_calls(adds: DataFrame) -> DataFrame:
-    """Logical Bloom add calls with their item key (text as UTF-8, else bytes)."""
-    calls = logical_calls(adds, ["filter_name", "seq"], "msg_id")
+    """Logical Bloom add calls with their item key (text as UTF-8, else bytes).
+
+    Delivery time plays no part in applying a call, so it is not read.
+    """
+    calls = logical_calls(adds.drop("received_ts"), ["filter_name", "seq"], "msg_id")
     return calls.withColumn("key", item_key("item", "item_bytes"))
 
 
@@ -62,8 +65,8 @@ def cuckoo_op(col: str = "op"):
 
 
 def cuckoo_calls(changes: DataFrame) -> DataFrame:
-    """Logical cuckoo calls with the normalized op in ``nop``."""
-    calls = logical_calls(changes, ["filter_name", "seq"], "msg_id")
+    """Logical cuckoo calls with the normalized op in ``nop`` (delivery time is not read)."""
+    calls = logical_calls(changes.drop("received_ts"), ["filter_name", "seq"], "msg_id")
     return calls.withColumn("nop", cuckoo_op("op"))
 
 
