@@ -325,3 +325,20 @@ def bloom_union(sk: Sketch, group_by: Sequence[str]) -> Sketch:
     )
     cells = sk.cells.groupBy(*group_by, "layer", "word").agg(F.bit_or("bits").alias("bits"))
     return Sketch("bloom", tuple(group_by), meta, cells)
+
+
+def bloom_semi(sk: Sketch, df: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be in their key's filter: an approximate ``left_semi`` join.
+
+    Every row whose item was added is kept; an absent item is kept only as a
+    false positive, at about the filter's error rate.
+    """
+    return bloom_probe(sk, df, key, row_id).where(F.col("maybe")).drop("maybe")
+
+
+def bloom_anti(sk: Sketch, df: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is certainly not in their key's filter: an approximate ``left_anti`` join.
+
+    Rows with a null key are neither kept by :func:`bloom_semi` nor here.
+    """
+    return bloom_probe(sk, df, key, row_id).where(~F.col("maybe")).drop("maybe")

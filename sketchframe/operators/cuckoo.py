@@ -156,3 +156,15 @@ def cuckoo_info(sk: Sketch) -> DataFrame:
         *by, "capacity", "n_buckets", "bucket_size", F.lit(1).alias("n_filters"), "max_iterations", "expansion",
         F.col("n_items").alias("inserted"), F.col("n_deleted").alias("deleted"),
     )
+
+
+def cuckoo_probe(sk: Sketch, df: DataFrame, key: Column) -> DataFrame:
+    """Append ``exists`` and ``count`` to each row of ``df`` (null for a null item).
+
+    ``exists`` false means the item is certainly absent now; rows of keys
+    without a filter are dropped, as in :func:`cuckoo_count`.
+    """
+    x = cuckoo_count(sk, df.withColumn("_k", key), F.col("_k"))
+    null = F.col("_k").isNull()
+    return x.withColumn("count", F.when(null, F.lit(None)).otherwise(F.col("count")).cast("long")).withColumn(
+        "exists", F.when(null, F.lit(None)).otherwise(F.col("count") > 0)).drop("_k")

@@ -121,3 +121,11 @@ def topk_count(sk: Sketch, keys: DataFrame, item: str) -> DataFrame:
 
 def topk_info(sk: Sketch) -> DataFrame:
     return sk.meta.select(*sk.by, "k", "width", "depth", "decay", "total")
+
+
+def topk_probe(sk: Sketch, keys: DataFrame, item: str) -> DataFrame:
+    """Per distinct (by.., item) of ``keys``: whether the item is in the current top ``k`` list."""
+    by = sk.keys
+    listed = topk_list(sk).select(*by, F.col("item").alias(item), F.lit(True).alias("in_top"))
+    k = keys.select(*by, item).distinct().join(sk.meta.select(*by), by)
+    return k.join(listed, [*by, item], "left").select(*by, item, F.coalesce("in_top", F.lit(False)).alias("in_top"))

@@ -77,3 +77,22 @@ def test_unordered_add_counts_every_copy(spark):
     probe = spark.createDataFrame([("a", "foo"), ("a", "bar"), ("a", ""), ("a", "baz")], "f string, item string")
     got = {r["item"]: r["count"] for r in cuckoo_count(sk, probe, F.col("item").cast("binary")).collect()}
     assert got["foo"] == 2 and got["bar"] == 1 and got[""] == 1 and got["baz"] == 0
+
+
+def test_probe_and_bloom_style_filters(spark):
+    from sketchframe.operators.bloom import bloom_anti, bloom_build, bloom_semi
+    from sketchframe.operators.cuckoo import cuckoo_probe
+
+    adds = spark.createDataFrame([("a", "foo"), ("a", "foo"), ("a", "")], "f string, item string")
+    key = F.col("item").cast("binary")
+    sk = cuckoo_add_all(empty_cuckoo(_params(spark, [("a", 1024, 2, 20, 1)]), ["f"]), adds, key)
+    probe = spark.createDataFrame([(1, "a", "foo"), (2, "a", None), (3, "a", "bar")], "id int, f string, item string")
+    got = {r["id"]: (r["exists"], r["count"]) for r in cuckoo_probe(sk, probe, key).collect()}
+    assert got == {1: (True, 2), 2: (None, None), 3: (False, 0)}
+
+    calls = adds.withColumn("key", key).withColumn("seq", F.lit(1).cast("long"))
+    params = spark.createDataFrame([("a", 100, 0.01)], "f string, capacity long, error_rate double")
+    bsk, _ = bloom_build(calls, params, ["f"], "key", "seq")
+    rows = probe.withColumn("key", key)
+    assert {r["id"] for r in bloom_semi(bsk, rows, "key", ["id"]).collect()} == {1}
+    assert {r["id"] for r in bloom_anti(bsk, rows, "key", ["id"]).collect()} <= {3}

@@ -62,3 +62,14 @@ def test_merge_sums_counters(spark):
     merged = topk_merge(sk, ["k"])
     top = [(r["item"], r["count"]) for r in topk_list(merged).orderBy("rank").collect()]
     assert top == [("y", 6), ("x", 3)]
+
+
+def test_probe_tells_listed_items(spark):
+    from sketchframe.operators.topk import topk_probe
+
+    rows = [("a", "x", 5), ("a", "y", 3), ("a", "z", 1)]
+    sk, _ = topk_add(_empty(spark, [("a", 2, 10, 1, 0.9)]), spark.createDataFrame(rows, "s string, item string, w long"),
+                     "item", "w")
+    probe = spark.createDataFrame([("a", "x"), ("a", "z"), ("a", "never")], "s string, item string")
+    assert {r["item"]: r["in_top"] for r in topk_probe(sk, probe, "item").collect()} == {
+        "x": True, "z": False, "never": False}
