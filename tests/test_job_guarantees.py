@@ -102,3 +102,21 @@ def test_bloom_repeats_are_never_new(spark, odd_dir):
             assert not r["is_new"]
         if r["rejected"]:
             assert not r["is_new"]
+
+
+def test_daily_rollup_never_under_and_totals_exact(spark, odd_dir):
+    _, rows = duck_rows(odd_dir, f"""
+        WITH c AS ({ACCEPTED_CALLS.format(fam='cms')}),
+        t AS (SELECT i.sketch_name, i.seq, CAST(arg_min(i.event_ts, i.msg_id) AS DATE) AS day
+              FROM counter_increments i GROUP BY i.sketch_name, i.seq)
+        SELECT c.sketch_name, t.day, c.item, sum(c.increment)::BIGINT AS w,
+               sum(sum(c.increment)) OVER (PARTITION BY c.sketch_name, t.day)::BIGINT AS day_total
+        FROM c JOIN t ON c.sketch_name = t.sketch_name AND c.seq = t.seq
+        GROUP BY c.sketch_name, t.day, c.item""")
+    exact = {(s, d, i): (w, tot) for s, d, i, w, tot in rows}
+    got = cms_jobs.cms_hourly_rollup_daily(spark, odd_dir).collect()
+    assert {(r["sketch_name"], r["day"], r["item"]) for r in got} == set(exact)
+    for r in got:
+        w, tot = exact[(r["sketch_name"], r["day"], r["item"])]
+        assert r["day_estimate"] >= w
+        assert r["day_total"] == tot
