@@ -120,3 +120,20 @@ def test_daily_rollup_never_under_and_totals_exact(spark, odd_dir):
         w, tot = exact[(r["sketch_name"], r["day"], r["item"])]
         assert r["day_estimate"] >= w
         assert r["day_total"] == tot
+
+
+def test_top_k_leaderboards_are_ranked_and_never_over(spark, odd_dir):
+    exact = _exact_totals(odd_dir, "topk")
+    _, ks = duck_rows(odd_dir, "SELECT sketch_name, topk_k FROM sketch_specs WHERE lower(trim(family)) = 'topk' AND topk_k > 0")
+    k_of = dict(ks)
+    lists = defaultdict(list)
+    for r in topk_jobs.topk_ingest_leaderboard(spark, odd_dir).collect():
+        lists[r["sketch_name"]].append(r)
+    assert lists
+    for name, rows in lists.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert len(rows) <= k_of[name]
+        assert all(a["count"] >= b["count"] for a, b in zip(rows, rows[1:]))
+        for r in rows:
+            assert r["count"] <= exact[(name, r["item"])]
