@@ -8,6 +8,7 @@ within a rank tolerance, Bloom never calls a repeated item new.
 from __future__ import annotations
 
 import bisect
+import math
 from collections import defaultdict
 
 from oracle import duck_rows
@@ -137,3 +138,47 @@ def test_top_k_leaderboards_are_ranked_and_never_over(spark, odd_dir):
         assert all(a["count"] >= b["count"] for a, b in zip(rows, rows[1:]))
         for r in rows:
             assert r["count"] <= exact[(name, r["item"])]
+
+
+def test_digest_queries_statuses_and_tolerances(spark, odd_dir):
+    _, samples = duck_rows(odd_dir, """
+        SELECT DISTINCT digest_name, event_ts, value FROM latency_samples
+        WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)""")
+    values = defaultdict(list)
+    for d, _ts, v in samples:
+        values[d].append(v)
+    _, digests = duck_rows(odd_dir, """
+        SELECT sketch_name FROM sketch_specs
+        WHERE lower(trim(family)) = 'tdigest' AND (compression IS NULL OR compression > 0)""")
+    known = {d for (d,) in digests}
+    _, queries = duck_rows(odd_dir, "SELECT query_id, digest_name, lower(trim(kind)), arg FROM digest_queries")
+    got = {r["query_id"]: r for r in tdigest_jobs.digest_query_answer(spark, odd_dir).collect()}
+    assert set(got) == {q for q, *_ in queries}
+    for qid, name, kind, arg in queries:
+        r = got[qid]
+        finite = arg is not None and not math.isnan(arg) and not math.isinf(arg)
+        if kind not in ("quantile", "cdf", "min", "max"):
+            want = "unknown_kind"
+        elif name not in known:
+            want = "missing_digest"
+        elif (kind == "quantile" and not (finite and 0 <= arg <= 1)) or (kind == "cdf" and not finite):
+            want = "bad_arg"
+        else:
+            want = "ok"
+        assert r["status"] == want, (qid, kind, arg)
+        if want != "ok":
+            assert r["answer"] is None
+            continue
+        vs = sorted(values.get(name, []))
+        if not vs:
+            assert math.isnan(r["answer"])
+            continue
+        a, n = r["answer"], len(vs)
+        if kind == "min":
+            assert a == vs[0]
+        elif kind == "max":
+            assert a == vs[-1]
+        elif kind == "cdf":
+            assert abs(a - bisect.bisect_right(vs, arg) / n) <= 0.01
+        else:
+            assert bisect.bisect_right(vs, a) / n >= arg - 0.01 and bisect.bisect_left(vs, a) / n <= arg + 0.01
