@@ -182,3 +182,17 @@ def test_digest_queries_statuses_and_tolerances(spark, odd_dir):
             assert abs(a - bisect.bisect_right(vs, arg) / n) <= 0.01
         else:
             assert bisect.bisect_right(vs, a) / n >= arg - 0.01 and bisect.bisect_left(vs, a) / n <= arg + 0.01
+
+
+def test_heavy_items_include_every_truly_heavy_item(spark, odd_dir):
+    exact = _exact_totals(odd_dir, "cms")
+    totals = defaultdict(int)
+    for (s, _i), w in exact.items():
+        totals[s] += w
+    got = {(r["sketch_name"], r["item"]): r for r in cms_jobs.cms_heavy_items(spark, odd_dir).collect()}
+    heavy = {k for k, w in exact.items() if totals[k[0]] > 0 and w >= 0.01 * totals[k[0]]}
+    assert heavy <= set(got)
+    for (s, i), r in got.items():
+        assert r["total"] == totals[s]
+        assert r["estimate"] >= exact[(s, i)]
+        assert r["estimate"] >= 0.01 * totals[s]
