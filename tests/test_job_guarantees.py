@@ -196,3 +196,16 @@ def test_heavy_items_include_every_truly_heavy_item(spark, odd_dir):
         assert r["total"] == totals[s]
         assert r["estimate"] >= exact[(s, i)]
         assert r["estimate"] >= 0.01 * totals[s]
+
+
+def test_bloom_audit_counts_are_consistent(spark, odd_dir):
+    audit = {r["filter_name"]: r for r in bloom_jobs.bloom_false_positive_audit(spark, odd_dir).collect()}
+    checked = bloom_jobs.bloom_membership_check(spark, odd_dir).where("maybe IS NOT NULL").groupBy(
+        "sketch_name").count().collect()
+    assert audit
+    for r in checked:
+        a = audit[r["sketch_name"]]
+        assert a["present_lookups"] + a["absent_lookups"] == r["count"]
+        assert 0 <= a["false_positives"] <= a["absent_lookups"]
+        if a["absent_lookups"]:
+            assert a["observed_rate"] == a["false_positives"] / a["absent_lookups"]
