@@ -12,7 +12,7 @@ import math
 from collections import defaultdict
 
 from oracle import duck_rows
-from sketchframe.plans import bloom_jobs, cms_jobs, tdigest_jobs, topk_jobs
+from sketchframe.plans import bloom_jobs, cms_jobs, cuckoo_jobs, tdigest_jobs, topk_jobs
 
 # Accepted logical increment calls of valid sketches of one family, one row per (sketch, seq).
 ACCEPTED_CALLS = """
@@ -209,3 +209,12 @@ def test_bloom_audit_counts_are_consistent(spark, odd_dir):
         assert 0 <= a["false_positives"] <= a["absent_lookups"]
         if a["absent_lookups"]:
             assert a["observed_rate"] == a["false_positives"] / a["absent_lookups"]
+
+
+def test_cuckoo_semi_filter_keeps_exactly_the_present_lookups(spark, odd_dir):
+    looked = {r["lookup_id"]: r for r in cuckoo_jobs.cuckoo_lookup(spark, odd_dir).collect()}
+    kept = {r["lookup_id"] for r in cuckoo_jobs.cuckoo_semi_filter(spark, odd_dir).collect()}
+    assert kept == {i for i, r in looked.items() if r["exists"]}
+    for r in looked.values():
+        if r["exists"] is not None:
+            assert r["exists"] == (r["count"] > 0)
