@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import tempfile
+from collections.abc import Callable
+from pathlib import Path
+from zipfile import ZipFile
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sketchframe.session import materialize, new_run_dir
 
 # Words are separated by these characters only: space, tab, line feed, vertical tab, form feed, return.
 SPACES = r"[\x20\x09-\x0D]+"
+_SENT = "sketchframe.code.sent"
 
 
 class Steps:
@@ -36,3 +43,17 @@ def as_row(docs: DataFrame, **columns: Column) -> DataFrame:
 def text_of(text_col: str) -> Column:
     """The text column; a null text counts as empty."""
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+
+
+def map_arrow(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` for functions of this package, which is sent along once per session."""
+    spark = df.sparkSession
+    if spark.conf.get(_SENT, None) is None:
+        package = Path(__file__).parents[1]
+        archive = Path(tempfile.mkdtemp(prefix="code-")) / f"{package.name}.zip"
+        with ZipFile(archive, "w") as z:
+            for file in sorted(package.rglob("*.py")):
+                z.write(file, file.relative_to(package.parent))
+        spark.addArtifacts(str(archive), pyfile=True)
+        spark.conf.set(_SENT, "true")
+    return df.mapInArrow(function, schema)

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sketchframe.llm.exact_duplicates import exact_duplicates
+from sketchframe.llm.language_id import identify_languages, learn_languages
 from sketchframe.llm.mixing import mix_sources
+from sketchframe.llm.near_duplicates import near_duplicates
+from sketchframe.llm.packing import pack_documents
+from sketchframe.llm.personal_data import personal_data
+from sketchframe.llm.site_quality import judge_quality
+from sketchframe.llm.token_store import read_tokens, write_tokens
+from sketchframe.session import new_run_dir
 from sketchframe.sources.logs import read_table
 
 
@@ -17,3 +25,44 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the row that stays of its group of equal texts."""
     return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def token_store_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from a written token store."""
+    path = f"{new_run_dir(spark, 'token-store')}/tokens"
+    write_tokens(read_table(spark, folder, "documents"), path, end_id=2)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), end_id=1, length=4096)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the group it is connected to by sharing four fifths of its four-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), words=4)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: what plain rules find, and disguised forms on top."""
+    return personal_data(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of those that state one."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs, model, "doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+
+
+def unfit_labels() -> Column:
+    """Which labelled documents should not be trained on: those of poor quality and toxic ones."""
+    return (F.col("quality") == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is fit for training, by its text and by its source."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return judge_quality(docs, labels, unfit_labels()).drop("text_key")
