@@ -12,7 +12,9 @@ from sketchframe.llm.near_duplicates import near_duplicates
 from sketchframe.llm.packing import pack_documents
 from sketchframe.llm.personal_data import personal_data
 from sketchframe.llm.site_quality import judge_quality
+from sketchframe.llm.text_scoring import score_texts
 from sketchframe.llm.token_store import read_tokens, write_tokens
+from sketchframe.llm.vector_search import nearest
 from sketchframe.session import new_run_dir
 from sketchframe.sources.logs import read_table
 
@@ -66,3 +68,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is fit for training, by its text and by its source."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     return judge_quality(docs, labels, unfit_labels()).drop("text_key")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of each document, under word counts and under a language model of nine tenths of them."""
+    return score_texts(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10)
