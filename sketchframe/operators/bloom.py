@@ -11,20 +11,22 @@ error rate ``p / 2^(l+1)``, so the rates sum below ``p``; a non-scaling
 filter has one layer at rate ``p``. Sizes follow
 ``n_bits = ceil(-capacity * ln(rate) / ln(2)^2)``, ``n_hashes = ceil(-log2(rate))``.
 
-Ordered adds reply per call whether the item was new. Within one layer a call
-is new exactly when it is the earliest call of the batch to touch some bit
-that was clear before the batch, so a whole batch is answered by a ``min(seq)``
-per bit and a join. A layer accepts new items up to its capacity; the calls
-after the one that fills it are probed against the filled layer and the rest
-open the next layer. The driver loops once per layer *for all filters
-together*, writing state between rounds, so the loop count is the number of
-layers the batch opens, not the number of filters or calls.
+Ordered adds reply per call whether the item was new. A call is new when no
+layer holds all of its bits from before the call, and new items fill the layers
+in order, so a call's layer follows from how many new items came before it. A
+batch starts from the guess that every first occurrence is new. One pass then
+ranks the calls, finds for each bit the earliest call that sets it, and tests
+every call against all layers at once. Calls that turn out to be present shift
+the ranks of later ones, so passes repeat until nothing moves. Only filters in
+which something moved take part again, and the number of passes depends on the
+rare false positives, not on the number of layers.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +51,18 @@ def n_hashes_expr(rate: Column) -> Column:
     return F.ceil(-F.log2(rate)).cast("int")
 
 
-def layer_meta(params: DataFrame, by: Sequence[str], layer: Column) -> DataFrame:
-    """Meta rows of ``layer`` for ``params(by.., capacity, error_rate, expansion, scaling)``."""
-    cap = (F.col("capacity") * F.pow(F.col("expansion").cast("double"), layer.cast("double"))).cast("long")
+def layer_size(layer: Column) -> tuple[Column, Column]:
+    """Capacity and error rate of ``layer`` from the columns ``capacity, error_rate, expansion, scaling``."""
+    capacity = (F.col("capacity") * F.pow(F.col("expansion").cast("double"), layer.cast("double"))).cast("long")
     rate = F.when(F.col("scaling"), F.col("error_rate") / F.pow(F.lit(2.0), (layer + 1).cast("double"))).otherwise(
         F.col("error_rate")
     )
+    return capacity, rate
+
+
+def layer_meta(params: DataFrame, by: Sequence[str], layer: Column) -> DataFrame:
+    """Meta rows of ``layer`` for ``params(by.., capacity, error_rate, expansion, scaling)``."""
+    cap, rate = layer_size(layer)
     return params.select(
         *by,
         layer.cast("int").alias("layer"),
@@ -91,6 +99,10 @@ def explode_positions(df: DataFrame) -> DataFrame:
     return x.withColumn("word", F.shiftright(F.col("_pos"), 6)).withColumn("_bit", F.col("_pos").bitwiseAND(63))
 
 
+def _bit_set() -> Column:
+    return F.coalesce(F.col("bits").bitwiseAND(F.expr("shiftleft(1L, _bit)")) != 0, F.lit(False))
+
+
 def probe_layers(sk: Sketch, rows: DataFrame, row_id: Sequence[str], layers: DataFrame | None = None) -> DataFrame:
     """Which rows ``(row_id.., by.., _h1, _h2)`` are present in any of the given layers.
 
@@ -102,12 +114,8 @@ def probe_layers(sk: Sketch, rows: DataFrame, row_id: Sequence[str], layers: Dat
     lay = (sk.meta if layers is None else layers).select(*by, "layer", "n_bits", "n_hashes")
     x = explode_positions(rows.select(*dict.fromkeys([*row_id, *by, "_h1", "_h2"])).join(lay, by))
     x = x.join(sk.cells, [*by, "layer", "word"], "left")
-    is_set = F.coalesce(F.col("bits").bitwiseAND(F.expr("shiftleft(1L, _bit)")) != 0, F.lit(False))
-    clear_mask = F.bit_or(F.when(~is_set, F.expr("shiftleft(1L, layer)")).otherwise(F.lit(0).cast("long")))
-    all_mask = F.bit_or(F.expr("shiftleft(1L, layer)"))
-    g = x.groupBy(*row_id).agg(clear_mask.alias("_clear"), all_mask.alias("_all"))
-    # Present when some tested layer has no clear bit.
-    return g.select(*row_id, (F.bit_count(F.col("_all").bitwiseXOR(F.col("_clear"))) > 0).alias("present"))
+    held = x.groupBy(*row_id, "layer").agg(F.bool_and(_bit_set()).alias("_held"))
+    return held.groupBy(*row_id).agg(F.bool_or("_held").alias("present"))
 
 
 def bloom_probe(sk: Sketch, df: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
@@ -123,8 +131,7 @@ def first_touch(exploded: DataFrame, old_cells: DataFrame, by: Sequence[str], or
     """Rows (by.., order) that are the earliest to touch some bit clear in ``old_cells``."""
     firsts = exploded.groupBy(*by, "layer", "word", "_bit").agg(F.min(order).alias(order))
     firsts = firsts.join(old_cells, [*by, "layer", "word"], "left")
-    was_set = F.coalesce(F.col("bits").bitwiseAND(F.expr("shiftleft(1L, _bit)")) != 0, F.lit(False))
-    return firsts.where(~was_set).select(*by, order).distinct()
+    return firsts.where(~_bit_set()).select(*by, order).distinct()
 
 
 def bits_of(exploded: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -136,144 +143,113 @@ def union_bits(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
     return a.unionByName(b).groupBy(*by, "layer", "word").agg(F.bit_or("bits").alias("bits"))
 
 
+def _layer_of_rank(rank: Column) -> Column:
+    """The layer that takes the batch's ``rank``-th new item of a filter; null when it is full and cannot grow.
+
+    Uses the filter's ``capacity``, ``expansion`` and ``scaling``, the ``open``
+    layer and its ``room``. Layers after it hold a geometric series of items.
+    """
+    beyond = (rank - F.col("room")).cast("double")
+    growth = F.col("expansion").cast("double")
+    first = F.col("capacity") * F.pow(growth, (F.col("open") + 1).cast("double"))
+
+    def held_by(n: Column) -> Column:
+        return F.when(growth == 1, first * n).otherwise(first * (F.pow(growth, n) - 1) / F.greatest(growth - 1, F.lit(1)))
+
+    estimate = F.when(growth == 1, beyond / first).otherwise(F.log(1 + beyond * (growth - 1) / first) / F.log(growth))
+    least = F.greatest(F.floor(estimate) - 1, F.lit(0)).cast("double")
+    # The estimate may be off by one at the edge of a layer.
+    more = sum((F.when(held_by(least + i) < beyond, 1).otherwise(0) for i in range(4)), F.lit(0))
+    return F.when(beyond <= 0, F.col("open")).when(F.col("scaling"), F.col("open") + least.cast("int") + more)
+
+
+def _settle(pending: DataFrame, old_cells: DataFrame, by: list[str], order: str, run_dir: str) -> DataFrame:
+    """Find which pending calls are new, and their layers: adds ``is_new`` and ``layer``.
+
+    A call that is neither present nor has a layer is rejected.
+    """
+    settled = []
+    guess = pending.withColumn("_new", F.lit(True))
+    for turn in count():
+        ranked = ordered_scan(guess, by, order, F.col("_new").cast("int"))
+        rank = F.col("_S") + F.when(F.col("_new"), 0).otherwise(1)
+        ranked = materialize(ranked.withColumn("layer", _layer_of_rank(rank)).drop("_S"), f"{run_dir}/ranked-{turn}")
+
+        def positions(rows: DataFrame) -> DataFrame:
+            capacity, rate = layer_size(F.col("_at"))
+            sized = rows.withColumn("n_bits", n_bits_expr(capacity, rate)).withColumn("n_hashes", n_hashes_expr(rate))
+            return explode_positions(sized).select(*by, order, "_at", "word", "_bit")
+
+        bit = [*by, "_at", "word", "_bit"]
+        setters = positions(ranked.where("_new and layer is not null").withColumn("_at", F.col("layer"))).groupBy(*bit).agg(
+            F.min(order).alias("_set"))
+        # Layers that were full before this batch have been tested already.
+        tests = ranked.withColumn("_at", F.explode(F.sequence("open", F.coalesce("layer", "open"))))
+        tests = positions(tests).join(setters, bit, "left").join(
+            old_cells.withColumnRenamed("layer", "_at"), [*by, "_at", "word"], "left")
+        before = F.coalesce(F.col("_set") < F.col(order), F.lit(False)) | _bit_set()
+        present = tests.groupBy(*by, order, "_at").agg(F.bool_and(before).alias("_held")).where("_held").select(
+            *by, order).distinct().withColumn("_present", F.lit(True))
+        tested = ranked.join(present, [*by, order], "left").withColumn("_now", F.col("_present").isNull()).drop("_present")
+        tested = materialize(tested, f"{run_dir}/tested-{turn}")
+        moved = materialize(tested.where("_now != _new").select(*by).distinct(), f"{run_dir}/moved-{turn}")
+        settled.append(tested.join(moved, by, "left_anti"))
+        if moved.isEmpty():
+            break
+        guess = tested.join(moved, by).drop("layer", "_new").withColumnRenamed("_now", "_new")
+    out = settled[0]
+    for more in settled[1:]:
+        out = out.unionByName(more)
+    return out.withColumnRenamed("_new", "is_new").drop("_now")
+
+
 def bloom_add(sk: Sketch, calls: DataFrame, key: str, order: str, run_dir: str) -> tuple[Sketch, DataFrame]:
     """Apply ordered adds; reply per call with ``is_new``, ``rejected`` and ``layer``.
 
     ``calls`` has one row per call: ``by`` columns, a unique ``order`` per key
     and a non-null binary ``key``; every key must already have a layer in
     ``sk`` (create filters with :func:`empty_bloom` first). Intermediate
-    state is written under ``run_dir`` between rounds.
+    state is written under ``run_dir`` between passes.
     """
-    spark = calls.sparkSession
     by = sk.keys
-    meta = sk.meta
-    # Repeats of an item within the batch can never touch a bit first; they
-    # reply like the item's first call in this batch and skip the rounds.
-    rows = with_hashes(calls.select(*by, order, key), key)
-    first_seq = rows.groupBy(*by, key).agg(F.min(order).alias("_first"))
-    rows = rows.join(first_seq, [*by, key])
+    # Repeats of an item within the batch reply like its first call, but are never new.
+    rows = calls.select(*by, order, key)
+    first = rows.groupBy(*by, key).agg(F.min(order).alias("_first"))
+    rows = with_hashes(rows.join(first, [*by, key]), key)
+    rows = materialize(rows.select(*by, order, "_first", "_h1", "_h2"), f"{run_dir}/rows")
     repeats = rows.where(F.col(order) != F.col("_first")).select(*by, order, "_first")
     rows = rows.where(F.col(order) == F.col("_first")).drop("_first")
 
-    last = meta.groupBy(*by).agg(F.max("layer").alias("_last"))
-    m = meta.join(last, by)
-    open_full = F.col("n_items") >= F.col("capacity")
-    frozen = m.where((F.col("layer") < F.col("_last")) | open_full).drop("_last")
-    open_layers = m.where((F.col("layer") == F.col("_last")) & ~open_full).drop("_last")
-    # Filters whose last layer is full open a new one (scaling) or reject (non-scaling).
-    full_last = m.where((F.col("layer") == F.col("_last")) & open_full)
-    next_layers = layer_meta(
-        full_last.where(F.col("scaling")).select(
-            *by, F.col("base_capacity").alias("capacity"), F.col("base_error_rate").alias("error_rate"),
-            "expansion", "scaling", (F.col("layer") + 1).alias("_next")),
-        by, F.col("_next"),
-    )
-    targets = open_layers.unionByName(next_layers)
-    rows = materialize(rows, f"{run_dir}/rows")
-
-    # Each round's replies are written once; per-layer item counts and the
-    # opened layers are read back from them at the end.
-    reply_dirs = []
-
-    def emit(parts: list[DataFrame], name: str) -> None:
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        out.write.parquet(f"{run_dir}/replies/{name}")
-        reply_dirs.append(f"{run_dir}/replies/{name}")
-
-    present0 = probe_layers(sk, rows, [*by, order], frozen)
-    present0 = materialize(present0.where("present"), f"{run_dir}/present0")
-    pending = rows.join(present0.select(*by, order), [*by, order], "left_anti")
-    no_layer = pending.join(targets.select(*by), by, "left_anti")
-    emit([
-        present0.select(*by, order, F.lit(False).alias("is_new"), F.lit(False).alias("rejected"),
-                        F.lit(None).cast("int").alias("layer")),
-        no_layer.select(*by, order, F.lit(False).alias("is_new"), F.lit(True).alias("rejected"),
-                        F.lit(None).cast("int").alias("layer")),
-    ], "start")
-    pending = pending.join(targets.select(*by, "layer", "capacity", "n_bits", "n_hashes", "n_items", "scaling"), by)
-
-    new_cell_parts = []
-    rnd = 0
-    pending = materialize(pending, f"{run_dir}/pending_start")
-    # Only layers that receive calls are rewritten; their old bits join the new ones.
-    old_cells = sk.cells.join(pending.select(*by, "layer").distinct(), [*by, "layer"])
-    while True:
-        pending = materialize(pending, f"{run_dir}/pending{rnd}")
-        if pending.limit(1).count() == 0:
-            break
-        ex = materialize(explode_positions(pending).drop("_pos"), f"{run_dir}/exploded{rnd}")
-        firsts = first_touch(ex, old_cells, by, order).withColumn("_cand", F.lit(True))
-        cand = pending.join(firsts, [*by, order], "left").withColumn("_cand", F.coalesce("_cand", F.lit(False)))
-        # Running count of new items per filter, blocked by seq so a hot filter stays parallel.
-        counted = ordered_scan(cand.where("_cand"), by, order, F.lit(1))
-        fill = (
-            counted.where(F.col("_S") == F.col("capacity") - F.col("n_items"))
-            .groupBy(*by).agg(F.min(order).alias("_fill"))
-        )
-        cand = materialize(cand.join(fill, by, "left"), f"{run_dir}/cand{rnd}")
-        inside = F.col("_fill").isNull() | (F.col(order) <= F.col("_fill"))
-        accepted = cand.where(inside)
-        layer_bits = union_bits(
-            old_cells.select(*by, "layer", "word", "bits"),
-            bits_of(ex.join(accepted.where("_cand").select(*by, order), [*by, order]), by),
-            by,
-        )
-        layer_bits = materialize(layer_bits, f"{run_dir}/bits{rnd}")
-        new_cell_parts.append(layer_bits)
-        # Calls after the fill: probe the filled layer, then go to the next layer or be rejected.
-        after = cand.where(~inside)
-        after_ex = ex.join(after.select(*by, order), [*by, order])
-        hit = after_ex.join(layer_bits, [*by, "layer", "word"], "left").groupBy(*by, order).agg(
-            F.bool_and(F.coalesce(F.col("bits").bitwiseAND(F.expr("shiftleft(1L, _bit)")) != 0, F.lit(False)))
-            .alias("_present")
-        )
-        after = materialize(after.join(hit, [*by, order]), f"{run_dir}/after{rnd}")
-        emit([
-            accepted.select(*by, order, F.col("_cand").alias("is_new"), F.lit(False).alias("rejected"), "layer"),
-            after.where("_present").select(*by, order, F.lit(False).alias("is_new"), F.lit(False).alias("rejected"),
-                                           F.lit(None).cast("int").alias("layer")),
-            after.where(~F.col("_present") & ~F.col("scaling")).select(
-                *by, order, F.lit(False).alias("is_new"), F.lit(True).alias("rejected"),
-                F.lit(None).cast("int").alias("layer")),
-        ], f"round{rnd}")
-        grow = after.where(~F.col("_present") & F.col("scaling"))
-        base = meta.where(F.col("layer") == 0).select(
-            *by, F.col("base_capacity").alias("capacity"), F.col("base_error_rate").alias("error_rate"),
-            "expansion", "scaling")
-        nxt = layer_meta(
-            grow.select(*by, (F.col("layer") + 1).alias("_next")).distinct().join(base, by),
-            by, F.col("_next"),
-        )
-        pending = grow.select(*by, order, key, "_h1", "_h2").join(
-            nxt.select(*by, "layer", "capacity", "n_bits", "n_hashes", "n_items", "scaling"), by)
-        old_cells = layer_bits.limit(0)
-        rnd += 1
-
-    direct = spark.read.parquet(*reply_dirs)
-    # Every layer that received calls has accepted replies carrying it; those layers are rewritten.
-    per_layer = direct.where(F.col("layer").isNotNull()).groupBy(*by, "layer").agg(
-        F.count(F.when(F.col("is_new"), True)).alias("_added"))
-    opened = per_layer.select(*by, "layer")
-    base = meta.where(F.col("layer") == 0).select(
-        *by, F.col("base_capacity").alias("capacity"), F.col("base_error_rate").alias("error_rate"),
-        "expansion", "scaling")
-    new_layers = layer_meta(opened.join(base, by).select(*by, "capacity", "error_rate", "expansion", "scaling",
-                                                         F.col("layer").alias("_l")), by, F.col("_l"))
-    new_layers = new_layers.join(meta.select(*by, "layer"), [*by, "layer"], "left_anti")
-    meta2 = meta.unionByName(new_layers).join(per_layer, [*by, "layer"], "left").withColumn(
+    meta = materialize(sk.meta, f"{run_dir}/meta")
+    last = meta.groupBy(*by).agg(F.max(F.struct("layer", "n_items", "capacity")).alias("_last"))
+    filters = meta.where("layer = 0").select(
+        *by, F.col("base_capacity").alias("capacity"), F.col("base_error_rate").alias("error_rate"), "expansion", "scaling",
+    ).join(last, by).select(
+        *by, "capacity", "error_rate", "expansion", "scaling", F.col("_last.layer").alias("open"),
+        F.greatest(F.col("_last.capacity") - F.col("_last.n_items"), F.lit(0)).alias("room"))
+    present = probe_layers(sk.with_frames(meta, sk.cells), rows, [*by, order], meta.where("n_items > 0"))
+    present = materialize(present.where("present").select(*by, order), f"{run_dir}/present")
+    pending = rows.join(present, [*by, order], "left_anti").join(filters, by)
+    open_cells = sk.cells.join(filters.select(*by, F.col("open").alias("layer")), [*by, "layer"])
+    settled = materialize(_settle(pending, open_cells, by, order, f"{run_dir}/settle"), f"{run_dir}/settled")
+
+    stored = settled.where("is_new and layer is not null")
+    direct = present.select(*by, order, F.lit(False).alias("is_new"), F.lit(False).alias("rejected"),
+                            F.lit(None).cast("int").alias("layer"))
+    full = F.col("layer").isNull()
+    direct = direct.unionByName(settled.select(
+        *by, order, (F.col("is_new") & ~full).alias("is_new"), (F.col("is_new") & full).alias("rejected"),
+        F.when(F.col("is_new"), F.col("layer")).alias("layer")))
+    repeated = repeats.join(direct.select(*by, F.col(order).alias("_first"), "rejected"), [*by, "_first"]).select(
+        *by, order, F.lit(False).alias("is_new"), "rejected", F.lit(None).cast("int").alias("layer"))
+
+    added = stored.groupBy(*by, "layer").agg(F.count(F.lit(1)).alias("_added"))
+    grown = added.join(meta.select(*by, "layer"), [*by, "layer"], "left_anti").withColumnRenamed("layer", "_l").join(filters, by)
+    meta = meta.unionByName(layer_meta(grown, by, F.col("_l"))).join(added, [*by, "layer"], "left").withColumn(
         "n_items", F.col("n_items") + F.coalesce("_added", F.lit(0))).drop("_added")
-    untouched = sk.cells.join(opened, [*by, "layer"], "left_anti")
-    cells2 = untouched
-    for part in new_cell_parts:
-        cells2 = cells2.unionByName(part)
-    new = sk.with_frames(meta2, cells2)
-
-    rep = repeats.join(
-        direct.select(*by, F.col(order).alias("_first"), "rejected"), [*by, "_first"]
-    ).select(*by, order, F.lit(False).alias("is_new"), "rejected", F.lit(None).cast("int").alias("layer"))
-    return new, direct.unionByName(rep)
+    sizes = meta.select(*by, "layer", "n_bits", "n_hashes")
+    bits = bits_of(explode_positions(stored.select(*by, "layer", "_h1", "_h2").join(sizes, [*by, "layer"])), by)
+    return sk.with_frames(meta, union_bits(sk.cells, bits, by)), direct.unionByName(repeated)
 
 
 def bloom_build(calls: DataFrame, params: DataFrame, by: Sequence[str], key: str, order: str) -> tuple[Sketch, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sketchframe.operators.bloom import bloom_add, bloom_probe, empty_bloom, layer_meta, with_hashes
 from sketchframe.session import new_run_dir
+from sketchframe.sources.store import materialize_sketch
 
 
 def _layer_sizes(spark, params, n_layers):
@@ -101,3 +102,19 @@ def test_bloom_add_continues_from_state(spark):
     one = sorted((r["seq"], r["is_new"], r["rejected"]) for r in whole.collect())
     two = sorted((r["seq"], r["is_new"], r["rejected"]) for r in first.unionByName(second).collect())
     assert one == two
+
+
+def test_filter_of_seventy_layers_has_no_false_negative(spark):
+    """Layers of ten items, filled in two batches: every item stays present, before and after a reload."""
+    params = spark.createDataFrame([("a", 10, 0.001, 1, True)], "f string, capacity long, error_rate double, expansion int, scaling boolean")
+    calls = spark.createDataFrame([("a", i, f"item-{i}".encode()) for i in range(760)], "f string, seq long, key binary")
+    run = new_run_dir(spark, "test-bloom-layers")
+    sk, _ = bloom_add(empty_bloom(params, ["f"]), calls.where("seq < 400"), "key", "seq", run + "/b1")
+    sk, _ = bloom_add(materialize_sketch(sk, run + "/state"), calls.where("seq >= 400"), "key", "seq", run + "/b2")
+    sk = materialize_sketch(sk, run + "/final")
+    held = {r["layer"]: r["n_items"] for r in sk.meta.collect()}
+    top = max(held)
+    assert top >= 70 and all(held[layer] == 10 for layer in range(top))
+    assert all(r["maybe"] for r in bloom_probe(sk, calls, "key", ["seq"]).collect())
+    _, again = bloom_add(sk, calls.withColumn("seq", F.col("seq") + 1000), "key", "seq", run + "/b3")
+    assert again.where("is_new").isEmpty()
