@@ -10,16 +10,22 @@ as one long batch would, per-call replies equal those of the single-run jobs.
 
 Acceptance of a call never depends on the day it lands in: the rules (known
 op, item present, no-create only on an existing filter, valid name, finite
-value) are decided once over the whole log, then sliced by day.
+value) are decided once over the whole log, which is then stored by day, so a
+day reads only its own calls.
+
+The families do not depend on each other, so they run side by side.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from sketchframe.functions.hashing import utc_day
 from sketchframe.operators.bloom import bloom_add, empty_bloom
@@ -30,7 +36,7 @@ from sketchframe.operators.tdigest import empty_tdigest, tdigest_add
 from sketchframe.operators.topk import empty_topk, topk_add
 from sketchframe.plans import bloom_jobs, common, cuckoo_jobs, tdigest_jobs
 from sketchframe.session import materialize, new_run_dir, path_exists
-from sketchframe.sources.logs import bloom_calls, cuckoo_calls, distinct_samples, logical_calls, read_table
+from sketchframe.sources.logs import bloom_calls, cuckoo_calls, logical_calls, read_table
 from sketchframe.sources.store import load, save
 
 FAMILIES = ("bloom", "cuckoo", "cms", "topk", "tdigest")
@@ -45,43 +51,38 @@ class FamilyLog:
     start: Sketch
     params: DataFrame | None = None
 
-    def applied(self) -> DataFrame:
-        return self.calls.where(F.col("reason").isNull())
-
 
-def _logs(spark: SparkSession, folder: str, run: str) -> dict[str, FamilyLog]:
-    """Every family's logical calls with their decision, written once for the whole run."""
-    out = {}
-    bspec = bloom_jobs.bloom_spec_params(spark, folder)
-    b = bloom_jobs.call_status(bloom_calls(read_table(spark, folder, "bloom_adds")), bspec)
-    b = materialize(b.withColumn("day", utc_day("event_ts")), f"{run}/calls/bloom")
-    bparams = bloom_jobs.filter_params(bspec, b.where(F.col("reason").isNull()))
-    start = empty_bloom(bparams, ["filter_name"])
-    out["bloom"] = FamilyLog("filter_name", b, start.with_frames(start.meta.limit(0), start.cells), bparams)
+def _by_day(calls: DataFrame, path: str) -> DataFrame:
+    """Write calls partitioned by the UTC day of their event time."""
+    calls.withColumn("day", utc_day("event_ts")).write.partitionBy("day").parquet(path)
+    return calls.sparkSession.read.schema(StructType([*calls.schema.fields, StructField("day", DateType())])).parquet(path)
 
-    cspec = cuckoo_jobs.cuckoo_spec_params(spark, folder)
-    c = cuckoo_jobs.change_status(cuckoo_calls(read_table(spark, folder, "cuckoo_changes")).drop("nop"), cspec)
-    c = materialize(c.withColumn("day", utc_day("event_ts")), f"{run}/calls/cuckoo")
-    cparams = cuckoo_jobs.filter_params(cspec, c.where(F.col("reason").isNull()))
-    start = empty_cuckoo(cparams, ["filter_name"])
-    out["cuckoo"] = FamilyLog("filter_name", c, start.with_frames(start.meta.limit(0), start.cells), cparams)
 
+def family_log(spark: SparkSession, folder: str, family: str, run: str) -> FamilyLog:
+    """One family's logical calls with their decision, written once for the whole run."""
+    if family == "bloom":
+        spec = bloom_jobs.bloom_spec_params(spark, folder)
+        calls = _by_day(bloom_jobs.call_status(bloom_calls(read_table(spark, folder, "bloom_adds")), spec), run)
+        params = materialize(bloom_jobs.filter_params(spec, calls.where("reason is null")), f"{run}-params")
+        return FamilyLog("filter_name", calls, empty_bloom(spec, ["filter_name"]), params)
+    if family == "cuckoo":
+        spec = cuckoo_jobs.cuckoo_spec_params(spark, folder)
+        rows = cuckoo_calls(read_table(spark, folder, "cuckoo_changes")).drop("nop")
+        calls = _by_day(cuckoo_jobs.change_status(rows, spec), run)
+        params = materialize(cuckoo_jobs.filter_params(spec, calls.where("reason is null")), f"{run}-params")
+        return FamilyLog("filter_name", calls, empty_cuckoo(spec, ["filter_name"]), params)
+    if family == "tdigest":
+        # Copies of a rejected sample are one call too.
+        samples = logical_calls(tdigest_jobs.sample_status(spark, folder), ["digest_name", "event_ts", "value"], "sample_id")
+        start = empty_tdigest(tdigest_jobs.digest_params(spark, folder), ["digest_name"])
+        return FamilyLog("digest_name", _by_day(samples, run), start)
+    rows = logical_calls(common.counter_row_status(spark, folder), ["sketch_name", "seq"], "msg_id")
+    if family == "topk":
+        start = empty_topk(common.topk_params(spark, folder), ["sketch_name"])
+        return FamilyLog("sketch_name", _by_day(rows.where(F.col("family") == "topk"), run), start)
     # Increments naming no valid Count-Min or Top-K sketch are counted with the Count-Min log.
-    rows = common.counter_row_status(spark, folder)
-    k = logical_calls(rows, ["sketch_name", "seq"], "msg_id").withColumn("day", utc_day("event_ts"))
-    k = materialize(k, f"{run}/calls/counters")
-    cms_calls = k.where(F.col("family").isNull() | (F.col("family") == "cms"))
-    out["cms"] = FamilyLog("sketch_name", cms_calls, empty_cms(common.cms_dims(spark, folder), ["sketch_name"]))
-    out["topk"] = FamilyLog("sketch_name", k.where(F.col("family") == "topk"),
-                            empty_topk(common.topk_params(spark, folder), ["sketch_name"]))
-
-    s = tdigest_jobs.sample_status(spark, folder)
-    ok = distinct_samples(s.where(F.col("reason").isNull()).drop("reason"))
-    d = ok.withColumn("reason", F.lit(None).cast("string")).unionByName(s.where(F.col("reason").isNotNull()))
-    d = materialize(d.withColumn("day", utc_day("event_ts")), f"{run}/calls/tdigest")
-    out["tdigest"] = FamilyLog("digest_name", d, empty_tdigest(tdigest_jobs.digest_params(spark, folder),
-                                                                 ["digest_name"]))
-    return out
+    rows = rows.where(F.col("family").isNull() | (F.col("family") == "cms"))
+    return FamilyLog("sketch_name", _by_day(rows, run), empty_cms(common.cms_dims(spark, folder), ["sketch_name"]))
 
 
 def _apply_day(family: str, log: FamilyLog, sk: Sketch, todays: DataFrame, work: str) -> tuple[Sketch, DataFrame | None]:
@@ -113,58 +114,44 @@ def committed(spark: SparkSession, folder: str) -> str | None:
     return spark.read.parquet(marker).first()["attempt"]
 
 
+def daily_family(spark: SparkSession, folder: str, state_dir: str, family: str, inputs: str,
+                 stop_after: int | None = None) -> DataFrame:
+    """Apply one family day by day; ``stop_after`` ends after that many newly committed days."""
+    log = family_log(spark, folder, family, f"{inputs}/{family}")
+    days = sorted(r["day"] for r in log.calls.select("day").distinct().collect())
+    current, done, applied = log.start, [], 0
+    for day in days:
+        where = f"{state_dir}/day={day.isoformat()}/{family}"
+        attempt = committed(spark, where)
+        if attempt is None:
+            if stop_after is not None and applied >= stop_after:
+                break
+            attempt = f"{where}/attempt-{uuid.uuid4().hex[:12]}"
+            todays = log.calls.where(F.col("day") == F.lit(day))
+            new, replies = _apply_day(family, log, current, todays.where("reason is null"), f"{attempt}/work")
+            save(new, f"{attempt}/state")
+            if replies is not None:
+                replies.write.parquet(f"{attempt}/replies")
+            todays.where("reason is not null").write.parquet(f"{attempt}/quarantine")
+            spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(f"{where}/_DONE")
+            applied += 1
+        current = load(spark, f"{attempt}/state", log.start.kind)
+        done.append(day)
+    accepted = F.col("reason").isNull()
+    return log.calls.where(F.col("day").isin(done)).groupBy(F.lit(family).alias("family"), "day").agg(
+        F.count(F.when(accepted, True)).alias("calls"), F.count(F.when(~accepted, True)).alias("quarantined"))
+
+
 def daily_batch(spark: SparkSession, folder: str, state_dir: str, stop_after: int | None = None) -> DataFrame:
-    """Apply every family day by day under ``state_dir``; ``stop_after`` ends after that many new commits.
+    """Apply every family day by day under ``state_dir``; see :func:`daily_family`.
 
     Returns one row per family and day with the logical calls applied and
     the calls quarantined that day, for the days committed so far.
     """
-    logs = _logs(spark, folder, new_run_dir(spark, "daily_batch_inputs"))
-    days = sorted(
-        {r["day"] for fam in FAMILIES for r in logs[fam].calls.select("day").distinct().collect()}
-    )
-    current = {fam: logs[fam].start for fam in FAMILIES}
-    done_days: dict[str, list] = {fam: [] for fam in FAMILIES}
-    applied_now = 0
-    for day in days:
-        for fam in FAMILIES:
-            where = f"{state_dir}/day={day.isoformat()}/{fam}"
-            attempt = committed(spark, where)
-            if attempt is None:
-                if stop_after is not None and applied_now >= stop_after:
-                    return _summary(spark, logs, done_days)
-                attempt = f"{where}/attempt-{uuid.uuid4().hex[:12]}"
-                log = logs[fam]
-                todays = log.applied().where(F.col("day") == F.lit(day))
-                new, replies = _apply_day(fam, log, current[fam], todays, f"{attempt}/work")
-                save(new, f"{attempt}/state")
-                if replies is not None:
-                    replies.write.parquet(f"{attempt}/replies")
-                log.calls.where((F.col("day") == F.lit(day)) & F.col("reason").isNotNull()).write.parquet(
-                    f"{attempt}/quarantine")
-                spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(f"{where}/_DONE")
-                applied_now += 1
-            current[fam] = load(spark, f"{attempt}/state", logs[fam].start.kind)
-            done_days[fam].append(day)
-    return _summary(spark, logs, done_days)
-
-
-def _summary(spark: SparkSession, logs: dict[str, FamilyLog], done_days: dict[str, list]) -> DataFrame:
-    parts = []
-    for fam in FAMILIES:
-        if not done_days[fam]:
-            continue
-        x = logs[fam].calls.where(F.col("day").isin(done_days[fam])).groupBy("day").agg(
-            F.count(F.when(F.col("reason").isNull(), True)).alias("calls"),
-            F.count(F.when(F.col("reason").isNotNull(), True)).alias("quarantined"),
-        )
-        parts.append(x.select(F.lit(fam).alias("family"), "day", "calls", "quarantined"))
-    if not parts:
-        return spark.createDataFrame([], "family string, day date, calls bigint, quarantined bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    inputs = new_run_dir(spark, "daily_batch_inputs")
+    with ThreadPoolExecutor(len(FAMILIES)) as pool:
+        parts = list(pool.map(lambda f: daily_family(spark, folder, state_dir, f, inputs, stop_after), FAMILIES))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def daily_batch_all_sketches(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from sketchframe.plans import bloom_jobs, cms_jobs, cuckoo_jobs
-from sketchframe.plans.daily_jobs import daily_batch
+from sketchframe.plans import bloom_jobs, cms_jobs, cuckoo_jobs, tdigest_jobs
+from sketchframe.plans.daily_jobs import FAMILIES, daily_batch
 from sketchframe.session import new_run_dir
+from sketchframe.sources.store import load
 
 LOGS = {"bloom_adds": "event_ts", "cuckoo_changes": "event_ts", "counter_increments": "event_ts",
         "latency_samples": "event_ts"}
@@ -38,9 +39,8 @@ def _rows(df, cols):
 def test_daily_batch_equals_single_run_and_resumes(spark, odd_dir):
     folder = _two_day_copy(spark, odd_dir)
     state = new_run_dir(spark, "test-daily-state")
-    part = daily_batch(spark, folder, state, stop_after=3)
-    assert sorted({(r["family"], str(r["day"])) for r in part.collect()}) == [
-        ("bloom", "2026-03-01"), ("cms", "2026-03-01"), ("cuckoo", "2026-03-01")]
+    part = daily_batch(spark, folder, state, stop_after=1)
+    assert {(r["family"], str(r["day"])) for r in part.collect()} == {(f, "2026-03-01") for f in FAMILIES}
     full = daily_batch(spark, folder, state)
     summary = _rows(full, ["family", "day", "calls", "quarantined"])
     assert len(summary) == 10
@@ -55,3 +55,24 @@ def test_daily_batch_equals_single_run_and_resumes(spark, odd_dir):
     assert _rows(_replies(spark, state, "cuckoo"), c) == _rows(cuckoo_jobs.cuckoo_changelog_apply(spark, folder), c)
     m = ["sketch_name", "seq", "estimate"]
     assert _rows(_replies(spark, state, "cms"), m) == _rows(cms_jobs.cms_ingest(spark, folder), m)
+
+
+def _last_state(spark, state_dir, family):
+    attempt = spark.read.parquet(f"{sorted(glob.glob(f'{state_dir}/day=*/{family}'))[-1]}/_DONE").first()["attempt"]
+    return load(spark, f"{attempt}/state", family)
+
+
+def test_last_day_holds_filters_that_were_never_fed(spark, odd_dir):
+    """Declared filters without a call exist in the stored state, as after a single run; bad samples count once."""
+    folder = _two_day_copy(spark, odd_dir)
+    spare = spark.read.parquet(f"{odd_dir}/sketch_specs.parquet")
+    for family in ("bloom", "cuckoo"):
+        one = spare.where((F.lower(F.trim("family")) == family) & (F.col("capacity") > 10)).orderBy("sketch_name").limit(1)
+        one.withColumn("sketch_name", F.lit(f"never-fed-{family}")).write.mode("append").parquet(f"{folder}/sketch_specs.parquet")
+    state = new_run_dir(spark, "test-daily-state")
+    summary = {(r["family"], str(r["day"])): r["quarantined"] for r in daily_batch(spark, folder, state).collect()}
+    for family in ("bloom", "cuckoo"):
+        assert not _last_state(spark, state, family).meta.where(f"filter_name = 'never-fed-{family}'").isEmpty()
+    bad = tdigest_jobs.sample_status(spark, folder).where("reason is not null").select(
+        "digest_name", "event_ts", "value", F.to_date("event_ts").alias("day")).distinct().groupBy("day").count().collect()
+    assert {str(r["day"]): r["count"] for r in bad} == {d: n for (f, d), n in summary.items() if f == "tdigest" and n}
