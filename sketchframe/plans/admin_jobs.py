@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sketchframe.operators.bloom import bloom_add, empty_bloom
+from sketchframe.operators.cuckoo import cuckoo_apply, empty_cuckoo
 from sketchframe.operators.sketch import Sketch
 from sketchframe.plans import bloom_jobs, cms_jobs, common, cuckoo_jobs, tdigest_jobs, topk_jobs
-from sketchframe.session import new_run_dir, path_exists
+from sketchframe.session import materialize, new_run_dir, path_exists
 from sketchframe.sources.logs import bloom_calls, cuckoo_calls, logical_calls, read_table
 from sketchframe.sources.specs import SPEC_VALIDATION_SQL, resolve_specs
 from sketchframe.sources.store import SketchStoreError, drop, load, save
@@ -259,37 +261,73 @@ def sketch_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def apply_deletes(spark: SparkSession, folder: str, last: DataFrame, run: str) -> dict[str, Sketch]:
+    """Save every sketch as the deletes leave it; ``last(target_name, deleted_at)`` has one row per deleted name.
+
+    A deleted sketch is dropped. Bloom and cuckoo calls after the delete create
+    their filter anew, with default parameters; calls on the other families
+    have no sketch any more.
+    """
+    def since(table: str) -> DataFrame:
+        log = read_table(spark, folder, table)
+        return log.join(last, F.col("filter_name") == F.col("target_name"), "left").where(
+            F.col("deleted_at").isNull() | (F.col("event_ts") > F.col("deleted_at"))).drop("target_name", "deleted_at")
+
+    gone = last.select(F.col("target_name").alias("filter_name"))
+    spec = bloom_jobs.bloom_spec_params(spark, folder).join(gone, "filter_name", "left_anti")
+    calls = bloom_jobs.call_status(bloom_calls(since("bloom_adds")), spec).where("reason is null")
+    calls = materialize(calls, f"{run}/bloom-calls")
+    filters = empty_bloom(bloom_jobs.filter_params(spec, calls), ["filter_name"])
+    sketches = {"bloom": bloom_add(filters, calls, "key", "seq", f"{run}/bloom-work")[0]}
+
+    spec = cuckoo_jobs.cuckoo_spec_params(spark, folder).join(gone, "filter_name", "left_anti")
+    calls = cuckoo_jobs.change_status(cuckoo_calls(since("cuckoo_changes")), spec).where("reason is null")
+    calls = materialize(calls, f"{run}/cuckoo-calls")
+    filters = empty_cuckoo(cuckoo_jobs.filter_params(spec, calls), ["filter_name"])
+    sketches["cuckoo"] = cuckoo_apply(filters, calls, cuckoo_jobs.item_bytes(), "nop", "seq")[0]
+
+    built = {"cms": cms_jobs.build_cms(spark, folder)[0], "topk": topk_jobs.build_topk(spark, folder)[0],
+             "tdigest": tdigest_jobs.build_digests(spark, folder)}
+    for family, sketch in built.items():
+        sketches[family] = drop(sketch, last.withColumnRenamed("target_name", FAMILY_KEYS[family]))[0]
+    for family, sketch in sketches.items():
+        save(sketch, f"{run}/state/{family}")
+    return {family: load(spark, f"{run}/state/{family}", family) for family in sketches}
+
+
 def key_command_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """DEL commands in time order: whether each target was a sketch at that time.
+    """DEL commands in time order: whether each target was a sketch at that time."""
+    return run_deletes(spark, folder)[0]
+
+
+def run_deletes(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Sketch]]:
+    """Reply to each DEL and store what all of them leave: ``(replies, sketches)``.
 
     A name is a sketch at time t when a valid spec declares it and no earlier
     DEL removed it, or when a Bloom or cuckoo call with event time in
-    (previous DEL, t] auto-created it. The state after all deletes drops every
-    name whose last DEL is not followed by such a call.
+    (previous DEL, t] auto-created it.
     """
     run = new_run_dir(spark, "key_commands")
-    cmds = read_table(spark, folder, "key_commands").where(F.upper(F.trim("command")) == "DEL")
-    prev = F.lag("issued_at").over(Window.partitionBy("target_name").orderBy("issued_at", "command_id"))
-    cmds = cmds.withColumn("_prev", prev)
+    commands = read_table(spark, folder, "key_commands").where(F.upper(F.trim("command")) == "DEL")
+    turn = F.row_number().over(Window.partitionBy("target_name").orderBy("issued_at", "command_id"))
+    commands = materialize(commands.withColumn("turn", turn), f"{run}/commands")
     valid = resolve_specs(common.specs(spark, folder)).where(F.col("status") == "ok").select(
         F.col("sketch_name").alias("target_name"), F.lit(True).alias("_declared"))
-    bcalls = bloom_jobs.call_status(
-        bloom_calls(read_table(spark, folder, "bloom_adds")), bloom_jobs.bloom_spec_params(spark, folder)).where(F.col("key").isNotNull() & ~F.col("no_create"))
+    bcalls = bloom_calls(read_table(spark, folder, "bloom_adds")).where(F.col("key").isNotNull() & ~F.col("no_create"))
     ccalls = cuckoo_calls(read_table(spark, folder, "cuckoo_changes")).where(
         F.col("nop").isNotNull() & F.col("item").isNotNull() & ~F.col("no_create"))
     creators = bcalls.select(F.col("filter_name").alias("target_name"), "event_ts").unionByName(
         ccalls.select(F.col("filter_name").alias("target_name"), "event_ts"))
-    made = cmds.join(creators, "target_name", "left").where(
-        (F.col("event_ts") <= F.col("issued_at")) & (F.col("_prev").isNull() | (F.col("event_ts") > F.col("_prev")))
-    ).select("command_id").distinct().withColumn("_made", F.lit(True))
-    x = cmds.join(valid, "target_name", "left").join(made, "command_id", "left")
-    existed = (F.col("_declared").isNotNull() & F.col("_prev").isNull()) | F.col("_made").isNotNull()
-    result = x.select("command_id", "target_name", F.coalesce(existed, F.lit(False)).alias("existed"))
-    last = cmds.groupBy("target_name").agg(F.max("issued_at").alias("_last"))
-    revived = creators.join(last, "target_name").where(F.col("event_ts") > F.col("_last")).select("target_name").distinct()
-    gone = last.select("target_name").join(revived, "target_name", "left_anti")
-    gone.write.parquet(f"{run}/deleted_names")
-    return result
+    # Each call counts for the first DEL on its name that follows it.
+    times = commands.groupBy("target_name").agg(F.sort_array(F.collect_list("issued_at")).alias("times"))
+    follows = F.size(F.filter("times", lambda t: t < F.col("event_ts"))) + 1
+    made = creators.join(times, "target_name").select("target_name", follows.alias("turn")).distinct().withColumn(
+        "_made", F.lit(True))
+    known = commands.join(valid, "target_name", "left").join(made, ["target_name", "turn"], "left")
+    existed = (F.col("_declared").isNotNull() & (F.col("turn") == 1)) | F.col("_made").isNotNull()
+    replies = known.select("command_id", "target_name", existed.alias("existed"))
+    last = materialize(commands.groupBy("target_name").agg(F.max("issued_at").alias("deleted_at")), f"{run}/last")
+    return replies, apply_deletes(spark, folder, last, run)
 
 
 # Reference SQL (DuckDB dialect): per log and name, rows, logical calls,
