@@ -41,10 +41,11 @@ def empty_cms(dims: DataFrame, by: Sequence[str]) -> Sketch:
     return Sketch("cms", by, meta, cells)
 
 
-def _slots(df: DataFrame, meta: DataFrame, by: Sequence[str], item: str) -> DataFrame:
-    x = df.join(meta.select(*by, *[F.col(c).alias("_" + c) for c in ("width", "depth")]), list(by))
+def _slots(df: DataFrame, meta: DataFrame, by: Sequence[str], item: str, how: str = "inner") -> DataFrame:
+    """One row per counter of each row's item; with ``how`` left, a row without counters for a key without a sketch."""
+    x = df.join(meta.select(*by, *[F.col(c).alias("_" + c) for c in ("width", "depth")]), list(by), how)
     slots = depth_slots(F.col(item).cast("binary"), F.col("_depth"), F.col("_width"))
-    return x.select("*", F.posexplode(slots).alias("depth_ix", "slot")).drop("_width", "_depth")
+    return x.select("*", F.posexplode_outer(slots).alias("depth_ix", "slot")).drop("_width", "_depth")
 
 
 def cms_build(calls: DataFrame, dims: DataFrame, by: Sequence[str], item: str, weight: str) -> Sketch:
@@ -91,14 +92,14 @@ def cms_add(sk: Sketch, calls: DataFrame, item: str, weight: str,
 
 
 def cms_estimate(sk: Sketch, keys: DataFrame, item: str) -> DataFrame:
-    """Estimate per distinct (by.., item) of ``keys`` that names an existing sketch.
+    """Estimate per distinct (by.., item) of ``keys``: 0 for a key without a sketch.
 
     Items are exploded once per distinct key, joined to the cells and reduced
     with ``min``; a missing cell counts 0.
     """
     by = sk.keys
     distinct = keys.select(*by, item).where(F.col(item).isNotNull()).distinct()
-    x = _slots(distinct, sk.meta, by, item)
+    x = _slots(distinct, sk.meta, by, item, how="left")
     x = x.join(sk.cells, [*by, "depth_ix", "slot"], "left")
     return x.groupBy(*by, item).agg(F.min(F.coalesce(F.col("cnt"), F.lit(0))).cast("long").alias("estimate"))
 

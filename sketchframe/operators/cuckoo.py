@@ -10,7 +10,7 @@ pair, so the copies of an item are counted under the cell
 ``(least(i1, i2), fp)``: entries never need relocating and the table never
 fills. Two items collide only when they share fingerprint and bucket pair;
 then they share a count, exactly as in a cuckoo filter, and deleting one can
-remove the other's copy. ``fp_bits`` (default 16) controls that rate.
+remove the other's copy. ``fp_bits`` (default 32) controls that rate.
 
 Every operation on a count has the form ``n := max(n + a, b)``: add is
 ``(1, 0)``, add-if-absent ``(0, 1)``, delete ``(-1, 0)``. An ordered change
@@ -27,7 +27,7 @@ from sketchframe.functions.hashing import HASH_SCHEME
 from sketchframe.functions.scan import ordered_scan
 from sketchframe.operators.sketch import Sketch
 
-DEFAULT_FP_BITS = 16
+DEFAULT_FP_BITS = 32
 OP_STEPS = {"add": (1, 0), "addnx": (0, 1), "del": (-1, 0)}
 
 
@@ -60,9 +60,9 @@ def empty_cuckoo(params: DataFrame, by, fp_bits: int = DEFAULT_FP_BITS) -> Sketc
     return Sketch("cuckoo", by, meta, cells)
 
 
-def with_cell(df: DataFrame, meta: DataFrame, by, key: Column) -> DataFrame:
-    """Join ``df`` to its filter's meta and add the item's cell ``(bucket, fp)``."""
-    x = df.join(meta.select(*by, F.col("n_buckets").alias("_nb"), F.col("fp_bits").alias("_fb")), list(by))
+def with_cell(df: DataFrame, meta: DataFrame, by, key: Column, how: str = "inner") -> DataFrame:
+    """Join ``df`` to its filter's meta and add the item's cell ``(bucket, fp)``; null without a filter when ``how`` is left."""
+    x = df.join(meta.select(*by, F.col("n_buckets").alias("_nb"), F.col("fp_bits").alias("_fb")), list(by), how)
     fp = F.pmod(F.xxhash64(key, F.lit("fingerprint")), F.expr("shiftleft(1L, _fb)") - 1) + 1
     i1 = F.pmod(F.xxhash64(key), F.col("_nb"))
     x = x.withColumn("fp", fp).withColumn("_i1", i1)
@@ -140,12 +140,9 @@ def cuckoo_add_all(sk: Sketch, adds: DataFrame, key: Column) -> Sketch:
 
 
 def cuckoo_count(sk: Sketch, df: DataFrame, key: Column, out: str = "count") -> DataFrame:
-    """Append the cell count of each row's item (0 when the cell is empty).
-
-    Rows of keys without a filter are dropped; callers decide their answer.
-    """
+    """Append the cell count of each row's item: 0 when the cell is empty or the key has no filter."""
     by = sk.keys
-    x = with_cell(df, sk.meta, by, key)
+    x = with_cell(df, sk.meta, by, key, how="left")
     return x.join(sk.cells, [*by, "bucket", "fp"], "left").withColumn(
         out, F.coalesce(F.col("n"), F.lit(0)).cast("long")).drop("n", "bucket", "fp")
 
@@ -161,8 +158,8 @@ def cuckoo_info(sk: Sketch) -> DataFrame:
 def cuckoo_probe(sk: Sketch, df: DataFrame, key: Column) -> DataFrame:
     """Append ``exists`` and ``count`` to each row of ``df`` (null for a null item).
 
-    ``exists`` false means the item is certainly absent now; rows of keys
-    without a filter are dropped, as in :func:`cuckoo_count`.
+    ``exists`` false means the item is certainly absent now, as it is where the
+    key has no filter.
     """
     x = cuckoo_count(sk, df.withColumn("_k", key), F.col("_k"))
     null = F.col("_k").isNull()

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from sketchframe.functions.hashing import HASH_SCHEME
 from sketchframe.operators.sketch import Sketch
 
-SALTS = 64
+PART_ROWS = 1 << 20  # samples of a digest that one task compresses first
 FIRST_STAGE_FACTOR = 10
 
 
@@ -80,25 +80,25 @@ def compress(cents: DataFrame, group: list[str], delta: Column) -> DataFrame:
     )
 
 
-def tdigest_add(sk: Sketch, df: DataFrame, value: str) -> Sketch:
+def tdigest_add(sk: Sketch, df: DataFrame, value: str, part_rows: int = PART_ROWS) -> Sketch:
     """Add the finite values of ``df`` to the digests of their keys.
 
     Values of keys without a digest are ignored. Non-finite values must be
-    filtered by the caller (they are quarantined, not added).
+    filtered by the caller (they are quarantined, not added). A digest's new
+    samples are cut into parts of about ``part_rows`` that are compressed apart.
     """
     by = sk.keys
     params = sk.meta.select(*by, "compression")
     v = df.join(sk.meta.select(*by), by).select(*by, F.col(value).cast("double").alias("value"))
     counted = v.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("weight"))
-    first = (
-        counted.withColumn("_salt", F.pmod(F.xxhash64("value"), F.lit(SALTS)))
-        .join(params, by)
-        .select(*by, "_salt", F.col("value").alias("mean"), "weight", F.lit(True).alias("pure"), "compression")
-    )
-    stage1 = compress(first, [*by, "_salt"], F.col("compression") * F.lit(FIRST_STAGE_FACTOR)).drop("_salt")
     stats = v.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("value").alias("_min"), F.max("value").alias("_max")
     )
+    parts = params.join(stats, by).select(*by, "compression", F.ceil(F.col("_n") / part_rows).alias("_parts"))
+    first = counted.join(parts, by).select(
+        *by, F.pmod(F.xxhash64("value"), F.col("_parts")).alias("_part"), F.col("value").alias("mean"), "weight",
+        F.lit(True).alias("pure"), "compression")
+    stage1 = compress(first, [*by, "_part"], F.col("compression") * F.lit(FIRST_STAGE_FACTOR)).drop("_part")
     meta = (
         sk.meta.join(stats, by, "left")
         .withColumn("n", F.col("n") + F.coalesce(F.col("_n"), F.lit(0)))
@@ -213,19 +213,19 @@ def cdf_expr(knots: Column, n: Column, mn: Column, mx: Column, x: Column) -> Col
 
 
 def tdigest_quantiles(sk: Sketch, qs: DataFrame, q: str = "q") -> DataFrame:
-    """Join fractions ``qs`` (by.., q, ...) to their digests and append ``value``."""
+    """Append to fractions ``qs`` (by.., q, ...) the digest's ``value``; null for a key without a digest."""
     by = sk.keys
     c = curves(sk)
-    x = qs.join(c, by)
+    x = qs.join(c, by, "left")
     return x.select(*qs.columns, quantile_expr(F.col("knots"), F.col("n"), F.col("min"), F.col("max"),
                                           F.col(q)).alias("value"))
 
 
 def tdigest_cdf(sk: Sketch, xs: DataFrame, x: str = "x") -> DataFrame:
-    """Join values ``xs`` (by.., x, ...) to their digests and append ``share``."""
+    """Append to values ``xs`` (by.., x, ...) the ``share`` at or below; null for a key without a digest."""
     by = sk.keys
     c = curves(sk)
-    j = xs.join(c, by)
+    j = xs.join(c, by, "left")
     return j.select(*xs.columns, cdf_expr(F.col("knots"), F.col("n"), F.col("min"), F.col("max"),
                                      F.col(x)).alias("share"))
 

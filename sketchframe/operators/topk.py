@@ -111,9 +111,9 @@ def topk_list(sk: Sketch) -> DataFrame:
 
 
 def topk_count(sk: Sketch, keys: DataFrame, item: str) -> DataFrame:
-    """Estimated count per (by.., item) of ``keys``; 0 for an item with no counter."""
+    """Estimated count per (by.., item) of ``keys``; 0 for an item with no counter or a key without a sketch."""
     by = sk.keys
-    k = keys.select(*by, item).distinct().join(sk.meta.select(*by), by)
+    k = keys.select(*by, item).distinct()
     return k.join(sk.cells.withColumnRenamed("item", item), [*by, item], "left").select(
         *by, item, F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("count")
     )
@@ -127,5 +127,5 @@ def topk_probe(sk: Sketch, keys: DataFrame, item: str) -> DataFrame:
     """Per distinct (by.., item) of ``keys``: whether the item is in the current top ``k`` list."""
     by = sk.keys
     listed = topk_list(sk).select(*by, F.col("item").alias(item), F.lit(True).alias("in_top"))
-    k = keys.select(*by, item).distinct().join(sk.meta.select(*by), by)
+    k = keys.select(*by, item).distinct()
     return k.join(listed, [*by, item], "left").select(*by, item, F.coalesce("in_top", F.lit(False)).alias("in_top"))
