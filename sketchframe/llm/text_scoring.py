@@ -85,7 +85,7 @@ def learn_weights(buckets: np.ndarray, parts: np.ndarray, counts: np.ndarray, tu
         share = weights[buckets] * parts
         share *= (counts / np.maximum(share.sum(axis=1), 1e-300))[:, None]
         total = np.stack([np.bincount(buckets, share[:, i], minlength=BUCKETS) for i in range(kinds)], axis=1)
-        total += 0.01  # a bucket without events keeps a little of everything
+        total = total + 0.01  # a bucket without events keeps a little of everything
         weights = total / total.sum(axis=1, keepdims=True)
     return weights
 
