@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,8 +106,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, unfit: Column, id_col: str
     examples of both classes there is no model.
     """
     known = labels.select(F.col(id_col).alias("of"), unfit.alias("unfit")).where("unfit is not null")
-    turn = F.row_number().over(Window.partitionBy("unfit").orderBy(F.xxhash64("of"), "of"))
-    sample = known.withColumn("turn", turn).where(F.col("turn") <= per_class).drop("turn")
+    first = [known.where(F.col("unfit") == c).orderBy(F.xxhash64("of"), "of").limit(per_class) for c in (True, False)]
+    sample = first[0].unionByName(first[1])
     shares = {r["unfit"]: r["count"] for r in known.groupBy("unfit").count().collect()}
     if len(shares) < 2:
         return None
