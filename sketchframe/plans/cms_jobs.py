@@ -36,7 +36,9 @@ def cms_ingest(spark: SparkSession, folder: str) -> DataFrame:
     Writes the sketches, the replies, the quarantined rows and rejected specs.
     """
     run = new_run_dir(spark, "cms_ingest")
-    calls = common.accepted_counter_calls(spark, folder, "cms")
+    # The sketch and the replies each use the calls several times.
+    calls = common.accepted_counter_calls(spark, folder, "cms").select("sketch_name", "seq", "item", "increment")
+    calls = materialize(calls, f"{run}/calls")
     sk, replies = cms_add(empty_cms(common.cms_dims(spark, folder), KEY), calls, "item", "increment", order_by="seq")
     save(sk, f"{run}/state/cms")
     common.counter_quarantine(spark, folder).write.parquet(f"{run}/quarantine")
