@@ -86,11 +86,12 @@ def find_exponent(sources: DataFrame, total: int, target: Target) -> float:
 
 def plan_mix(docs: DataFrame, target: Target, id_col: str, source_col: str, text_col: str, block_tokens: int,
              seed: int, steps: Steps) -> tuple[DataFrame, Column]:
-    """``(source, block, weight, exponent, passes)`` and the column that deals a document to its block.
+    """``(source, block, pass_no, turn, place, stop, weight, exponent)`` and the column that deals a document to its block.
 
-    ``passes`` lists ``(pass_no, place)`` for each time that the block is used;
-    ``place`` in [0, 1) orders the mixed output so that every stretch of it
-    holds the sources in their target weights.
+    There is one row for each pass in which a block is used. ``place`` in
+    [0, 1) orders the mixed output so that every stretch of it holds the
+    sources in their target weights. A pass visits the blocks in the order of
+    ``turn``; those from ``stop`` on are left out (null: none).
     """
     sizes = docs.select(F.col(source_col).alias("source"), F.col(id_col).alias("id"),
                         word_count(text_col).cast("long").alias("tokens"))
@@ -119,14 +120,17 @@ def plan_mix(docs: DataFrame, target: Target, id_col: str, source_col: str, text
     visits = dealt.join(weights, F.col("source").eqNullSafe(F.col("of"))).where(whole > 0).select(
         "source", "block", "tokens", "weight", "have", "quota",
         F.explode(F.sequence(F.lit(0), whole - 1)).alias("pass_no"))
-    order = Window.partitionBy("source", "pass_no").orderBy(
-        F.xxhash64(F.lit(seed), "pass_no", "block"), "block").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("pass_no") * F.col("have") + F.coalesce(F.sum("tokens").over(order), F.lit(0))
-    used = visits.withColumn("before", before).where(F.col("before") + F.col("tokens") / 2 <= F.col("quota") * (1 + 1e-6))
-    plan = used.groupBy("source", "block").agg(
-        F.first("weight").alias("weight"),
-        F.sort_array(F.collect_list(F.struct("pass_no", (F.col("before") / F.col("quota")).alias("place")))).alias("passes"),
-    ).withColumn("exponent", F.lit(exponent))
+    turn = F.xxhash64(F.lit(seed), "pass_no", "block")
+    visits = visits.withColumn("turn", turn)
+    one_pass = Window.partitionBy("source", "pass_no")
+    earlier = one_pass.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("pass_no") * F.col("have") + F.coalesce(F.sum("tokens").over(earlier), F.lit(0))
+    visits = visits.withColumn("before", before)
+    over = F.col("before") + F.col("tokens") / 2 > F.col("quota") * (1 + 1e-6)
+    visits = visits.withColumn("stop", F.min(F.when(over, F.col("turn"))).over(one_pass))
+    plan = visits.where("stop is null or turn < stop").select(
+        "source", "block", "pass_no", "turn", (F.col("before") / F.col("quota")).alias("place"), "stop", "weight",
+        F.lit(exponent).alias("exponent"))
     return plan, block
 
 
@@ -152,13 +156,17 @@ def mix_sources(
     """
     steps = Steps(docs, "mix-sources")
     plan, block = plan_mix(docs, target, id_col, source_col, text_col, block_tokens, seed, steps)
-    plan = steps.write(plan, "plan").select(F.col("source").alias("of"), F.col("block").alias("at"),
-                                            "weight", "exponent", "passes")
+    plan = steps.write(plan, "plan")
     keys = {"id": F.col(id_col), "source": F.col(source_col)}
-    rows = as_row(docs, **keys) if with_rows else docs.select(
-        *[c.alias(n) for n, c in keys.items()], word_count(text_col).cast("long").alias("n_tokens"))
-    met = F.col("source").eqNullSafe(F.col("of")) & (block == F.col("at"))
-    used = rows.join(plan, met).withColumn("use", F.explode("passes"))
     if with_rows:
-        return used.select("row.*")
-    return used.select(F.col("id").alias("doc_id"), "source", "n_tokens", "use.pass_no", "use.place", "weight", "exponent")
+        # One row per source tells how far each pass goes, so whole documents need not be joined with blocks.
+        stops = plan.groupBy("source", "pass_no").agg(F.min("stop").alias("stop")).groupBy(F.col("source").alias("of")).agg(
+            F.collect_list(F.struct("pass_no", "stop")).alias("passes"))
+        stops = steps.write(stops, "stops")
+        rows = as_row(docs, **keys).join(stops, F.col("source").eqNullSafe(F.col("of"))).withColumn("block", block)
+        uses = F.filter("passes", lambda p: p["stop"].isNull() | (F.xxhash64(F.lit(seed), p["pass_no"], "block") < p["stop"]))
+        return rows.select("row", F.explode(uses)).select("row.*")
+    rows = docs.select(*[c.alias(n) for n, c in keys.items()], word_count(text_col).cast("long").alias("n_tokens"))
+    plan = plan.withColumnsRenamed({"source": "of", "block": "at"})
+    used = rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (block == F.col("at")))
+    return used.select(F.col("id").alias("doc_id"), "source", "n_tokens", "pass_no", "place", "weight", "exponent")

@@ -22,6 +22,8 @@ def test_every_document_is_used_and_scarce_sources_repeat(spark):
     used = mix_sources(docs, Target(entropy=1.0, repeats=3.0), block_tokens=40).collect()
     times = Counter(r.doc_id for r in used)
     assert len(times) == 2300
+    rows = mix_sources(docs, Target(entropy=1.0, repeats=3.0), block_tokens=40, with_rows=True)
+    assert Counter(r.doc_id for r in rows.collect()) == times
     by_source = Counter(r.source for r in used)
     assert by_source["big"] == 2000 and by_source[None] == pytest.approx(300, rel=0.02)
     assert max(times.values()) == 3
