@@ -100,7 +100,9 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     usable = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text"),
                          F.xxhash64(id_col).alias("order")).where(r"lang is not null and text rlike '\\p{L}'")
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    sample = usable.withColumn("turn", turn).where(F.col("turn") <= per_language).select("lang", "order", "text")
+    chosen = usable.select("lang", "order").withColumn("turn", turn).where(F.col("turn") <= per_language).drop("turn")
+    # A few hundred keys per language, so they may be sent to every task; only the chosen texts move.
+    sample = usable.join(F.broadcast(chosen), ["lang", "order"]).select("lang", "order", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
