@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from sketchframe.llm.frames import Steps
 
 
-def connected_components(edges: DataFrame, steps: Steps, name: str) -> DataFrame:
+def connected_components(edges: DataFrame, steps: Steps, name: str, most: int | None = None) -> DataFrame:
     """``(v, root)`` for each vertex of ``edges(a, b)`` that is not itself the smallest of its component.
 
+    After ``most`` passes the result may still be unfinished: then ``root`` is
+    some smaller vertex of the component, and the rows connect what the edges did.
+
     Each pass hangs the neighbours of a vertex under its smallest neighbour,
     first the larger ones and then the smaller ones, so that paths shrink to
     stars in a number of passes that grows with the logarithm of their length.
@@ -20,21 +23,26 @@ def connected_components(edges: DataFrame, steps: Steps, name: str) -> DataFrame
     neighbours are written before they are joined, so Spark can split the join
     for a vertex with very many neighbours.
     """
+    def state(frame: DataFrame) -> tuple:
+        return tuple(frame.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "root"))).first())
+
     edges = steps.write(
         edges.where("a != b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("root")).distinct(),
         f"{name}-edges")
-    for turn in count():
+    before = state(edges)
+    for turn in count(1):
         both = edges.union(edges.select(F.col("root").alias("v"), F.col("v").alias("root")))
         least = steps.write(both.groupBy("v").agg(F.min("root").alias("m")), f"{name}-least-{turn}").select(
             F.col("v").alias("u"), F.least("u", "m").alias("m"))
         larger = both.join(least, F.col("v") == F.col("u")).where("root > u").select(
-            F.col("root").alias("v"), F.col("m").alias("root")).distinct()
+            F.col("root").alias("v"), F.col("m").alias("root"))
         larger = steps.write(larger, f"{name}-larger-{turn}")
         least = steps.write(larger.groupBy("v").agg(F.min("root").alias("m")), f"{name}-low-{turn}").select(
             F.col("v").alias("u"), "m")
         joined = larger.join(least, F.col("v") == F.col("u"))
         smaller = joined.where("root != m").select(F.col("root").alias("v"), F.col("m").alias("root"))
         after = steps.write(smaller.union(least.select("u", "m")).distinct(), f"{name}-smaller-{turn}")
-        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
+        now = state(after) if turn != most else before
+        if now == before:
             return after
-        edges = after
+        edges, before = after, now

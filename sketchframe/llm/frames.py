@@ -57,3 +57,23 @@ def map_arrow(df: DataFrame, function: Callable, schema: StructType | str) -> Da
         spark.addArtifacts(str(archive), pyfile=True)
         spark.conf.set(_SENT, "true")
     return df.mapInArrow(function, schema)
+
+
+def narrowed(df: DataFrame, column: str, wanted: DataFrame, bits: int = 24) -> DataFrame:
+    """``df`` without most rows whose ``column`` has no equal in the first column of ``wanted``.
+
+    Rows that ``wanted`` holds are never lost; an exact join must follow. It
+    then moves few rows, however large ``df`` is. The hashes of the wanted values are
+    marked in a table of ``2 ** bits`` bits, which is sent to every task whatever
+    the number of values.
+    """
+    def slot(value: Column) -> Column:
+        return F.xxhash64(value).bitwiseAND(F.lit((1 << bits) - 1))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), slot(value).bitwiseAND(F.lit(63)).cast("int"))
+
+    value = F.col(wanted.columns[0])
+    marks = wanted.groupBy(F.shiftright(slot(value), 6).alias("_word")).agg(F.bit_or(bit(value)).alias("_marks"))
+    held = df.join(F.broadcast(marks), F.shiftright(slot(F.col(column)), 6) == F.col("_word"))
+    return held.where(F.col("_marks").bitwiseAND(bit(F.col(column))) != 0).drop("_word", "_marks")

@@ -30,13 +30,14 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from sketchframe.llm.components import connected_components
-from sketchframe.llm.frames import Steps, as_row, map_arrow
+from sketchframe.llm.frames import Steps, as_row, map_arrow, narrowed
 
 WORDS = 5
 PERCENT = 80
 TREES = 10
 LEAF = 400  # documents of a node that are compared exhaustively
 DEPTH = 8  # after so many equal minwise values, what is left in a large node is nearly identical
+TIGHT = 85  # percent of a node that may go on to one child before its members count as nearly identical
 HASHES = 128
 _CLOSE = 0.65  # share of equal minwise values worth a full comparison: over four deviations below 0.8
 
@@ -84,16 +85,26 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], words: int, trees: int) -> Iterator[pa.RecordBatch]:
+    """The set behind each ``(doc_id, text)`` and the first nodes that it goes to in all trees."""
     for batch in batches:
         sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
-        values = [minwise(s) if len(s) else None for s in sets]
+        full = [i for i, s in enumerate(sets) if len(s)]
+        values = np.array([minwise(sets[i]) for i in full], np.uint32).reshape(-1, HASHES)
+        nodes: list = [None] * len(sets)
+        ways = [_children(np.full(len(full), mix(_U([tree + 1]))[0]), values) for tree in range(trees)]
+        rows, children = (np.concatenate(w) for w in zip(*ways))
+        order = np.argsort(rows, kind="stable")
+        for i, own in zip(full, np.split(children[order].view(np.int64), np.cumsum(np.bincount(rows, minlength=len(full)))[:-1])):
+            nodes[i] = own
+        about = dict(zip(full, values))
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            pa.array([v if v is None else v.tobytes() for v in values], pa.binary()),
-            pa.array([v if v is None else v.astype(np.uint8).tobytes() for v in values], pa.binary()),
-        ], ["doc_id", "n_shingles", "set_id", "minwise", "short"])
+            pa.array([about[i].tobytes() if i in about else None for i in range(len(sets))], pa.binary()),
+            pa.array([about[i].astype(np.uint8).tobytes() if i in about else None for i in range(len(sets))], pa.binary()),
+            pa.array(nodes, pa.list_(pa.int64())),
+        ], ["doc_id", "n_shingles", "set_id", "minwise", "short", "nodes"])
 
 
 def _children(nodes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,21 +123,16 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), HASHES)
 
 
-def _branch(batches: Iterator[pa.RecordBatch], trees: int | None) -> Iterator[pa.RecordBatch]:
-    """``(tree, node, set_id)`` one level down, from ``(set_id, minwise)`` with ``trees``, else from their nodes."""
+def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One level down from ``(node, set_id, above, minwise)``."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = _matrix(batch.column("minwise"), np.uint32)
-        for tree in range(trees or 1):
-            if trees:
-                of, nodes = np.full(len(values), tree, np.int32), np.full(len(values), mix(_U([tree + 1]))[0])
-            else:
-                of, nodes = batch.column("tree").to_numpy(), batch.column("node").to_numpy().view(_U)
-            rows, children = _children(nodes, values)
+        if batch.num_rows:
+            nodes = batch.column("node").to_numpy().view(_U)
+            rows, children = _children(nodes, _matrix(batch.column("minwise"), np.uint32))
+            rows = pa.array(rows)
             yield pa.RecordBatch.from_arrays([
-                pa.array(of[rows]), pa.array(children.view(np.int64)), batch.column("set_id").take(pa.array(rows)),
-            ], ["tree", "node", "set_id"])
+                pa.array(children.view(np.int64)), batch.column("set_id").take(rows), batch.column("above").take(rows),
+            ], ["node", "set_id", "above"])
 
 
 def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -177,17 +183,6 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(groups, pa.list_(pa.binary()))], ["members"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The whole shingle set behind each ``(set_id, text)``; texts of another row with the same id go."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            pairs = [(i, shingle_set(t, words).tobytes()) for i, t in zip(*(c.to_pylist() for c in part.columns))]
-            pairs = [(i, s) for i, s in pairs if xxh3_128_digest(s) == i]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)], ["set_id", "shingles"])
-
-
 def confirm(labels: list, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect what belongs together; members with one label are connected already."""
     joined: dict = {}
@@ -207,49 +202,62 @@ def confirm(labels: list, sets: list[np.ndarray], percent: int) -> list[tuple[in
     return links
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the labels of each group ``(group, set_id, label, text)``, checked on the full sets."""
     for table in whole_runs(batches):
-        ids, labels = table.column("set_id").to_pylist(), table.column("label").to_pylist()
-        shingles = table.column("shingles")
+        ids, labels, texts = (table.column(c) for c in ("set_id", "label", "text"))
         found = []
         for lo, hi in runs(table.column("group").to_numpy()):
-            sets = [np.frombuffer(shingles[i].as_buffer(), _U) for i in range(lo, hi)]
-            found += [(labels[lo + i], labels[lo + j]) for i, j in confirm(labels[lo:hi], sets, percent)]
+            sets = {i: shingle_set(texts[i].as_py(), words) for i in range(lo, hi)}
+            # Another row may have the same id and a different text.
+            own = [i for i, s in sets.items() if xxh3_128_digest(s.tobytes()) == ids[i].as_py()]
+            names = [labels[i].as_py() for i in own]
+            found += [(names[i], names[j]) for i, j in confirm(names, [sets[i] for i in own], percent)]
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.binary()) for k in (0, 1)], ["a", "b"])
 
 
-def _candidates(classes: DataFrame, steps: Steps, trees: int, leaf: int, depth: int) -> DataFrame:
-    """``(tree, members)``: groups of sets that may be connected, none larger than about ``leaf``."""
-    level = T.StructType.fromDDL("tree int, node long, set_id binary")
-    frontier = steps.write(map_arrow(classes.select("set_id", "minwise"), partial(_branch, trees=trees), level), "level-0")
+def _blocks(rows: DataFrame, leaf: int) -> DataFrame:
+    """Cut large nodes of nearly identical sets into blocks that all hold the same first member."""
+    blocks = F.ceil(F.col("size") / leaf)
+    first = rows.groupBy("node", blocks.alias("blocks")).agg(F.min("set_id").alias("set_id")).select(
+        "node", "set_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    dealt = rows.select("node", "set_id", F.pmod(F.xxhash64("node", "set_id"), blocks).alias("block"))
+    return dealt.unionByName(first).distinct().select(F.xxhash64("node", "block").alias("node"), "set_id")
+
+
+def _candidates(sets: DataFrame, classes: DataFrame, steps: Steps, leaf: int, depth: int) -> DataFrame:
+    """``members``: groups of sets that may be connected, none larger than about ``leaf``."""
+    frontier = classes.select(F.explode("nodes").alias("node"), "set_id", F.lit(1 << 50).alias("above"))
     leaves = []
-    for at in range(1, depth + 1):
-        sizes = frontier.groupBy("node").count().where("count > 1")
-        sizes = steps.write(sizes, f"sizes-{at}").withColumnRenamed("node", "n")
-        same = F.col("node") == F.col("n")
-        leaves.append(frontier.join(sizes.where(F.col("count") <= leaf), same, "left_semi"))
-        large = sizes.where(F.col("count") > leaf)
+    for level in range(1, depth + 1):
+        sizes = steps.write(
+            frontier.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.max("above").alias("most")).where("size > 1")
+            .select(F.col("node").alias("n"), "size", (F.col("size") * 100 >= F.col("most") * TIGHT).alias("tight")),
+            f"sizes-{level}")
+        met = steps.write(
+            narrowed(frontier, "node", sizes).join(sizes, F.col("node") == F.col("n")).drop("n", "above"), f"nodes-{level}")
+        leaves.append(met.where(F.col("size") <= leaf).select("node", "set_id"))
+        large = met.where(F.col("size") > leaf)
         if large.isEmpty():
             break
-        rest = frontier.join(large, same)
-        if at == depth:
-            # What is left is nearly identical: cut it into blocks that all hold the same first member.
-            blocks = F.ceil(F.col("count") / leaf)
-            first = rest.groupBy("tree", "node", blocks.alias("blocks")).agg(F.min("set_id").alias("set_id")).select(
-                "tree", "node", "set_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-            dealt = rest.select("tree", "node", "set_id", F.pmod(F.xxhash64("node", "set_id"), blocks).alias("block"))
-            dealt = dealt.unionByName(first).distinct()
-            leaves.append(dealt.select("tree", F.xxhash64("node", "block").alias("node"), "set_id"))
+        last = F.lit(level == depth) | F.col("tight")
+        closed, rest = large.where(last), large.where(~last)
+        if not closed.isEmpty():
+            leaves.append(steps.write(_blocks(closed, leaf), f"blocks-{level}"))
+        if rest.isEmpty():
             break
-        down = rest.drop("n", "count").join(classes.select("set_id", "minwise"), "set_id")
-        frontier = steps.write(map_arrow(down, partial(_branch, trees=None), level), f"level-{at}")
+        rest = rest.select("node", "set_id", F.col("size").alias("above"))
+        needed = rest.select("set_id").distinct()
+        values = narrowed(sets.select("set_id", "minwise"), "set_id", needed).join(needed, "set_id", "left_semi").dropDuplicates(["set_id"])
+        frontier = steps.write(
+            map_arrow(rest.join(values, "set_id"), _branch, "node long, set_id binary, above long"), f"level-{level}")
     nodes = leaves[0]
     for more in leaves[1:]:
         nodes = nodes.unionByName(more)
-    members = steps.write(nodes, "nodes").join(classes.select("set_id", "short"), "set_id")
+    met = nodes.select("set_id")
+    members = nodes.join(narrowed(classes.select("set_id", "short"), "set_id", met), "set_id")
     members = members.select("node", "set_id", "short").repartition("node").sortWithinPartitions("node")
-    proposed = map_arrow(members, _propose, "members array<binary>")
-    return steps.write(proposed.distinct(), "proposed")
+    return steps.write(map_arrow(members, _propose, "members array<binary>").distinct(), "proposed")
 
 
 def near_duplicates(
@@ -276,21 +284,16 @@ def near_duplicates(
     steps = Steps(docs, "near-duplicates")
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     described = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
-        "n_shingles long, set_id binary, minwise binary, short binary").fields])
-    sets = steps.write(map_arrow(docs, partial(_describe, words=words), described), "sets")
+        "n_shingles long, set_id binary, minwise binary, short binary, nodes array<long>").fields])
+    sets = steps.write(map_arrow(docs, partial(_describe, words=words, trees=trees), described), "sets")
     classes = steps.write(
-        sets.where("set_id is not null").select("set_id", "doc_id", "minwise", "short").dropDuplicates(["set_id"]),
+        sets.where("set_id is not null").select("set_id", "doc_id", "short", "nodes").dropDuplicates(["set_id"]),
         "classes")
 
-    proposed = _candidates(classes, steps, trees, leaf, depth)
+    proposed = _candidates(sets, classes, steps, leaf, depth)
     group = F.xxhash64("members").alias("group")
-    needed = proposed.select(F.explode("members").alias("set_id")).distinct()
-    texts = classes.select("set_id", "doc_id").join(needed, "set_id").join(
-        docs, classes["doc_id"].eqNullSafe(docs["doc_id"])).select("set_id", "text")
-    full = steps.write(map_arrow(texts, partial(_full_sets, words=words), "set_id binary, shingles binary"), "full-sets")
-
     # A tenth of the groups connects most of what belongs together; the others then have little left to compare.
-    roots, links = None, None
+    roots = None
     for turn, share in enumerate((F.pmod(group, F.lit(10)) == 0, F.pmod(group, F.lit(10)) != 0)):
         rows = proposed.where(share).select(group, F.explode("members").alias("set_id"))
         if roots is None:
@@ -299,11 +302,17 @@ def near_duplicates(
             rows = rows.join(roots, F.col("set_id") == F.col("v"), "left").select(
                 "group", "set_id", F.coalesce("root", "set_id").alias("label"))
         open_groups = rows.groupBy("group").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
-        rows = rows.join(open_groups.select("group"), "group").join(full, "set_id")
-        found = rows.select("group", "set_id", "label", "shingles").repartition("group").sortWithinPartitions("group")
-        new = steps.write(map_arrow(found, partial(_confirm, percent=percent), "a binary, b binary"), f"links-{turn}")
-        links = new if links is None else links.union(roots.select("v", "root")).union(new)
-        roots = connected_components(links, steps, f"components-{turn}")
+        rows = rows.join(open_groups.select("group"), "group").groupBy("set_id").agg(
+            F.first("label").alias("label"), F.collect_list("group").alias("groups"))
+        wanted = steps.write(
+            narrowed(classes.select("set_id", "doc_id"), "set_id", rows).join(rows, "set_id")
+            .select(F.col("doc_id").alias("of"), "set_id", "label", "groups"), f"wanted-{turn}")
+        found = narrowed(docs, "doc_id", wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(
+            F.explode("groups").alias("group"), "set_id", "label", "text").repartition("group").sortWithinPartitions("group")
+        found = map_arrow(found, partial(_confirm, words=words, percent=percent), "a binary, b binary")
+        new = steps.write(found, f"links-{turn}")
+        links = new if roots is None else new.union(roots.select("v", "root"))
+        roots = connected_components(links, steps, f"components-{turn}", most=1 if turn == 0 else None)
 
     rows = sets.join(roots, F.col("set_id") == F.col("v"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
