@@ -11,6 +11,12 @@ that two documents at the wanted similarity meet in one child on average. Nodes
 with few documents are compared exhaustively; larger ones branch again. Several
 trees make it very unlikely that a similar pair never meets.
 
+A large node whose members hardly part is not branched further. Its members are
+dealt to blocks that are compared one by one, then the members with most links
+are compared with all blocks, which joins the copies of an original that
+resemble it more than each other. At last, blocks with members that are still
+apart are compared with all others.
+
 Documents with equal sets take part once. The minwise values only propose
 groups; every link is confirmed on the full shingle sets. Within a node,
 documents that are already connected are not compared again, so a group of a
@@ -20,11 +26,11 @@ million near copies yields about a million links instead of all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -38,6 +44,7 @@ TREES = 10
 LEAF = 400  # documents of a node that are compared exhaustively
 DEPTH = 8  # after so many equal minwise values, what is left in a large node is nearly identical
 TIGHT = 85  # percent of a node that may go on to one child before its members count as nearly identical
+HUBS = 16  # members with many links that are compared with all others of a large node
 HASHES = 128
 _CLOSE = 0.65  # share of equal minwise values worth a full comparison: over four deviations below 0.8
 
@@ -169,14 +176,20 @@ def _parts(near: np.ndarray) -> np.ndarray:
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split each node ``(node, set_id, short)`` into groups whose members may be connected."""
+    """Split each node ``(node, set_id, short)`` into groups whose members may be connected.
+
+    Where rows have a ``label``, members with the same one are connected already.
+    """
     for table in whole_runs(batches):
         ids, short = table.column("set_id").to_pylist(), _matrix(table.column("short").combine_chunks(), np.uint8)
+        labels = table.column("label").combine_chunks().dictionary_encode().indices.to_numpy() if "label" in table.column_names else None
         groups = []
         for lo, hi in runs(table.column("node").to_numpy()):
             if hi - lo == 1:
                 continue
             near = np.stack([(row == short[lo:hi]).mean(axis=1) >= _CLOSE for row in short[lo:hi]])
+            if labels is not None:
+                near &= (labels[lo:hi, None] != labels[None, lo:hi]) | np.eye(hi - lo, dtype=bool)
             part = _parts(near)
             for p in np.flatnonzero(np.bincount(part) > 1):
                 groups.append(sorted(ids[lo + i] for i in np.flatnonzero(part == p)))
@@ -219,16 +232,61 @@ def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
 def _blocks(rows: DataFrame, leaf: int) -> DataFrame:
     """Cut large nodes of nearly identical sets into blocks that all hold the same first member."""
     blocks = F.ceil(F.col("size") / leaf)
-    first = rows.groupBy("node", blocks.alias("blocks")).agg(F.min("set_id").alias("set_id")).select(
-        "node", "set_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    first = rows.groupBy("node", blocks.alias("blocks")).agg(F.min("set_id").alias("set_id"))
+    return _dealt(rows, first, blocks)
+
+
+def _dealt(rows: DataFrame, shared: DataFrame, blocks: Column) -> DataFrame:
+    """Deal the members of each node to its blocks, and ``shared(node, blocks, set_id)`` to all of them."""
+    everywhere = shared.select("node", "set_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     dealt = rows.select("node", "set_id", F.pmod(F.xxhash64("node", "set_id"), blocks).alias("block"))
-    return dealt.unionByName(first).distinct().select(F.xxhash64("node", "block").alias("node"), "set_id")
+    return dealt.unionByName(everywhere).distinct().select(F.xxhash64("node", "block").alias("node"), "set_id")
 
 
-def _candidates(sets: DataFrame, classes: DataFrame, steps: Steps, leaf: int, depth: int) -> DataFrame:
-    """``members``: groups of sets that may be connected, none larger than about ``leaf``."""
+def _around_hubs(rows: DataFrame, links: DataFrame, leaf: int) -> DataFrame:
+    """Blocks of the nodes ``(node, set_id, size, label)`` that all hold the members with most links."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("hub")).groupBy("hub").agg(F.count(F.lit(1)).alias("degree"))
+    blocks = F.ceil(F.col("size") / leaf)
+    hubs = narrowed(rows, "set_id", degrees).join(degrees, F.col("set_id") == F.col("hub")).groupBy(
+        "node", blocks.alias("blocks"), F.pmod(F.xxhash64("node", "set_id"), F.lit(HUBS))).agg(
+        F.max_by("set_id", F.struct("degree", "set_id")).alias("set_id"))
+    return _dealt(rows, hubs, blocks)
+
+
+def _across(rows: DataFrame, steps: Steps, leaf: int) -> DataFrame:
+    """Pairs of blocks in which all members of a node ``(node, set_id, label)`` meet that are still apart.
+
+    Nodes of several trees with the same largest component are taken together,
+    so that their members meet once. Blocks within that component are not paired.
+    """
+    parts = rows.groupBy("node", "label").agg(F.count(F.lit(1)).alias("n"))
+    main = parts.groupBy("node").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
+    rows = steps.write(
+        rows.join(F.broadcast(main), "node").select("main", "set_id", "label").distinct(), "apart")
+    half = max(leaf // 2, 1)
+    inside = F.col("label") == F.col("main")
+    sizes = rows.groupBy("main").agg(
+        F.ceil(F.count_if(~inside) / half).alias("others"), F.ceil(F.count_if(inside) / half).alias("own"))
+    rows = rows.join(F.broadcast(sizes), "main")
+    deal = F.xxhash64("main", "set_id")
+    block = F.when(inside, F.col("others") + F.pmod(deal, "own")).otherwise(F.pmod(deal, "others"))
+    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("own")) - 1
+    met = rows.select("main", "set_id", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return met.where("block != other").select(
+        F.xxhash64("main", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "set_id")
+
+
+def _proposed(nodes: DataFrame, classes: DataFrame, steps: Steps, name: str) -> DataFrame:
+    """``members``: groups of sets in the same node that may be connected."""
+    members = nodes.join(narrowed(classes.select("set_id", "short"), "set_id", nodes.select("set_id")), "set_id")
+    members = members.select("node", "set_id", "short", *nodes.columns[2:]).repartition("node").sortWithinPartitions("node")
+    return steps.write(map_arrow(members, _propose, "members array<binary>").distinct(), name)
+
+
+def _candidates(sets: DataFrame, classes: DataFrame, steps: Steps, leaf: int, depth: int) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes ``(node, set_id)`` of about ``leaf`` sets at most, and the large nodes ``(node, set_id, size)`` cut for that."""
     frontier = classes.select(F.explode("nodes").alias("node"), "set_id", F.lit(1 << 50).alias("above"))
-    leaves = []
+    leaves, cut = [], []
     for level in range(1, depth + 1):
         sizes = steps.write(
             frontier.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.max("above").alias("most")).where("size > 1")
@@ -244,6 +302,7 @@ def _candidates(sets: DataFrame, classes: DataFrame, steps: Steps, leaf: int, de
         closed, rest = large.where(last), large.where(~last)
         if not closed.isEmpty():
             leaves.append(steps.write(_blocks(closed, leaf), f"blocks-{level}"))
+            cut.append(closed.select("node", "set_id", "size"))
         if rest.isEmpty():
             break
         rest = rest.select("node", "set_id", F.col("size").alias("above"))
@@ -251,13 +310,7 @@ def _candidates(sets: DataFrame, classes: DataFrame, steps: Steps, leaf: int, de
         values = narrowed(sets.select("set_id", "minwise"), "set_id", needed).join(needed, "set_id", "left_semi").dropDuplicates(["set_id"])
         frontier = steps.write(
             map_arrow(rest.join(values, "set_id"), _branch, "node long, set_id binary, above long"), f"level-{level}")
-    nodes = leaves[0]
-    for more in leaves[1:]:
-        nodes = nodes.unionByName(more)
-    met = nodes.select("set_id")
-    members = nodes.join(narrowed(classes.select("set_id", "short"), "set_id", met), "set_id")
-    members = members.select("node", "set_id", "short").repartition("node").sortWithinPartitions("node")
-    return steps.write(map_arrow(members, _propose, "members array<binary>").distinct(), "proposed")
+    return reduce(DataFrame.unionByName, leaves), reduce(DataFrame.unionByName, cut) if cut else None
 
 
 def near_duplicates(
@@ -290,17 +343,12 @@ def near_duplicates(
         sets.where("set_id is not null").select("set_id", "doc_id", "short", "nodes").dropDuplicates(["set_id"]),
         "classes")
 
-    proposed = _candidates(sets, classes, steps, leaf, depth)
-    group = F.xxhash64("members").alias("group")
-    # A tenth of the groups connects most of what belongs together; the others then have little left to compare.
-    roots = None
-    for turn, share in enumerate((F.pmod(group, F.lit(10)) == 0, F.pmod(group, F.lit(10)) != 0)):
-        rows = proposed.where(share).select(group, F.explode("members").alias("set_id"))
-        if roots is None:
-            rows = rows.withColumn("label", F.col("set_id"))
-        else:
-            rows = rows.join(roots, F.col("set_id") == F.col("v"), "left").select(
-                "group", "set_id", F.coalesce("root", "set_id").alias("label"))
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.join(roots, F.col("set_id") == F.col("v"), "left").withColumn(
+            "label", F.coalesce("root", "set_id")).drop("v", "root")
+
+    def connect(rows: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+        """The links found in groups ``(group, set_id, label)``, and the components with them."""
         open_groups = rows.groupBy("group").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
         rows = rows.join(open_groups.select("group"), "group").groupBy("set_id").agg(
             F.first("label").alias("label"), F.collect_list("group").alias("groups"))
@@ -312,7 +360,26 @@ def near_duplicates(
         found = map_arrow(found, partial(_confirm, words=words, percent=percent), "a binary, b binary")
         new = steps.write(found, f"links-{turn}")
         links = new if roots is None else new.union(roots.select("v", "root"))
-        roots = connected_components(links, steps, f"components-{turn}", most=1 if turn == 0 else None)
+        return new, connected_components(links, steps, f"components-{turn}", most=1 if turn == 0 else None)
+
+    nodes, cut = _candidates(sets, classes, steps, leaf, depth)
+    group = F.xxhash64("members").alias("group")
+    proposed = _proposed(nodes, classes, steps, "proposed").select(group, F.explode("members").alias("set_id"))
+    # A tenth of the groups connects most of what belongs together; the others then have little left to compare.
+    first = F.pmod("group", F.lit(10)) == 0
+    roots = None
+    links, roots = connect(proposed.where(first).withColumn("label", F.col("set_id")), 0)
+    more, roots = connect(labelled(proposed.where(~first)), 1)
+    links = links.union(more)
+    for turn in (2, 3) if cut is not None else ():
+        rows = labelled(cut)
+        apart = rows.groupBy("node").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
+        rows = steps.write(rows.join(F.broadcast(apart.select("node")), "node"), f"apart-{turn}")
+        if rows.isEmpty():
+            break
+        nodes = _around_hubs(rows, links, leaf) if turn == 2 else _across(rows, steps, leaf)
+        proposed = _proposed(steps.write(labelled(nodes), f"met-{turn}"), classes, steps, f"proposed-{turn}")
+        _, roots = connect(labelled(proposed.select(group, F.explode("members").alias("set_id"))), turn)
 
     rows = sets.join(roots, F.col("set_id") == F.col("v"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))

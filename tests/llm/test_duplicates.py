@@ -120,6 +120,23 @@ def test_one_large_group_of_near_copies_is_one_component(spark):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_copies_that_resemble_only_their_originals_join_them(spark):
+    """The copies are made up; each has its own edits, so two of them share about 70 % and copy and original 84 %."""
+    dice = random.Random(4)
+    rows = []
+    for original in range(2):
+        words = [f"w{original}-{i}" for i in range(300)]
+        for copy in range(150):
+            new = list(words)
+            for at in dice.sample(range(2, 60), 5) if copy != 70 else ():
+                new[at * 5 - 3] = f"x{original}-{copy}-{at}"
+            rows.append((1000 * original + copy, " ".join(new)))
+    got = near_duplicates(_frame(spark, rows), leaf=20).collect()
+    want = _components(rows, 5, 80)
+    assert len({component for _, _, component in want}) == 2
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
+
+
 def test_dropping_near_duplicates_keeps_whole_rows(spark):
     rows = _near_copies(5, 4, 1)
     docs = _frame(spark, rows)
