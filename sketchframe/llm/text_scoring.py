@@ -7,15 +7,15 @@ spread, so that no word is impossible.
 
 How much weight each estimate gets depends on how often its context was seen.
 The weights of each such bucket are learned by expectation maximisation on
-counts that the estimates have not seen: on texts left out of the byte tables,
+counts that the estimates have not seen: on texts left out of the byte counts,
 and with each word's own occurrence deleted from its count.
 
-Contexts of 2 bytes and more are hashed to a fixed number of slots, so the byte
-tables have one size whatever the corpus. Contexts that share a slot share
-their estimate, which stays a proper distribution. Word counts are exact. The
-frequent words, a bounded number since each makes up a fixed share of the
-corpus, are looked up where the text is read; rare ones are joined with their
-counts.
+All counts are exact and kept in tables that grow with the corpus: those of
+words, and those of bytes by their whole context. The texts are dealt to parts,
+and each part is read beside the estimates for the contexts that occur in it,
+which are far fewer than its bytes. The frequent words, a bounded number since
+each makes up a fixed share of the corpus, are looked up where the text is
+read; rare ones are joined with their counts.
 """
 
 from __future__ import annotations
@@ -31,15 +31,18 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from sketchframe.llm.frames import Steps, map_arrow
+from sketchframe.llm.near_duplicates import runs
 
-SLOTS = (0, 8, 13, 15, 15)  # bits of the table of contexts with 0, 1, ... bytes
-LONGEST = len(SLOTS) - 1
+LONGEST = 4  # bytes of the longest context
+PART = 1 << 25  # bytes of text that share one table of estimates
 FREQUENT = 1 << 18  # a word is frequent if it is at least one in so many
-BUCKETS = 16  # of context frequencies, each twice as wide as the last
+BUCKETS = 16  # of word frequencies, each twice as wide as the last
+CONTEXT_BUCKETS = 64  # the same for contexts of bytes: enough for any count
 LEVELS = 14  # of byte estimates, when counting for the mixture weights
 _END = b"\n"  # cannot occur in a word
 _STRETCH = 1 << 20
 _LEARN, _TUNE, _TEST = 0, 1, 2
+_WORD, _GRAM, _CONTEXT = 0, 1, 2
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -53,10 +56,11 @@ def hash_words(texts: list[list[bytes]]) -> np.ndarray:
     return np.array(hashes, np.uint64).view(np.int64)
 
 
-def stretches(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For each byte of the texts: the number of its word in a row, and its table cells by context length.
+def stretches(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte of the texts: the number of its word in a row, and its gram.
 
-    A word is spelled with the space after it. A cell is ``context slot * 256 + byte``.
+    A word is spelled with the space after it. A gram is the byte after its
+    longest context, as one number.
     """
     pad = _END * LONGEST
     raw = np.frombuffer(b"".join(pad + b" ".join(words) for words in texts), np.uint8)
@@ -66,81 +70,120 @@ def stretches(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, list[np.nd
     numbers = np.repeat(np.where(real, np.cumsum(real) - 1, -1), sizes)
     for at in range(0, len(raw), _STRETCH):
         lo = max(at - LONGEST, 0)
-        part, number = raw[lo:at + _STRETCH].astype(np.uint32), numbers[lo:at + _STRETCH]
+        part, number = raw[lo:at + _STRETCH].astype(np.int64), numbers[lo:at + _STRETCH]
         spots = np.flatnonzero(number[at - lo:] >= 0) + at - lo
-        byte, context = part[spots].astype(np.int64), np.zeros(len(spots), np.uint32)
-        cells = [byte]
+        grams = part[spots]
         for n in range(1, LONGEST + 1):
-            context = context * np.uint32(257) + part[spots - n] + np.uint32(1)
-            slot = part[spots - 1] if n == 1 else (context * np.uint32(2654435761)) >> np.uint32(32 - SLOTS[n])
-            cells.append(slot.astype(np.int64) * 256 + byte)
-        yield number[spots], cells
+            grams += part[spots - n] << (8 * n)
+        yield number[spots], grams
 
 
-def learn_weights(buckets: np.ndarray, parts: np.ndarray, counts: np.ndarray, turns: int = 60) -> np.ndarray:
+def ending(grams: np.ndarray | Column, size: int) -> np.ndarray | Column:
+    """The last ``size`` bytes of each gram or context, as a number that no ending of another size has."""
+    return grams % (1 << (8 * size)) + (1 << (8 * size))
+
+
+def learn_weights(buckets: np.ndarray, parts: np.ndarray, counts: np.ndarray, size: int, turns: int = 60) -> np.ndarray:
     """Mixture weights per bucket by expectation maximisation, from estimates (a row each) and how often they occurred."""
     kinds = parts.shape[1]
-    weights = np.full((BUCKETS, kinds), 1 / kinds)
+    weights = np.full((size, kinds), 1 / kinds)
     for _ in range(turns):
         share = weights[buckets] * parts
         share *= (counts / np.maximum(share.sum(axis=1), 1e-300))[:, None]
-        total = np.stack([np.bincount(buckets, share[:, i], minlength=BUCKETS) for i in range(kinds)], axis=1)
+        total = np.stack([np.bincount(buckets, share[:, i], minlength=size) for i in range(kinds)], axis=1)
         total = total + 0.01  # a bucket without events keeps a little of everything
         weights = total / total.sum(axis=1, keepdims=True)
     return weights
 
 
+def total_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, counts, minlength=len(keys)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class ByteModel:
-    """``estimates[n]`` for contexts of ``n`` bytes by cell, the bucket of each longest context, and the weights."""
+    """Estimates by sorted gram ending, the bucket of each of the sorted longest contexts, and the mixture weights."""
 
-    estimates: list[np.ndarray]
-    bucket: np.ndarray
+    grams: np.ndarray
+    shares: np.ndarray
+    contexts: np.ndarray
+    buckets: np.ndarray
     weights: np.ndarray  # buckets by estimates, the even spread last
 
+    @staticmethod
+    def of(grams: np.ndarray, shares: np.ndarray, buckets: np.ndarray, weights: np.ndarray | None = None) -> ByteModel:
+        """A model of rows of :func:`gram_shares`; without ``weights`` they are even."""
+        if weights is None:
+            weights = np.full((CONTEXT_BUCKETS, LONGEST + 2), 1 / (LONGEST + 2))
+        order = np.argsort(grams)
+        grams, shares, buckets = grams[order], shares[order], buckets[order]
+        longest = np.searchsorted(grams, 1 << (8 * (LONGEST + 1)))
+        contexts, first = np.unique(grams[longest:] >> 8, return_index=True)
+        return ByteModel(grams, shares, contexts, buckets[longest:][first], weights)
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each gram the bucket of its longest context, 0 if never seen, and its estimates by context length."""
+        def found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            if not len(keys):
+                return np.zeros(len(wanted), values.dtype)
+            spot = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            return np.where(keys[spot] == wanted, values[spot], 0)
+
+        buckets = found(self.contexts, self.buckets, ending(grams >> 8, LONGEST)).astype(np.int64)
+        return buckets, np.stack([found(self.grams, self.shares, ending(grams, n + 1)) for n in range(LONGEST + 1)], axis=1)
+
     def events(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers that stand for a bucket and the levels of all estimates of a byte, and how often each occurs."""
-        found = []
-        for _, cells in stretches(texts):
-            event = self.bucket[cells[-1] >> 8].astype(np.int64)
-            for table, c in zip(self.estimates, cells):
+        found, often = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for _, grams in stretches(texts):
+            grams, n = np.unique(grams, return_counts=True)
+            event, shares = self.look_up(grams)
+            for share in shares.T:
                 with np.errstate(divide="ignore"):
-                    level = np.clip(LEVELS - 1 + np.log2(table[c]), 1, LEVELS - 1).round().astype(np.int64)
-                event = event * LEVELS + np.where(table[c] > 0, level, 0)
+                    level = np.clip(LEVELS - 1 + np.log2(share), 1, LEVELS - 1).round().astype(np.int64)
+                event = event * LEVELS + np.where(share > 0, level, 0)
             found.append(event)
-        return np.unique(np.concatenate(found), return_counts=True)
-
-    def tuned(self, events: np.ndarray, counts: np.ndarray) -> ByteModel:
-        levels = []
-        for _ in self.estimates:
-            events, level = np.divmod(events, LEVELS)
-            levels.append(np.where(level > 0, 2.0 ** (level - (LEVELS - 1)), 0))
-        parts = np.stack([*levels[::-1], np.full(len(counts), 1 / 256)], axis=1)
-        return ByteModel(self.estimates, self.bucket, learn_weights(events, parts, counts))
+            often.append(n)
+        return total_by_key(np.concatenate(found), np.concatenate(often))
 
     def log10(self, texts: list[list[bytes]]) -> np.ndarray:
         """The log10 probability of spelling each word of all texts in a row."""
         total = np.zeros(sum(map(len, texts)))
-        for number, cells in stretches(texts):
-            weights = self.weights[self.bucket[cells[-1] >> 8]]
-            p = weights[:, -1] / 256
-            for i, (table, c) in enumerate(zip(self.estimates, cells)):
-                p += weights[:, i] * table[c]
+        for number, grams in stretches(texts):
+            grams, at = np.unique(grams, return_inverse=True)
+            buckets, shares = self.look_up(grams)
+            weights = self.weights[buckets]
+            p = weights[:, -1] / 256 + (weights[:, :-1] * shares).sum(axis=1)
             lo = number[0] if len(number) else 0
-            sums = np.bincount(number - lo, np.log10(p))
+            sums = np.bincount(number - lo, np.log10(p)[at])
             total[lo:lo + len(sums)] += sums
         return total
 
 
-def estimate(counts: list[np.ndarray]) -> ByteModel:
-    """Maximum likelihood estimates from the counts of all cells; the weights are still even."""
-    estimates = []
-    for cells in counts:
-        table = cells.reshape(-1, 256)
-        seen = table.sum(axis=1, keepdims=True)
-        estimates.append((table / np.maximum(seen, 1)).ravel())
-    bucket = np.minimum(np.log2(seen.ravel() + 1), BUCKETS - 1).astype(np.int8)
-    return ByteModel(estimates, bucket, np.full((BUCKETS, len(SLOTS) + 1), 1 / (len(SLOTS) + 1)))
+def byte_weights(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The mixture weights that suit the events of :meth:`ByteModel.events` best."""
+    levels = []
+    for _ in range(LONGEST + 1):
+        events, level = np.divmod(events, LEVELS)
+        levels.append(np.where(level > 0, 2.0 ** (level - (LEVELS - 1)), 0))
+    parts = np.stack([*levels[::-1], np.full(len(counts), 1 / 256)], axis=1)
+    return learn_weights(events, parts, counts, CONTEXT_BUCKETS)
+
+
+def gram_shares(grams: DataFrame) -> DataFrame:
+    """``context, gram, share, bucket`` for all context lengths, from the counts ``(key, n)`` of whole grams.
+
+    ``share`` is the maximum likelihood estimate of the last byte of ``gram``
+    after ``context``, and ``bucket`` tells how often that context was seen.
+    """
+    endings = F.array(*[ending(F.col("key"), n + 1) for n in range(LONGEST + 1)])
+    every = grams.select(F.explode(endings).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
+    every = every.withColumn("context", F.shiftright("gram", 8))
+    seen = every.groupBy("context").agg(F.sum("n").alias("seen"))
+    return every.join(seen, "context").select(
+        "context", "gram", (F.col("n") / F.col("seen")).cast("float").alias("share"),
+        F.floor(F.log2(F.col("seen") + 1)).cast("tinyint").alias("bucket"))
 
 
 @dataclass(frozen=True)
@@ -167,31 +210,72 @@ class FrequentWords:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(kind, key, n)``: whole words as kind -1, and table cells by context length for the texts to learn from."""
+    """``(kind, part, key, n)`` of ``(text, role, part)``: words, grams to learn from, and the longest contexts of each part."""
+    held: dict[tuple[int, int], list] = {}
 
-    def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    def rows(kind: int, part: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
-            pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))],
-            ["kind", "key", "n"])
+            pa.array(np.full(len(keys), kind, np.int32)), pa.array(np.full(len(keys), part, np.int32)),
+            pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))], ["kind", "part", "key", "n"])
+
+    def add(kind: int, part: int, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        pending = held.setdefault((kind, part), [])
+        pending.append((keys, n))
+        if sum(len(k) for k, _ in pending[1:]) > 1 << 20:
+            pending[:] = [total_by_key(*map(np.concatenate, zip(*pending)))]
+            if len(pending[0][0]) > 1 << 21:
+                yield rows(kind, part, *pending.pop())
 
-    tables = [np.zeros(256 << bits, np.uint32) for bits in SLOTS]
     for batch in batches:
-        role, hashes = batch.column(1).to_numpy(), []
         for at in range(0, batch.num_rows, 500):
-            texts = [words_of(t) for t in batch.column(0)[at:at + 500].to_pylist()]
-            hashes.append(hash_words(texts))
-            for _, cells in stretches([w for w, r in zip(texts, role[at:at + 500]) if r == _LEARN]):
-                for table, c in zip(tables, cells):
-                    if len(table) > len(c) * 16:
-                        keys, n = np.unique(c, return_counts=True)
-                        table[keys] += n.astype(np.uint32)
-                    else:
-                        table += np.bincount(c, minlength=len(table)).astype(np.uint32)
-        if hashes:
-            yield rows(-1, *np.unique(np.concatenate(hashes), return_counts=True))
-    for kind, table in enumerate(tables):
-        held = np.flatnonzero(table)
-        yield rows(kind, held, table[held])
+            piece = batch.slice(at, 500)
+            texts, role, parts = [words_of(t) for t in piece.column(0).to_pylist()], piece.column(1).to_numpy(), piece.column(2).to_numpy()
+            hashes = hash_words([w for w, r in zip(texts, role) if r != _TEST])
+            yield from add(_WORD, 0, *np.unique(hashes, return_counts=True))
+            for part, of in sorted(set(zip(parts.tolist(), role.tolist()))):
+                for _, grams in stretches([w for w, p, r in zip(texts, parts, role) if (p, r) == (part, of)]):
+                    grams, n = np.unique(grams, return_counts=True)
+                    if of == _LEARN:
+                        yield from add(_GRAM, 0, grams, n)
+                    contexts = np.unique(grams >> 8)
+                    yield from add(_CONTEXT, part, contexts, np.ones(len(contexts), np.int64))
+    for (kind, part), pending in held.items():
+        if pending:
+            yield rows(kind, part, *total_by_key(*map(np.concatenate, zip(*pending))))
+
+
+def _dealt(texts: DataFrame) -> DataFrame:
+    """``texts(source, text, role, ..)`` with a ``part`` of about ``PART`` bytes; texts to tune on have their own parts."""
+    size, sources = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.coalesce(F.max("source"), F.lit(0)) + 1).first()
+    split = max(round(size / PART / sources), 1)
+    parts = sources * split if split > 1 else min(sources, size // PART + 1)
+    part = (F.col("source") * split + F.pmod(F.xxhash64("text"), F.lit(split))) % parts
+    return texts.withColumn("part", (part * 2 + (F.col("role") == _TUNE).cast("int")).cast("int")).drop("source")
+
+
+def _beside(texts: DataFrame, tables: DataFrame) -> DataFrame:
+    """The rows of each part of ``tables``, followed by its texts."""
+    both = tables.withColumn("is_text", F.lit(0)).unionByName(texts.withColumn("is_text", F.lit(1)), allowMissingColumns=True)
+    return both.repartition("part").sortWithinPartitions("part", "is_text")
+
+
+def _with_models(batches: Iterator[pa.RecordBatch], weights: np.ndarray | None) -> Iterator[tuple[ByteModel, pa.RecordBatch]]:
+    """Up to 500 texts at a time with the model of their part, from rows of :func:`_beside`."""
+    part, held, model = None, [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        parts, is_text = batch.column("part").to_numpy(), batch.column("is_text").to_numpy()
+        for lo, hi in runs(parts * 2 + is_text):
+            if parts[lo] != part:
+                part, held, model = parts[lo], [(np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros(0, np.int8))], None
+            if not is_text[lo]:
+                held.append(tuple(batch.column(c).slice(lo, hi - lo).to_numpy() for c in ("gram", "share", "bucket")))
+                continue
+            if model is None:
+                model, held = ByteModel.of(*map(np.concatenate, zip(*held)), weights), []
+            for at in range(lo, hi, 500):
+                yield model, batch.slice(at, min(500, hi - at))
 
 
 def _word_weights(spelled: DataFrame, words: DataFrame, floor: float) -> np.ndarray:
@@ -205,7 +289,7 @@ def _word_weights(spelled: DataFrame, words: DataFrame, floor: float) -> np.ndar
     if not events.num_rows:
         return np.full(BUCKETS, 0.5)
     parts = 10.0 ** np.maximum(np.stack([events[c].to_numpy() / 4 for c in ("share", "log_p")], axis=1), -200)
-    learned = learn_weights(events["bucket"].to_numpy(), parts, events["count"].to_numpy().astype(float))
+    learned = learn_weights(events["bucket"].to_numpy(), parts, events["count"].to_numpy().astype(float), BUCKETS)
     return np.clip(learned[:, 0], 1e-6, 1 - 1e-6)
 
 
@@ -218,7 +302,7 @@ def score_texts(
     """One row per input row: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     ``fold`` deals the rows to ten folds: 0 is held out from all learning, 1
-    tunes the mixture weights, the others fill the byte tables; a null fold
+    tunes the mixture weights, the others fill the byte counts; a null fold
     counts as one of those. Word counts come from all rows that are not held
     out. ``base_score`` uses them alone, with 0.1 added to each and one unseen
     word allowed for; ``score`` is the model's. Both are log10 probabilities of
@@ -231,44 +315,39 @@ def score_texts(
     steps = Steps(docs, "score-texts")
     role = F.when(fold == 0, _TEST).when(fold == 1, _TUNE).otherwise(_LEARN)
     rows = docs.select(F.col(text_col).cast("string").alias("text"), role.alias("role"), F.col(id_col).alias("doc_id"))
+    rows = _dealt(steps.write(rows.withColumn("source", F.spark_partition_id()), "texts"))
 
-    counted = map_arrow(rows.where(F.col("role") != _TEST).select("text", "role"), _count, "kind int, key long, n long")
-    counts = steps.write(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    words = counts.where("kind = -1").select("key", "n")
+    counted = map_arrow(rows.select("text", "role", "part"), _count, "kind int, part int, key long, n long")
+    counts = steps.write(counted.groupBy("kind", "part", "key").agg(F.sum("n").alias("n")), "counts")
+    words = counts.where(F.col("kind") == _WORD).select("key", "n")
     total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     floor = total + 0.1 * (vocabulary + 1)
-    # At most FREQUENT words can reach this count, and the byte tables have a fixed number of cells.
+    # At most FREQUENT words can reach this count.
     often = words.where(F.col("n") * FREQUENT >= total).orderBy("key").toArrow()
     frequent = FrequentWords(often["key"].to_numpy(), often["n"].to_numpy(), total)
-    tables = [np.zeros(256 << bits, np.float32) for bits in SLOTS]
-    for kind, table in enumerate(tables):
-        cells = counts.where(F.col("kind") == kind).select(F.col("key").cast("int"), "n").toArrow()
-        table[cells["key"].to_numpy()] = cells["n"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(estimate(tables))
-    del tables
-    tuning = rows.where(F.col("role") == _TUNE).select("text")
+    contexts = F.array(*[ending(F.col("key"), n) for n in range(LONGEST + 1)])
+    needed = counts.where(F.col("kind") == _CONTEXT).select("part", F.explode(contexts).alias("context")).distinct()
+    shares = gram_shares(counts.where(F.col("kind") == _GRAM).select("key", "n"))
+    tables = steps.write(needed.join(shares, "context").select("part", "gram", "share", "bucket"), "tables")
+    tuning = _beside(rows.where(F.col("role") == _TUNE).select("part", "text"), tables.where("part % 2 = 1"))
 
     def count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                events = shared.value.events([words_of(t) for t in batch.column(0)[at:at + 500].to_pylist()])
-                yield pa.RecordBatch.from_arrays([pa.array(e.astype(np.int64)) for e in events], ["event", "n"])
+        for model, part in _with_models(batches, None):
+            events = model.events([words_of(t) for t in part.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(e) for e in events], ["event", "n"])
 
     events = map_arrow(tuning, count_events, "event long, n long").groupBy("event").agg(F.sum("n").alias("n")).toArrow()
-    byte_weights = shared.value.tuned(events["event"].to_numpy(), events["n"].to_numpy().astype(float)).weights
+    weights = byte_weights(events["event"].to_numpy(), events["n"].to_numpy().astype(float))
 
-    def spell(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def spell(model: ByteModel, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         hashes = hash_words(texts)
         seen = frequent.count(hashes)
-        model = ByteModel(shared.value.estimates, shared.value.bucket, byte_weights)
         return hashes, seen, frequent.buckets(seen, texts), model.log10(texts)
 
     def spell_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                hashes, _, bucket, log_p = spell([words_of(t) for t in batch.column(0)[at:at + 500].to_pylist()])
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(bucket), pa.array(log_p)],
-                                                 ["key", "bucket", "log_p"])
+        for model, part in _with_models(batches, weights):
+            hashes, _, bucket, log_p = spell(model, [words_of(t) for t in part.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(bucket), pa.array(log_p)], ["key", "bucket", "log_p"])
 
     trust = _word_weights(map_arrow(tuning, spell_words, "key long, bucket long, log_p double"), words, floor)
     schema = T.StructType([docs.select(F.col(id_col).alias("doc_id")).schema[0], *T.StructType.fromDDL(
@@ -276,30 +355,28 @@ def score_texts(
         "rare array<struct<key: long, bucket: tinyint, log_p: float>>").fields])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [words_of(t) for t in part.column(0).to_pylist()]
-                hashes, seen, bucket, log_p = spell(texts)
-                sizes, hit = np.array([len(t) for t in texts]), seen > 0
-                of = np.repeat(np.arange(len(texts)), sizes)
-                log_p += np.log10(1 - trust[bucket])
-                share = (seen[hit] + 0.1) / floor
-                base, known = np.log10(share), np.log10(trust[bucket[hit]] * share + 10.0 ** log_p[hit])
-                rare = pa.StructArray.from_arrays([
-                    pa.array(hashes[~hit]), pa.array(bucket[~hit].astype(np.int8)), pa.array(log_p[~hit].astype(np.float32)),
-                ], ["key", "bucket", "log_p"])
-                ends = np.concatenate([[0], np.cumsum(np.bincount(of[~hit], minlength=len(texts)))]).astype(np.int32)
-
-                def per_text(values: np.ndarray) -> pa.Array:
-                    return pa.array(np.bincount(of[hit], values, minlength=len(texts)))
-
-                yield pa.RecordBatch.from_arrays([
-                    part.column(2), pa.array(part.column(1).to_numpy() == _TEST), pa.array(sizes.astype(np.int64)),
-                    pa.array(np.bincount(of[hit], minlength=len(texts)).astype(np.int64)), per_text(base), per_text(known),
-                    pa.ListArray.from_arrays(pa.array(ends), rare)], schema.names)
-
-    scored = steps.write(map_arrow(rows, score, schema).withColumn("row_id", F.monotonically_increasing_id()), "scored")
+        for model, part in _with_models(batches, weights):
+            texts = [words_of(t) for t in part.column("text").to_pylist()]
+            hashes, seen, bucket, log_p = spell(model, texts)
+            sizes, hit = np.array([len(t) for t in texts]), seen > 0
+            of = np.repeat(np.arange(len(texts)), sizes)
+            log_p += np.log10(1 - trust[bucket])
+            share = (seen[hit] + 0.1) / floor
+            base, known = np.log10(share), np.log10(trust[bucket[hit]] * share + 10.0 ** log_p[hit])
+            rare = pa.StructArray.from_arrays([
+                pa.array(hashes[~hit]), pa.array(bucket[~hit].astype(np.int8)), pa.array(log_p[~hit].astype(np.float32)),
+            ], ["key", "bucket", "log_p"])
+            ends = np.concatenate([[0], np.cumsum(np.bincount(of[~hit], minlength=len(texts)))]).astype(np.int32)
+
+            def per_text(values: np.ndarray) -> pa.Array:
+                return pa.array(np.bincount(of[hit], values, minlength=len(texts)))
+
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), pa.array(part.column("role").to_numpy() == _TEST), pa.array(sizes.astype(np.int64)),
+                pa.array(np.bincount(of[hit], minlength=len(texts)).astype(np.int64)), per_text(base), per_text(known),
+                pa.ListArray.from_arrays(pa.array(ends), rare)], schema.names)
+
+    scored = steps.write(map_arrow(_beside(rows, tables), score, schema).withColumn("row_id", F.monotonically_increasing_id()), "scored")
     share = (F.coalesce("n", F.lit(0)) + 0.1) / F.lit(floor)
     weight = F.element_at(F.array(*[F.lit(float(t)) for t in trust]), F.col("rare.bucket") + 1)
     rest = scored.select("row_id", F.explode("rare").alias("rare")).withColumn("key", F.col("rare.key"))

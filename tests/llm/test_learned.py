@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sketchframe.llm.language_id import codewords, identify_languages, learn_languages
 from sketchframe.llm.site_quality import drop_unfit, judge_quality
-from sketchframe.llm.text_scoring import ByteModel, estimate, score_texts, stretches, words_of
+from sketchframe.llm.text_scoring import ByteModel, byte_weights, gram_shares, score_texts, stretches, words_of
 from sketchframe.llm.vector_search import fit_router, nearest
 
 SYLLABLES = {"aa": ["the", "ing", "and", "wh"], "bb": ["eau", "oux", "que", "le"], "cc": ["sch", "ung", "der", "keit"]}
@@ -83,19 +84,32 @@ def test_dropping_unfit_rows_tells_repeated_ids_apart(spark):
     assert drop_unfit(docs.where("false"), labels, F.col("quality") == 0).collect() == []
 
 
-def test_estimates_form_a_distribution():
+def _model(spark, grams):
+    rows = gram_shares(spark.createDataFrame(list(grams.items()), "key long, n long")).toArrow()
+    return rows, ByteModel.of(*[rows[c].to_numpy() for c in ("gram", "share", "bucket")])
+
+
+def test_estimates_form_a_distribution(spark):
     texts = [words_of("some words and more words"), words_of("")]
-    counts = [np.zeros(256 << bits, np.float32) for bits in (0, 8, 13, 15, 15)]
-    for _, cells in stretches(texts):
-        for table, c in zip(counts, cells):
-            np.add.at(table, c, 1)
-    model = estimate(counts)
-    for table in model.estimates:
-        sums = table.reshape(-1, 256).sum(axis=1)
-        assert np.all(np.isclose(sums, 1, atol=1e-5) | (sums == 0))
-    tuned: ByteModel = model.tuned(*[a.astype(t) for a, t in zip(model.events(texts), (np.int64, float))])
-    assert np.allclose(tuned.weights.sum(axis=1), 1)
-    assert tuned.log10(texts).sum() > model.log10(texts).sum()
+    rows, model = _model(spark, Counter(int(g) for _, grams in stretches(texts) for g in grams))
+    sums = Counter()
+    for context, share in zip(rows["context"].to_pylist(), rows["share"].to_pylist()):
+        sums[context] += share
+    assert np.allclose(list(sums.values()), 1, atol=1e-5)
+    weights = byte_weights(*[a.astype(t) for a, t in zip(model.events(texts), (np.int64, float))])
+    assert np.allclose(weights.sum(axis=1), 1)
+    assert replace(model, weights=weights).log10(texts).sum() > model.log10(texts).sum()
+
+
+def test_every_context_has_its_own_counts_and_frequency(spark):
+    """More contexts than 2 ** 15, the last ones seen far more than 2 ** 15 times."""
+    contexts = np.arange(40_000) * 97_001
+    grams = contexts * 256 + contexts % 251
+    counts = np.where(np.arange(40_000) < 39_990, 1, 1 << (np.arange(40_000) - 39_990 + 16).clip(0))
+    _, model = _model(spark, dict(zip(grams.tolist(), counts.tolist())))
+    buckets, shares = model.look_up(grams)
+    assert np.all(shares[:, -1] == 1)
+    assert buckets[-10:].tolist() == list(range(16, 26)) and set(buckets[:-10].tolist()) == {1}
 
 
 def test_scores_match_counts_and_beat_them_on_unseen_texts(spark):
