@@ -75,9 +75,12 @@ def find_phones(text: str) -> list[Span]:
 FINDERS: dict[str, Callable[[str], list[Span]]] = {
     "email": find_emails, "ip": find_ips, "card": find_cards, "phone": find_phones}
 
-# Letters of the Cyrillic and Greek scripts that look like Latin ones.
-_LOOKALIKES = dict(zip("АВЕЅІЈКМНОРСТУХаеіјорсухѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧαονι",
-                       "ABESIJKMHOPCTYXaeijopcyxsdqwABEZHIKMNOPTYXaovi"))
+# Letters of other scripts, phonetic letters and small capitals that look like plain Latin ones.
+_LOOKALIKES = {other: plain for others, plains in (
+    ("АВЕЅІЈКМНОРСТУХԌԚԜѴҮӀ", "ABESIJKMHOPCTYXGQWVYI"), ("аеіјорсухѕԁԛԝһкгүѵѡӏ", "aeijopcyxsdqwhkryvwl"),
+    ("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧϹͿ", "ABEZHIKMNOPTYXCJ"), ("αονιρυκγχηωτϲϳ", "aovipukyxnwtcj"),
+    ("օսհոցզա", "ouhngqw"), ("ɑɡɩɪʏʋ", "agiiyv"), ("ᴀʙᴄᴅᴇɢʜᴊᴋʟᴍɴᴏᴘʀꜱᴛᴜᴠᴡᴢ", "abcdeghjklmnoprstuvwz"),
+) for other, plain in zip(others, plains, strict=True)}
 # English names of the digits; "oh" is read for zero only between other digits.
 _SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
             "eight": "8", "nine": "9"}
@@ -122,13 +125,13 @@ class Copy:
 @lru_cache(maxsize=1 << 16)
 def _plain(char: str) -> str | None:
     """The ASCII character that ``char`` is a disguise of, if any."""
-    if char in _LOOKALIKES:
-        return _LOOKALIKES[char]
     digit = unicodedata.digit(char, None)
     if digit is not None:
         return str(digit) if unicodedata.category(char) == "Nd" else None
-    wide = unicodedata.normalize("NFKC", char) if "\uff00" <= char <= "\uffef" else ""
-    return wide if len(wide) == 1 and wide.isascii() else None
+    # Full-width, mathematical and other styled forms stand for one plain character.
+    plain = unicodedata.normalize("NFKC", char)
+    plain = _LOOKALIKES.get(plain, plain)
+    return plain if len(plain) == 1 and plain.isascii() else None
 
 
 _FOREIGN = re.compile(r"[^\x00-\u024f\u2000-\u206f]")
