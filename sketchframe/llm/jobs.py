@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sketchframe.llm.exact_duplicates import exact_duplicates
+from sketchframe.llm.hard_negatives import hard_negatives
 from sketchframe.llm.language_id import identify_languages, learn_languages
 from sketchframe.llm.mixing import mix_sources
 from sketchframe.llm.near_duplicates import near_duplicates
@@ -14,6 +15,8 @@ from sketchframe.llm.personal_data import personal_data
 from sketchframe.llm.site_quality import judge_quality
 from sketchframe.llm.text_scoring import score_texts
 from sketchframe.llm.token_store import read_tokens, write_tokens
+from sketchframe.llm.toxicity import score_toxicity
+from sketchframe.llm.vector_codes import encode_vectors
 from sketchframe.llm.vector_search import nearest
 from sketchframe.session import new_run_dir
 from sketchframe.sources.logs import read_table
@@ -78,3 +81,24 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of each document, under word counts and under a language model of nine tenths of them."""
     return score_texts(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as sixteen codebook numbers, with what the code loses."""
+    return encode_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones."""
+    def held_out(doc_id: Column) -> Column:
+        return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scored = score_toxicity(docs, labels.where(~held_out(F.col("doc_id"))), held_out(F.col("doc_id")).alias("held_out"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Each seventh vector moves to the next of the ten classes, as a wrong label would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, label)
