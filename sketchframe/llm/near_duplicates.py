@@ -11,11 +11,13 @@ that two documents at the wanted similarity meet in one child on average. Nodes
 with few documents are compared exhaustively; larger ones branch again. Several
 trees make it very unlikely that a similar pair never meets.
 
-A large node whose members hardly part is not branched further. Its members are
-dealt to blocks that are compared one by one, then the members with most links
-are compared with all blocks, which joins the copies of an original that
-resemble it more than each other. At last, blocks with members that are still
-apart are compared with all others.
+The first tree comes first and joins most of what belongs together. The others
+then only look at nodes whose documents are not all connected yet.
+
+Members that stay together down to the last level are nearly identical. Such a
+node is dealt to blocks that all hold the members with most links, which joins
+the copies of an original that resemble it more than each other. At last,
+blocks with members that are still apart are compared with all others.
 
 Documents with equal sets take part once. The minwise values only propose
 groups; every link is confirmed on the full shingle sets. Within a node,
@@ -26,7 +28,7 @@ million near copies yields about a million links instead of all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +44,8 @@ WORDS = 5
 PERCENT = 80
 TREES = 10
 LEAF = 400  # documents of a node that are compared exhaustively
-DEPTH = 8  # after so many equal minwise values, what is left in a large node is nearly identical
-TIGHT = 85  # percent of a node that may go on to one child before its members count as nearly identical
+DEPTH = 7  # after so many equal minwise values, what is left in a large node is nearly identical
+EARLY = 2  # first nodes of each document that are compared before all others
 HUBS = 16  # members with many links that are compared with all others of a large node
 HASHES = 128
 _CLOSE = 0.65  # share of equal minwise values worth a full comparison: over four deviations below 0.8
@@ -93,9 +95,9 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int, trees: int) -> Iterator[pa.RecordBatch]:
-    """The set behind each ``(doc_id, text)`` and the first nodes that it goes to in all trees."""
+    """The set behind each ``(doc_id, key, text)`` and the first nodes that it goes to in all trees."""
     for batch in batches:
-        sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
+        sets = [shingle_set(t, words) for t in batch.column(2).to_pylist()]
         full = [i for i, s in enumerate(sets) if len(s)]
         values = np.array([minwise(sets[i]) for i in full], np.uint32).reshape(-1, HASHES)
         nodes: list = [None] * len(sets)
@@ -106,12 +108,12 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, trees: int) -> Iter
             nodes[i] = own
         about = dict(zip(full, values))
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+            batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
             pa.array([about[i].tobytes() if i in about else None for i in range(len(sets))], pa.binary()),
             pa.array([about[i].astype(np.uint8).tobytes() if i in about else None for i in range(len(sets))], pa.binary()),
             pa.array(nodes, pa.list_(pa.int64())),
-        ], ["doc_id", "n_shingles", "set_id", "minwise", "short", "nodes"])
+        ], ["doc_id", "key", "n_shingles", "set_id", "minwise", "short", "nodes"])
 
 
 def _children(nodes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,16 +132,20 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), HASHES)
 
 
-def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One level down from ``(node, set_id, above, minwise)``."""
+def _branch(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """All nodes below ``node`` that each ``(node, set_id, label, minwise)`` goes to, down to level ``depth``."""
     for batch in batches:
-        if batch.num_rows:
-            nodes = batch.column("node").to_numpy().view(_U)
-            rows, children = _children(nodes, _matrix(batch.column("minwise"), np.uint32))
-            rows = pa.array(rows)
+        if not batch.num_rows:
+            continue
+        values = _matrix(batch.column("minwise"), np.uint32)
+        nodes, rows = batch.column("node").to_numpy().view(_U), np.arange(batch.num_rows)
+        for level in range(2, depth + 1):
+            on, children = _children(nodes, values[rows])
+            own = pa.array(rows[on])
             yield pa.RecordBatch.from_arrays([
-                pa.array(children.view(np.int64)), batch.column("set_id").take(rows), batch.column("above").take(rows),
-            ], ["node", "set_id", "above"])
+                pa.array(children.view(np.int64)), pa.array(nodes[on].view(np.int64)), pa.array(np.full(len(on), level, np.int32)),
+                batch.column("set_id").take(own), batch.column("label").take(own)], ["node", "parent", "level", "set_id", "label"])
+            nodes, rows = children, rows[on]
 
 
 def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -176,24 +182,30 @@ def _parts(near: np.ndarray) -> np.ndarray:
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split each node ``(node, set_id, short)`` into groups whose members may be connected.
+    """Split each node ``(node, set_id, label, of, key, short)`` into groups whose members may be connected.
 
-    Where rows have a ``label``, members with the same one are connected already.
+    Members with the same ``label`` are connected already.
     """
     for table in whole_runs(batches):
         ids, short = table.column("set_id").to_pylist(), _matrix(table.column("short").combine_chunks(), np.uint8)
-        labels = table.column("label").combine_chunks().dictionary_encode().indices.to_numpy() if "label" in table.column_names else None
-        groups = []
+        labels = table.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
+        groups, members = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for lo, hi in runs(table.column("node").to_numpy()):
-            if hi - lo == 1:
+            label = labels[lo:hi]
+            if (label == label[0]).all():
                 continue
             near = np.stack([(row == short[lo:hi]).mean(axis=1) >= _CLOSE for row in short[lo:hi]])
-            if labels is not None:
-                near &= (labels[lo:hi, None] != labels[None, lo:hi]) | np.eye(hi - lo, dtype=bool)
+            near &= (label[:, None] != label[None, :]) | np.eye(hi - lo, dtype=bool)
             part = _parts(near)
             for p in np.flatnonzero(np.bincount(part) > 1):
-                groups.append(sorted(ids[lo + i] for i in np.flatnonzero(part == p)))
-        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.list_(pa.binary()))], ["members"])
+                own = lo + np.flatnonzero(part == p)
+                members.append(own)
+                # Nodes of several trees often propose the same group, which then has the same name.
+                name = xxh3_64_intdigest(b"".join(sorted(ids[i] for i in own)))
+                groups.append(np.full(len(own), name, _U).view(np.int64))
+        members = pa.array(np.concatenate(members))
+        chosen = table.select(["set_id", "label", "of", "key"]).take(members)
+        yield from chosen.add_column(0, "group", pa.array(np.concatenate(groups))).to_batches()
 
 
 def confirm(labels: list, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -229,8 +241,22 @@ def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.binary()) for k in (0, 1)], ["a", "b"])
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row of ``(groups, set_id, label, text)`` for each of its groups; rows that repeat a set are left out."""
+    seen = set()
+    for batch in batches:
+        ids = batch.column("set_id").to_pylist()
+        new = [i for i, name in enumerate(ids) if name not in seen and not seen.add(name)]
+        for at in range(0, len(new), 200):
+            part = batch.take(pa.array(new[at:at + 200], pa.int64()))
+            groups = part.column("groups")
+            own = pa.array(np.repeat(np.arange(part.num_rows), groups.value_lengths().to_numpy()))
+            yield pa.RecordBatch.from_arrays(
+                [groups.flatten(), *[part.column(c).take(own) for c in ("set_id", "label", "text")]], ["group", "set_id", "label", "text"])
+
+
 def _blocks(rows: DataFrame, leaf: int) -> DataFrame:
-    """Cut large nodes of nearly identical sets into blocks that all hold the same first member."""
+    """Cut large nodes into blocks that all hold the same first member."""
     blocks = F.ceil(F.col("size") / leaf)
     first = rows.groupBy("node", blocks.alias("blocks")).agg(F.min("set_id").alias("set_id"))
     return _dealt(rows, first, blocks)
@@ -240,11 +266,11 @@ def _dealt(rows: DataFrame, shared: DataFrame, blocks: Column) -> DataFrame:
     """Deal the members of each node to its blocks, and ``shared(node, blocks, set_id)`` to all of them."""
     everywhere = shared.select("node", "set_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     dealt = rows.select("node", "set_id", F.pmod(F.xxhash64("node", "set_id"), blocks).alias("block"))
-    return dealt.unionByName(everywhere).distinct().select(F.xxhash64("node", "block").alias("node"), "set_id")
+    return dealt.unionByName(everywhere).select(F.xxhash64("node", "block").alias("node"), "set_id")
 
 
 def _around_hubs(rows: DataFrame, links: DataFrame, leaf: int) -> DataFrame:
-    """Blocks of the nodes ``(node, set_id, size, label)`` that all hold the members with most links."""
+    """Blocks of the nodes ``(node, set_id, size)`` that all hold the members with most links."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("hub")).groupBy("hub").agg(F.count(F.lit(1)).alias("degree"))
     blocks = F.ceil(F.col("size") / leaf)
     hubs = narrowed(rows, "set_id", degrees).join(degrees, F.col("set_id") == F.col("hub")).groupBy(
@@ -260,57 +286,75 @@ def _across(rows: DataFrame, steps: Steps, leaf: int) -> DataFrame:
     so that their members meet once. Blocks within that component are not paired.
     """
     parts = rows.groupBy("node", "label").agg(F.count(F.lit(1)).alias("n"))
-    main = parts.groupBy("node").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
+    main = parts.groupBy("node").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("parts"))
     rows = steps.write(
-        rows.join(F.broadcast(main), "node").select("main", "set_id", "label").distinct(), "apart")
+        rows.join(main.where("parts > 1"), "node").select("main", "set_id", "label").distinct(), "apart")
     half = max(leaf // 2, 1)
     inside = F.col("label") == F.col("main")
     sizes = rows.groupBy("main").agg(
         F.ceil(F.count_if(~inside) / half).alias("others"), F.ceil(F.count_if(inside) / half).alias("own"))
-    rows = rows.join(F.broadcast(sizes), "main")
+    rows = rows.join(sizes, "main")
     deal = F.xxhash64("main", "set_id")
     block = F.when(inside, F.col("others") + F.pmod(deal, "own")).otherwise(F.pmod(deal, "others"))
     last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("own")) - 1
-    met = rows.select("main", "set_id", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
-    return met.where("block != other").select(
-        F.xxhash64("main", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "set_id")
-
-
-def _proposed(nodes: DataFrame, classes: DataFrame, steps: Steps, name: str) -> DataFrame:
-    """``members``: groups of sets in the same node that may be connected."""
-    members = nodes.join(narrowed(classes.select("set_id", "short"), "set_id", nodes.select("set_id")), "set_id")
-    members = members.select("node", "set_id", "short", *nodes.columns[2:]).repartition("node").sortWithinPartitions("node")
-    return steps.write(map_arrow(members, _propose, "members array<binary>").distinct(), name)
-
-
-def _candidates(sets: DataFrame, classes: DataFrame, steps: Steps, leaf: int, depth: int) -> tuple[DataFrame, DataFrame | None]:
-    """Nodes ``(node, set_id)`` of about ``leaf`` sets at most, and the large nodes ``(node, set_id, size)`` cut for that."""
-    frontier = classes.select(F.explode("nodes").alias("node"), "set_id", F.lit(1 << 50).alias("above"))
-    leaves, cut = [], []
-    for level in range(1, depth + 1):
-        sizes = steps.write(
-            frontier.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.max("above").alias("most")).where("size > 1")
-            .select(F.col("node").alias("n"), "size", (F.col("size") * 100 >= F.col("most") * TIGHT).alias("tight")),
-            f"sizes-{level}")
-        met = steps.write(
-            narrowed(frontier, "node", sizes).join(sizes, F.col("node") == F.col("n")).drop("n", "above"), f"nodes-{level}")
-        leaves.append(met.where(F.col("size") <= leaf).select("node", "set_id"))
-        large = met.where(F.col("size") > leaf)
-        if large.isEmpty():
-            break
-        last = F.lit(level == depth) | F.col("tight")
-        closed, rest = large.where(last), large.where(~last)
-        if not closed.isEmpty():
-            leaves.append(steps.write(_blocks(closed, leaf), f"blocks-{level}"))
-            cut.append(closed.select("node", "set_id", "size"))
-        if rest.isEmpty():
-            break
-        rest = rest.select("node", "set_id", F.col("size").alias("above"))
-        needed = rest.select("set_id").distinct()
-        values = narrowed(sets.select("set_id", "minwise"), "set_id", needed).join(needed, "set_id", "left_semi").dropDuplicates(["set_id"])
-        frontier = steps.write(
-            map_arrow(rest.join(values, "set_id"), _branch, "node long, set_id binary, above long"), f"level-{level}")
-    return reduce(DataFrame.unionByName, leaves), reduce(DataFrame.unionByName, cut) if cut else None
+    met = rows.select("main", "set_id", "label", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return met.where("block != other or others = 1").select(
+        F.xxhash64("main", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "set_id", "label")
+
+
+class _Search:
+    """The documents of one search, and what is connected so far."""
+
+    def __init__(self, docs: DataFrame, sets: DataFrame, steps: Steps, words: int, percent: int) -> None:
+        self.docs, self.sets, self.steps = docs, sets, steps
+        self.confirm = partial(_confirm, words=words, percent=percent)
+        self.classes = steps.write(
+            sets.where("set_id is not null").select("set_id", F.col("doc_id").alias("of"), "key", "short", "nodes")
+            .dropDuplicates(["set_id"]), "classes")
+        self.roots = self.links = None
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the component of each set as ``label``; an unconnected set is its own."""
+        return rows.join(self.roots, F.col("set_id") == F.col("v"), "left").withColumn(
+            "label", F.coalesce("root", "set_id")).drop("v", "root")
+
+    def connect(self, nodes: DataFrame, name: str) -> None:
+        """Compare the sets within each node ``(node, set_id, label)`` that are not connected yet."""
+        about = self.classes.select("set_id", "of", "key", "short")
+        members = nodes.select("node", "set_id", "label").join(narrowed(about, "set_id", nodes.select("set_id")), "set_id")
+        schema = T.StructType([*T.StructType.fromDDL("group long, set_id binary, label binary").fields, *about.schema.fields[1:3]])
+        proposed = map_arrow(members.select("node", "set_id", "label", "of", "key", "short")
+                             .repartition("node").sortWithinPartitions("node"), _propose, schema)
+        wanted = self.steps.write(
+            proposed.groupBy("set_id").agg(F.first("label").alias("label"), F.first("of").alias("of"),
+                                           F.first("key").alias("own"), F.collect_set("group").alias("groups")), f"{name}-wanted")
+        # The hash of the text tells rows apart that have the same id or none.
+        same = (F.col("key") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("of"))
+        found = narrowed(self.docs, "key", wanted.select("own")).join(wanted, same).select("groups", "set_id", "label", "text")
+        found = map_arrow(found, _spread, "group long, set_id binary, label binary, text string")
+        found = map_arrow(found.repartition("group").sortWithinPartitions("group"), self.confirm, "a binary, b binary")
+        new = self.steps.write(found, f"{name}-links")
+        self.links = new if self.links is None else self.links.union(new)
+        self.roots = connected_components(new if self.roots is None else new.union(self.roots), self.steps, name)
+
+    def below(self, large: DataFrame, leaf: int, depth: int) -> tuple[DataFrame, DataFrame]:
+        """The nodes below large ones ``(node, set_id, label)``: those that are small enough, and those at the last level."""
+        needed = large.select("set_id").distinct()
+        values = narrowed(self.sets.select("set_id", "minwise"), "set_id", needed).join(needed, "set_id", "left_semi").dropDuplicates(["set_id"])
+        rows = self.steps.write(
+            map_arrow(large.select("node", "set_id", "label").join(values, "set_id"), partial(_branch, depth=depth),
+                      "node long, parent long, level int, set_id binary, label binary"), "below")
+        sizes = self.steps.write(
+            rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.first("parent").alias("parent"), F.first("level").alias("level"),
+                                     F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi").drop("lo", "hi"), "below-sizes")
+        above = sizes.where(F.col("size") > leaf)
+        small = sizes.where(F.col("size") <= leaf)
+        small = small.where("level = 2").unionByName(
+            small.where("level > 2").join(above.select(F.col("node").alias("parent")), "parent", "left_semi"))
+        ends = small.unionByName(above.where(F.col("level") == depth)).select(F.col("node").alias("n"), "size")
+        met = self.steps.write(
+            narrowed(rows, "node", ends).join(ends, F.col("node") == F.col("n")).select("node", "set_id", "label", "size"), "below-nodes")
+        return met.where(F.col("size") <= leaf), met.where(F.col("size") > leaf)
 
 
 def near_duplicates(
@@ -335,58 +379,39 @@ def near_duplicates(
     last. An empty table gives an empty result. Other columns are ignored.
     """
     steps = Steps(docs, "near-duplicates")
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).withColumn("key", F.xxhash64("text"))
     described = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
-        "n_shingles long, set_id binary, minwise binary, short binary, nodes array<long>").fields])
-    sets = steps.write(map_arrow(docs, partial(_describe, words=words, trees=trees), described), "sets")
-    classes = steps.write(
-        sets.where("set_id is not null").select("set_id", "doc_id", "short", "nodes").dropDuplicates(["set_id"]),
-        "classes")
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        return rows.join(roots, F.col("set_id") == F.col("v"), "left").withColumn(
-            "label", F.coalesce("root", "set_id")).drop("v", "root")
-
-    def connect(rows: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-        """The links found in groups ``(group, set_id, label)``, and the components with them."""
-        open_groups = rows.groupBy("group").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
-        rows = rows.join(open_groups.select("group"), "group").groupBy("set_id").agg(
-            F.first("label").alias("label"), F.collect_list("group").alias("groups"))
-        wanted = steps.write(
-            narrowed(classes.select("set_id", "doc_id"), "set_id", rows).join(rows, "set_id")
-            .select(F.col("doc_id").alias("of"), "set_id", "label", "groups"), f"wanted-{turn}")
-        found = narrowed(docs, "doc_id", wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(
-            F.explode("groups").alias("group"), "set_id", "label", "text").repartition("group").sortWithinPartitions("group")
-        found = map_arrow(found, partial(_confirm, words=words, percent=percent), "a binary, b binary")
-        new = steps.write(found, f"links-{turn}")
-        links = new if roots is None else new.union(roots.select("v", "root"))
-        return new, connected_components(links, steps, f"components-{turn}", most=1 if turn == 0 else None)
-
-    nodes, cut = _candidates(sets, classes, steps, leaf, depth)
-    group = F.xxhash64("members").alias("group")
-    proposed = _proposed(nodes, classes, steps, "proposed").select(group, F.explode("members").alias("set_id"))
-    # A tenth of the groups connects most of what belongs together; the others then have little left to compare.
-    first = F.pmod("group", F.lit(10)) == 0
-    roots = None
-    links, roots = connect(proposed.where(first).withColumn("label", F.col("set_id")), 0)
-    more, roots = connect(labelled(proposed.where(~first)), 1)
-    links = links.union(more)
-    for turn in (2, 3) if cut is not None else ():
-        rows = labelled(cut)
-        apart = rows.groupBy("node").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
-        rows = steps.write(rows.join(F.broadcast(apart.select("node")), "node"), f"apart-{turn}")
-        if rows.isEmpty():
-            break
-        nodes = _around_hubs(rows, links, leaf) if turn == 2 else _across(rows, steps, leaf)
-        proposed = _proposed(steps.write(labelled(nodes), f"met-{turn}"), classes, steps, f"proposed-{turn}")
-        _, roots = connect(labelled(proposed.select(group, F.explode("members").alias("set_id"))), turn)
-
-    rows = sets.join(roots, F.col("set_id") == F.col("v"), "left").select(
+        "key long, n_shingles long, set_id binary, minwise binary, short binary, nodes array<long>").fields])
+    sets = steps.write(
+        map_arrow(docs.select("doc_id", "key", "text"), partial(_describe, words=words, trees=trees), described), "sets")
+    search = _Search(docs, sets, steps, words, percent)
+
+    first = search.classes.select("set_id", F.posexplode("nodes").alias("place", "node"))
+    sizes = steps.write(
+        first.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select(F.col("node").alias("n"), "size"), "sizes")
+    first = steps.write(narrowed(first, "node", sizes).join(sizes, F.col("node") == F.col("n")).drop("n"), "nodes")
+    early, large = F.col("place") < EARLY, F.col("size") > leaf
+    blocks = _blocks(first.where(early & large), leaf)
+    search.connect(first.where(early & ~large).select("node", "set_id").unionByName(blocks).withColumn("label", F.col("set_id")), "early")
+
+    rest = search.labelled(first.where(~early | large))
+    apart = rest.groupBy("node").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi").select("node")
+    rest = steps.write(rest.join(apart, "node"), "rest")
+    nodes, last = rest.where(~large).select("node", "set_id", "label"), None
+    if not rest.where(large).isEmpty():
+        small, last = search.below(rest.where(large), leaf, depth)
+        hubs = search.labelled(_around_hubs(last, search.links, leaf))
+        nodes = nodes.unionByName(small.select("node", "set_id", "label")).unionByName(hubs.select("node", "set_id", "label"))
+    search.connect(nodes, "late")
+    if last is not None and not last.isEmpty():
+        search.connect(_across(search.labelled(last.drop("label")), steps, leaf), "across")
+
+    rows = sets.join(search.roots, F.col("set_id") == F.col("v"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     rows = steps.write(rows, "rows")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id"))
     least = steps.write(
-        rows.where("root is not null").groupBy("root").agg(first.alias("least"), F.count(F.lit(1)).alias("n"))
+        rows.where("root is not null").groupBy("root").agg(least.alias("least"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select(F.col("root").alias("r"), F.col("least.doc_id").alias("component_id")), "least")
     out = rows.join(least, F.col("root") == F.col("r"), "left").withColumn(
         "component_id", F.when(F.col("r").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sketchframe.llm.frames import Steps, map_arrow
-from sketchframe.llm.token_ids import encoder, tokenizer_json
+from sketchframe.llm.token_ids import TOGETHER, encoder, tokenizer_json
 
 GROUP_PIECES = 1 << 17
 
@@ -79,8 +79,8 @@ def token_pieces(docs: DataFrame, end_id: int, length: int, tokenizer: str | Non
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             of, rows = [], []
-            for at in range(0, batch.num_rows, 500):
-                for i, ids in enumerate(encoder(spec).encode(batch.column(1)[at:at + 500].to_pylist()), at):
+            for at in range(0, batch.num_rows, TOGETHER):
+                for i, ids in enumerate(encoder(spec).encode(batch.column(1)[at:at + TOGETHER]), at):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * length)):
                         part = ids[start:start + 4 * length]
@@ -110,9 +110,10 @@ def pack_documents(
     empty result. Other columns are ignored.
     """
     pieces = Steps(docs, "pack-documents").write(
-        token_pieces(docs, end_id, length, tokenizer, id_col, text_col), "pieces")
+        token_pieces(docs, end_id, length, tokenizer, id_col, text_col).withColumn("place", F.monotonically_increasing_id()),
+        "pieces")
     groups = -(-pieces.count() // group_pieces) or 1
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
+    schema = T.StructType([*pieces.drop("place").schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
 
     def pack(key: tuple, group: pa.Table) -> pa.Table:
@@ -120,5 +121,5 @@ def pack_documents(
         group = group.drop_columns("group").append_column("sequence_id", pa.array(sequence * groups + key[0].as_py()))
         return group.append_column("offset", pa.array(offset))
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("place"), F.lit(groups))).drop("place")
     return dealt.groupBy("group").applyInArrow(pack, schema)

@@ -21,12 +21,12 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sketchframe.llm.frames import map_arrow
-from sketchframe.llm.token_ids import encoder, tokenizer_json
+from sketchframe.llm.token_ids import TOGETHER, encoder, tokenizer_json
 
 BLOCK_IDS = 1 << 14
 CHUNK_IDS = 1 << 20
@@ -74,20 +74,20 @@ def write_tokens(
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([
         T.StructField("shard", T.IntegerType()), T.StructField("chunk", T.IntegerType()),
-        T.StructField("n_ids", T.LongType()), T.StructField("doc_ids", T.ArrayType(id_type)),
+        T.StructField("start", T.LongType()), T.StructField("n_ids", T.LongType()), T.StructField("doc_ids", T.ArrayType(id_type)),
         T.StructField("doc_lengths", T.ArrayType(T.LongType())), T.StructField("block_ids", T.IntegerType()),
         T.StructField("blocks", T.ArrayType(T.ArrayType(T.BinaryType()))),
     ])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, chunk = TaskContext.get().partitionId(), 0
-        types = [pa.int32(), pa.int32(), pa.int64(), None, pa.list_(pa.int64()), pa.int32(),
+        shard, chunk, start = TaskContext.get().partitionId(), 0, 0
+        types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), None, pa.list_(pa.int64()), pa.int32(),
                  pa.list_(pa.list_(pa.binary()))]
 
         def row(names: list, held: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), "<u4")
             blocks = [pack_block(ids[i:i + block_ids], bits) for i in range(0, len(ids), block_ids)]
-            values = [shard, chunk, len(ids), names, [len(h) // 4 for h in held], block_ids, blocks]
+            values = [shard, chunk, start, len(ids), names, [len(h) // 4 for h in held], block_ids, blocks]
             kinds = [t or pa.list_(id_type) for t in types]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], schema.names)
 
@@ -95,15 +95,15 @@ def write_tokens(
         for batch in batches:
             kind = batch.column(0).type
             texts = batch.column(1)
-            for at in range(0, len(texts), 500):
-                ids = encoder(spec).encode(texts[at:at + 500].to_pylist())
-                for name, one in zip(batch.column(0)[at:at + 500].to_pylist(), ids):
+            for at in range(0, len(texts), TOGETHER):
+                ids = encoder(spec).encode(texts[at:at + TOGETHER])
+                for name, one in zip(batch.column(0)[at:at + TOGETHER].to_pylist(), ids):
                     names.append(name)
                     held.append(one + end)
                     size += len(held[-1]) // 4
                     if size >= chunk_ids:
                         yield row(names, held, kind)
-                        names, held, size, chunk = [], [], 0, chunk + 1
+                        names, held, size, chunk, start = [], [], 0, chunk + 1, start + size
         if held:
             yield row(names, held, kind)
 
@@ -115,12 +115,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of each stored document.
 
     ``start`` counts the ids of all documents before it and ``ids`` holds
-    little-endian unsigned 32-bit integers. Only the lengths of the chunks, a
-    few numbers per task that wrote them, pass through the driver.
+    little-endian unsigned 32-bit integers.
     """
     store = spark.read.parquet(path)
-    index = sorted(store.select("shard", "chunk", "n_ids").collect())
-    starts = dict(zip([(r.shard, r.chunk) for r in index], accumulate((r.n_ids for r in index), initial=0)))
+    # One number for each task that wrote the store, so a single task may add them up.
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = store.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
+        "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    chunks = store.join(shards, "shard").select(
+        (F.col("before") + F.col("start")).alias("start"), "n_ids", "doc_ids", "doc_lengths", "block_ids", "blocks")
     schema = T.StructType([
         T.StructField("doc_id", store.schema["doc_ids"].dataType.elementType), T.StructField("start", T.LongType()),
         T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()),
@@ -130,18 +133,18 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 one = batch.slice(i, 1)
-                shard, chunk, n_ids, _, lengths, block_ids, blocks = (c[0] for c in one.columns)
+                first, n_ids, _, lengths, block_ids, blocks = (c[0] for c in one.columns)
                 left, parts = n_ids.as_py(), []
                 for planes in blocks.as_py():
                     parts.append(unpack_block(planes, min(left, block_ids.as_py())))
                     left -= len(parts[-1])
                 raw, lengths = np.concatenate(parts).tobytes(), lengths.as_py()
                 ends = list(accumulate(lengths))
-                first = starts[shard.as_py(), chunk.as_py()]
+                first = first.as_py()
                 yield pa.RecordBatch.from_arrays([
-                    one.column(3)[0].values, pa.array([first + e - n for e, n in zip(ends, lengths)], pa.int64()),
+                    one.column("doc_ids")[0].values, pa.array([first + e - n for e, n in zip(ends, lengths)], pa.int64()),
                     pa.array(lengths, pa.int64()),
                     pa.array([raw[4 * (e - n):4 * e] for e, n in zip(ends, lengths)], pa.binary()),
                 ], schema.names)
 
-    return map_arrow(store, unpack, schema)
+    return map_arrow(chunks, unpack, schema)

@@ -104,12 +104,14 @@ def _near_copies(groups, copies, edits, seed=5):
     return rows
 
 
-@pytest.mark.parametrize("leaf", [4, 400])
-def test_near_duplicates_equal_all_pairs(spark, leaf):
+@pytest.mark.parametrize("leaf, words", [(4, 5), (400, 4)])
+def test_near_duplicates_equal_all_pairs(spark, leaf, words):
     """With small nodes the trees must branch several times."""
-    rows = [*_near_copies(25, 6, 5), (1, None), (2, ""), (3, "one"), (4, "One "), (5, "one two"), (6, "a b c d e"), (6, "a b c d e")]
-    got = near_duplicates(_frame(spark, rows), leaf=leaf).collect()
-    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == _components(rows, 5, 80)
+    copies = _near_copies(25, 6, 5)
+    rows = [*copies, (1, None), (2, ""), (3, "one"), (4, "One "), (5, "one two"), (6, "a b c d e"), (6, "a b c d e"),
+            *[(None, text) for _, text in copies[::3]]]
+    got = near_duplicates(_frame(spark, rows), leaf=leaf, words=words).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == _components(rows, words, 80)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
@@ -145,9 +147,10 @@ def test_dropping_near_duplicates_keeps_whole_rows(spark):
     assert {r.doc_id for r in kept.collect()} == {c for _, _, c in _components(rows, 5, 80)}
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+@pytest.mark.parametrize("block_edges", [9, 1000])
+def test_components_of_a_long_path_and_a_star(spark, block_edges):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"), Steps(spark.range(1), "test"), "test")
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), Steps(spark.range(1), "test"), "test", block_edges)
     assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(1, 41)} | {(i, 100) for i in range(101, 130)}
 
 

@@ -42,7 +42,7 @@ def test_check_digit():
     ("mail 𝐣𝐚𝐧𝐞@𝖾𝗑𝖺𝗆𝗉𝗅𝖾.𝚌𝚘𝚖 now", "email", "𝐣𝐚𝐧𝐞@𝖾𝗑𝖺𝗆𝗉𝗅𝖾.𝚌𝚘𝚖"),
     ("mail ρaul@examρle.com now", "email", "ρaul@examρle.com"),
     ("mail mɑrɡo@exɑmple.orɡ now", "email", "mɑrɡo@exɑmple.orɡ"),
-    ("card four one one one 1111 1111 1111 one one one one.", "card", "four one one one 1111 1111 1111 one one one one"),
+    ("card four one one one 1111 1111 one one one one.", "card", "four one one one 1111 1111 one one one one"),
     ("host １９２.168.0.１ is up", "ip", "１９２.168.0.１"),
     ("host 10 dot 0 dot 0 dot 7 is up", "ip", "10 dot 0 dot 0 dot 7"),
     ("call +4٤ 20 5550 one two three.", "phone", "+4٤ 20 5550 one two three"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -20,7 +20,7 @@ from sketchframe.session import new_run_dir
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_vocabulary = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
 TEXTS = [None, "", " \n", "Plain words.", "İstanbul ΑΣ Σ", "é ́x\x1cy z", "<|endoftext|> a<|endoftext|>b",
-         "don't 123", "word " * 3000, "x" * 5000]
+         "don't 123", "word " * 3000, "x" * 5000, "A.B, c.\x00 \x00 d.", "É.K. ıı. a.b.c.,d"]
 
 
 def _ids(texts, name="word_bpe_49k.json"):
@@ -32,8 +32,10 @@ def _ids(texts, name="word_bpe_49k.json"):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_equals_the_library(name):
     with open(os.path.join(FOLDER, name), encoding="utf-8") as f:
-        got = Encoder(f.read()).encode(TEXTS)
-    assert [np.frombuffer(g, "<u4").tolist() for g in got] == _ids(TEXTS, name)
+        spec = f.read()
+    encoder = Encoder(spec)
+    for texts in (TEXTS, ["<|EndOfText|> A.b"], ["A.b, C."]):
+        assert [np.frombuffer(g, "<u4").tolist() for g in encoder.encode(texts)] == _ids(texts, name)
 
 
 @given(st.lists(st.integers(0, 2 ** 32 - 1), min_size=1, max_size=70), st.booleans())
@@ -103,6 +105,13 @@ def test_packed_documents_are_whole(spark, group_pieces):
     assert {tuple(r)[:5] for r in got} == want and len(got) == len(want)
 
 
+@needs_vocabulary
+def test_rows_that_repeat_are_dealt_to_many_groups(spark):
+    docs = spark.createDataFrame([(7, "same words")] * 400, "doc_id long, text string")
+    got = pack_documents(docs, end_id=1, length=64, group_pieces=40).collect()
+    assert len(got) == 400 and max(Counter(r.sequence_id % 10 for r in got).values()) < 100
+
+
 @needs_vocabulary
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
