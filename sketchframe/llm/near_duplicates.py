@@ -132,14 +132,14 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), HASHES)
 
 
-def _branch(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """All nodes below ``node`` that each ``(node, set_id, label, minwise)`` goes to, down to level ``depth``."""
+def _branch(batches: Iterator[pa.RecordBatch], first: int, last: int) -> Iterator[pa.RecordBatch]:
+    """All nodes of levels ``first`` to ``last`` that each ``(node, set_id, label, minwise)`` goes to below ``node``."""
     for batch in batches:
         if not batch.num_rows:
             continue
         values = _matrix(batch.column("minwise"), np.uint32)
         nodes, rows = batch.column("node").to_numpy().view(_U), np.arange(batch.num_rows)
-        for level in range(2, depth + 1):
+        for level in range(first, last + 1):
             on, children = _children(nodes, values[rows])
             own = pa.array(rows[on])
             yield pa.RecordBatch.from_arrays([
@@ -337,23 +337,23 @@ class _Search:
         self.links = new if self.links is None else self.links.union(new)
         self.roots = connected_components(new if self.roots is None else new.union(self.roots), self.steps, name)
 
-    def below(self, large: DataFrame, leaf: int, depth: int) -> tuple[DataFrame, DataFrame]:
-        """The nodes below large ones ``(node, set_id, label)``: those that are small enough, and those at the last level."""
+    def below(self, large: DataFrame, leaf: int, first: int, last: int) -> tuple[DataFrame, DataFrame]:
+        """The nodes at levels ``first`` to ``last`` below large ones ``(node, set_id, label)`` that are small, and the large last ones."""
         needed = large.select("set_id").distinct()
         values = narrowed(self.sets.select("set_id", "minwise"), "set_id", needed).join(needed, "set_id", "left_semi").dropDuplicates(["set_id"])
         rows = self.steps.write(
-            map_arrow(large.select("node", "set_id", "label").join(values, "set_id"), partial(_branch, depth=depth),
-                      "node long, parent long, level int, set_id binary, label binary"), "below")
+            map_arrow(large.select("node", "set_id", "label").join(values, "set_id"), partial(_branch, first=first, last=last),
+                      "node long, parent long, level int, set_id binary, label binary"), f"below-{last}")
         sizes = self.steps.write(
             rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.first("parent").alias("parent"), F.first("level").alias("level"),
-                                     F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi").drop("lo", "hi"), "below-sizes")
+                                     F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi").drop("lo", "hi"), f"below-{last}-sizes")
         above = sizes.where(F.col("size") > leaf)
         small = sizes.where(F.col("size") <= leaf)
-        small = small.where("level = 2").unionByName(
-            small.where("level > 2").join(above.select(F.col("node").alias("parent")), "parent", "left_semi"))
-        ends = small.unionByName(above.where(F.col("level") == depth)).select(F.col("node").alias("n"), "size")
+        small = small.where(F.col("level") == first).unionByName(
+            small.where(F.col("level") > first).join(above.select(F.col("node").alias("parent")), "parent", "left_semi"))
+        ends = small.unionByName(above.where(F.col("level") == last)).select(F.col("node").alias("n"), "size")
         met = self.steps.write(
-            narrowed(rows, "node", ends).join(ends, F.col("node") == F.col("n")).select("node", "set_id", "label", "size"), "below-nodes")
+            narrowed(rows, "node", ends).join(ends, F.col("node") == F.col("n")).select("node", "set_id", "label", "size"), f"below-{last}-nodes")
         return met.where(F.col("size") <= leaf), met.where(F.col("size") > leaf)
 
 
@@ -397,14 +397,18 @@ def near_duplicates(
     rest = search.labelled(first.where(~early | large))
     apart = rest.groupBy("node").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi").select("node")
     rest = steps.write(rest.join(apart, "node"), "rest")
-    nodes, last = rest.where(~large).select("node", "set_id", "label"), None
-    if not rest.where(large).isEmpty():
-        small, last = search.below(rest.where(large), leaf, depth)
-        hubs = search.labelled(_around_hubs(last, search.links, leaf))
-        nodes = nodes.unionByName(small.select("node", "set_id", "label")).unionByName(hubs.select("node", "set_id", "label"))
+    nodes, rest, level = rest.where(~large).select("node", "set_id", "label"), rest.where(large), 1
+    # Most large nodes fall apart within a level or two; the few others go down the rest of the way.
+    while level < depth and not rest.isEmpty():
+        last = min(level + 2, depth) if level == 1 else depth
+        small, rest = search.below(rest, leaf, level + 1, last)
+        nodes, level = nodes.unionByName(small.select("node", "set_id", "label")), last
+    alike = not rest.isEmpty()
+    if alike:
+        nodes = nodes.unionByName(search.labelled(_around_hubs(rest, search.links, leaf)).select("node", "set_id", "label"))
     search.connect(nodes, "late")
-    if last is not None and not last.isEmpty():
-        search.connect(_across(search.labelled(last.drop("label")), steps, leaf), "across")
+    if alike:
+        search.connect(_across(search.labelled(rest.drop("label")), steps, leaf), "across")
 
     rows = sets.join(search.roots, F.col("set_id") == F.col("v"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))

@@ -118,11 +118,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     little-endian unsigned 32-bit integers.
     """
     store = spark.read.parquet(path)
-    # One number for each task that wrote the store, so a single task may add them up.
+    # One number for each task that wrote the store, so a single task may add them up and every task may hold them.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = store.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    chunks = store.join(shards, "shard").select(
+    chunks = store.join(F.broadcast(shards), "shard").select(
         (F.col("before") + F.col("start")).alias("start"), "n_ids", "doc_ids", "doc_lengths", "block_ids", "blocks")
     schema = T.StructType([
         T.StructField("doc_id", store.schema["doc_ids"].dataType.elementType), T.StructField("start", T.LongType()),
