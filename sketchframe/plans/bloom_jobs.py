@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from sketchframe.functions.hashing import item_key, utc_day
 from sketchframe.operators.bloom import bloom_add, bloom_build, bloom_info, bloom_probe, empty_bloom
+from sketchframe.operators.recent import seen_recently
 from sketchframe.operators.sketch import Sketch
 from sketchframe.plans import common
-from sketchframe.session import materialize, new_run_dir, path_exists
+from sketchframe.session import commit_attempt, committed_attempt, materialize, new_run_dir
 from sketchframe.sources.logs import bloom_calls, read_table
 from sketchframe.sources.specs import (
     BLOOM_DEFAULT_CAPACITY,
@@ -288,7 +289,7 @@ def daily_update(spark: SparkSession, folder: str, state_dir: str, stop_after: i
             save(sk2, f"{attempt}/state")
             replies.select("filter_name", "seq", "is_new", "rejected").withColumn("day", F.lit(day)).write.parquet(
                 f"{attempt}/replies")
-            spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(f"{d}/_DONE")
+            commit_attempt(spark, d, attempt)
             done += 1
         sk = load(spark, f"{attempt}/state", "bloom")
         committed.append(f"{attempt}/replies")
@@ -297,15 +298,18 @@ def daily_update(spark: SparkSession, folder: str, state_dir: str, stop_after: i
     return spark.read.parquet(*committed).select("day", "filter_name", "seq", "is_new", "rejected")
 
 
-def committed_attempt(spark: SparkSession, day_dir: str) -> str | None:
-    """The attempt folder committed for a day, or None when the day is not done."""
-    marker = f"{day_dir}/_DONE"
-    if not path_exists(spark, marker):
-        return None
-    return spark.read.parquet(marker).first()["attempt"]
-
-
 def bloom_daily_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     """Day-by-day application of the add log with per-day stored state; replies equal one run's."""
     state_dir = f"{new_run_dir(spark, 'bloom_daily')}"
     return daily_update(spark, folder, state_dir)
+
+
+def bloom_recent_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each call's item already came to its filter within about three days; what is live at the end is stored."""
+    run = new_run_dir(spark, "bloom_recent")
+    calls = materialize(bloom_calls(read_table(spark, folder, "bloom_adds")).select("filter_name", "seq", "event_ts", "key"), f"{run}/calls")
+    declared = bloom_spec_params(spark, folder).select("filter_name", "error_rate")
+    rates = calls.select("filter_name").distinct().join(declared, "filter_name", "left").fillna(BLOOM_DEFAULT_ERROR_RATE, ["error_rate"])
+    replies, live = seen_recently(calls, rates, "filter_name", "key", "seq", "event_ts", f"{run}/work")
+    live.write.parquet(f"{run}/state")
+    return replies

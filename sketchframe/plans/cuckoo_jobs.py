@@ -26,6 +26,7 @@ from sketchframe.sources.specs import (
 from sketchframe.sources.store import load, save
 
 KEY = ("filter_name",)
+STALE_HOURS = 168
 
 
 def item_bytes() -> Column:
@@ -278,3 +279,22 @@ r AS (
 )
 SELECT msg_id, filter_name, seq, reason FROM r WHERE reason IS NOT NULL
 """
+
+
+def cuckoo_stale_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that entered a live set over seven days before the last change and never left it.
+
+    Copies are counted exactly, item by item, so collisions of filters play no part.
+    """
+    changes = read_table(spark, folder, "cuckoo_changes")
+    calls = change_status(cuckoo_calls(changes).drop("nop"), cuckoo_spec_params(spark, folder)).where("reason is null")
+    a, b = op_steps(F.col("nop"))
+    calls = ordered_scan(calls.select("filter_name", "item", "seq", "event_ts", "nop"), ["filter_name", "item"], "seq", a, b,
+                         block_keys=["filter_name"], exclusive=True)
+    none = F.lit(0)
+    after, before = F.col("_S") + F.greatest(none, F.col("_M")), F.col("_Sx") + F.greatest(none, F.col("_Mx"))
+    entered = F.when((before == 0) & (after > 0), F.col("seq"))
+    items = calls.groupBy("filter_name", "item").agg(
+        F.max_by("event_ts", entered).alias("since"), F.max_by(after, "seq").cast("long").alias("copies"))
+    last = changes.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+    return items.where((F.col("copies") > 0) & (F.unix_micros("since") < F.lit(last) - STALE_HOURS * 3_600_000_000))

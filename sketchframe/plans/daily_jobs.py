@@ -35,7 +35,7 @@ from sketchframe.operators.sketch import Sketch
 from sketchframe.operators.tdigest import empty_tdigest, tdigest_add
 from sketchframe.operators.topk import empty_topk, topk_add
 from sketchframe.plans import bloom_jobs, common, cuckoo_jobs, tdigest_jobs
-from sketchframe.session import materialize, new_run_dir, path_exists
+from sketchframe.session import commit_attempt, committed_attempt, materialize, new_run_dir
 from sketchframe.sources.logs import bloom_calls, cuckoo_calls, logical_calls, read_table
 from sketchframe.sources.store import load, save
 
@@ -106,14 +106,6 @@ def _apply_day(family: str, log: FamilyLog, sk: Sketch, todays: DataFrame, work:
     return tdigest_add(sk, todays, "value"), None
 
 
-def committed(spark: SparkSession, folder: str) -> str | None:
-    """The attempt committed in ``folder``, or None."""
-    marker = f"{folder}/_DONE"
-    if not path_exists(spark, marker):
-        return None
-    return spark.read.parquet(marker).first()["attempt"]
-
-
 def daily_family(spark: SparkSession, folder: str, state_dir: str, family: str, inputs: str,
                  stop_after: int | None = None) -> DataFrame:
     """Apply one family day by day; ``stop_after`` ends after that many newly committed days."""
@@ -122,7 +114,7 @@ def daily_family(spark: SparkSession, folder: str, state_dir: str, family: str,
     current, done, applied = log.start, [], 0
     for day in days:
         where = f"{state_dir}/day={day.isoformat()}/{family}"
-        attempt = committed(spark, where)
+        attempt = committed_attempt(spark, where)
         if attempt is None:
             if stop_after is not None and applied >= stop_after:
                 break
@@ -133,7 +125,7 @@ def daily_family(spark: SparkSession, folder: str, state_dir: str, family: str,
             if replies is not None:
                 replies.write.parquet(f"{attempt}/replies")
             todays.where("reason is not null").write.parquet(f"{attempt}/quarantine")
-            spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(f"{where}/_DONE")
+            commit_attempt(spark, where, attempt)
             applied += 1
         current = load(spark, f"{attempt}/state", log.start.kind)
         done.append(day)

@@ -18,6 +18,7 @@ from sketchframe.operators.tdigest import (
     tdigest_cdf,
     tdigest_info,
     tdigest_quantiles,
+    tdigest_rollup,
 )
 from sketchframe.plans import common
 from sketchframe.session import materialize, new_run_dir
@@ -28,6 +29,7 @@ from sketchframe.sources.store import load, save
 KEY = ("digest_name",)
 QUANTILE_GRID = (0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 0.999, 1.0)
 CDF_THRESHOLDS = (1.0, 10.0, 50.0, 100.0, 250.0, 1000.0, 10000.0)
+BASELINE_DAYS = 7
 PERCENTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
 
 
@@ -265,3 +267,28 @@ SELECT d.digest_name, coalesce(min(ok.value), 'NaN'::DOUBLE) AS min, coalesce(ma
 FROM d LEFT JOIN ok ON d.digest_name = ok.digest_name
 GROUP BY d.digest_name
 """
+
+
+def tdigest_slow_days(spark: SparkSession, folder: str) -> DataFrame:
+    """What share of each day's samples was above the 99th percentile of the seven days before, per digest.
+
+    Every day is digested once. A day's baseline is the merge of the digests
+    before it, so each digest is reused by seven baselines and no sample moves twice.
+    """
+    run = new_run_dir(spark, "slow_days")
+    samples = accepted_samples(spark, folder).withColumn("day", utc_day("event_ts")).select("digest_name", "day", "value")
+    samples = materialize(samples, f"{run}/samples")
+    by = ("digest_name", "day")
+    days = tdigest_add(empty_tdigest(samples.select(*by).distinct().join(digest_params(spark, folder), "digest_name"), by), samples, "value")
+    days = days.with_frames(materialize(days.meta, f"{run}/days/meta"), materialize(days.cells, f"{run}/days/cells"))
+
+    def for_later_days(frame: DataFrame) -> DataFrame:
+        later = F.explode(F.sequence(F.date_add("past", 1), F.date_add("past", BASELINE_DAYS)))
+        return frame.withColumnRenamed("day", "past").withColumn("day", later).join(days.meta.select(*by), list(by), "left_semi")
+
+    past = Sketch("tdigest", (*by, "past"), for_later_days(days.meta), for_later_days(days.cells))
+    baseline = tdigest_rollup(past, list(by))
+    limit = tdigest_quantiles(baseline, baseline.meta.select(*by, F.col("n").alias("baseline_n"), F.lit(0.99).alias("q")))
+    limit = materialize(limit.withColumnRenamed("value", "baseline_p99"), f"{run}/baselines")
+    shares = tdigest_cdf(days, limit, "baseline_p99").join(days.meta.select(*by, "n"), list(by))
+    return shares.select(*by, "n", "baseline_n", "baseline_p99", (1 - F.col("share")).alias("slow_share"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _OWN_DIR_KEY = "sketchframe.local.checkpoint.dir"
@@ -51,7 +52,37 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def add_row(spark: SparkSession, path: str, schema: str, *row: object) -> None:
+    """Add one row to the notes under ``path``, in a folder of its own.
+
+    The row appears only when its file is whole. What a stop in the middle of
+    writing leaves behind holds no row and never meets a later one.
+    """
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{path}/row-{uuid.uuid4().hex[:12]}")
+
+
+def added_rows(spark: SparkSession, path: str, schema: str) -> list[tuple] | None:
+    """The rows of :func:`add_row` in ascending order, or None if ``path`` does not exist."""
+    if not path_exists(spark, path):
+        return None
+    return sorted(map(tuple, spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path).collect()))
+
+
+def commit_attempt(spark: SparkSession, folder: str, attempt: str) -> None:
+    """Make ``attempt`` the one that counts in ``folder``; call it once everything else is written."""
+    add_row(spark, f"{folder}/_DONE", "attempt string", attempt)
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt that counts in ``folder``, or None."""
+    rows = added_rows(spark, f"{folder}/_DONE", "attempt string")
+    return rows[0][0] if rows else None

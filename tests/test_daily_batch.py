@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sketchframe.plans import bloom_jobs, cms_jobs, cuckoo_jobs, tdigest_jobs
 from sketchframe.plans.daily_jobs import FAMILIES, daily_batch
-from sketchframe.session import new_run_dir
+from sketchframe.session import committed_attempt, new_run_dir
 from sketchframe.sources.store import load
 
 LOGS = {"bloom_adds": "event_ts", "cuckoo_changes": "event_ts", "counter_increments": "event_ts",
@@ -58,7 +58,7 @@ def test_daily_batch_equals_single_run_and_resumes(spark, odd_dir):
 
 
 def _last_state(spark, state_dir, family):
-    attempt = spark.read.parquet(f"{sorted(glob.glob(f'{state_dir}/day=*/{family}'))[-1]}/_DONE").first()["attempt"]
+    attempt = committed_attempt(spark, sorted(glob.glob(f"{state_dir}/day=*/{family}"))[-1])
     return load(spark, f"{attempt}/state", family)
 
 
