@@ -287,6 +287,30 @@ def bloom_info(sk: Sketch) -> DataFrame:
         "fill_ratio", F.coalesce("_set", F.lit(0)) / F.col("n_bits")).drop("_set")
 
 
+def bloom_present_since(calls: DataFrame, params: DataFrame, probes: DataFrame, by: Sequence[str], key: str, at: str) -> DataFrame:
+    """Since when each distinct ``(by.., key)`` of ``probes`` has tested positive; no row where it never does.
+
+    ``calls(by.., key, at)`` are the items that single-layer filters of
+    ``params(by.., capacity, error_rate)`` took in. Each bit keeps the earliest
+    time at which it was set, so one filter answers for every moment: an item
+    is present from the time its last bit was set.
+    """
+    by = list(by)
+    p = params.select(*by, "capacity", "error_rate", F.lit(1).alias("expansion"), F.lit(False).alias("scaling"))
+    sizes = layer_meta(p, by, F.lit(0)).select(*by, "n_bits", "n_hashes")
+
+    def bits(rows: DataFrame) -> DataFrame:
+        return explode_positions(with_hashes(rows, key).join(sizes, by))
+
+    bit = [*by, "word", "_bit"]
+    wanted = bits(probes.select(*by, key).distinct()).select(*bit, key)
+    taken = bits(calls.groupBy(*by, key).agg(F.min(at).alias("_at")))
+    taken = taken.join(wanted.select(*bit).distinct(), bit, "left_semi").groupBy(*bit).agg(F.min("_at").alias("_at"))
+    found = wanted.join(taken, bit, "left").groupBy(*by, key).agg(
+        F.max("_at").alias("since"), F.bool_and(F.col("_at").isNotNull()).alias("_all"))
+    return found.where("_all").drop("_all")
+
+
 def bloom_union(sk: Sketch, group_by: Sequence[str]) -> Sketch:
     """Combine single-layer filters of equal size into coarser keys ``group_by`` by bitwise or.
 

@@ -15,12 +15,18 @@ listed before the batch and not after it.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections.abc import Callable, Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sketchframe.functions.hashing import HASH_SCHEME
 from sketchframe.functions.ranking import top_per_group
+from sketchframe.functions.scan import DEFAULT_ROWS_PER_BLOCK, ordered_scan
 from sketchframe.operators.sketch import Sketch
+from sketchframe.session import materialize
 
 
 def empty_topk(params: DataFrame, by) -> Sketch:
@@ -129,3 +135,72 @@ def topk_probe(sk: Sketch, keys: DataFrame, item: str) -> DataFrame:
     listed = topk_list(sk).select(*by, F.col("item").alias(item), F.lit(True).alias("in_top"))
     k = keys.select(*by, item).distinct()
     return k.join(listed, [*by, item], "left").select(*by, item, F.coalesce("in_top", F.lit(False)).alias("in_top"))
+
+
+def _follow_list() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that follows one list through a slice of its log and answers the lookups in it."""
+    def follow(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("order", kind="stable")
+        best: list[tuple[int, str]] = []  # the list, heaviest first
+        held: dict[str, int] = {}
+        answers = []
+        for order, look, item, total, k in zip(*(rows[c] for c in ("order", "look", "item", "total", "k"))):
+            if look:
+                answers.append((order, item in held))
+                continue
+            if item in held:
+                del best[bisect_left(best, (-held[item], item))]
+            insort(best, (-total, item))
+            held[item] = total
+            if len(best) > k:
+                del held[best.pop()[1]]
+        return pd.DataFrame(answers, columns=["order", "in_top"])
+
+    return follow
+
+
+def topk_replay(sizes: DataFrame, log: DataFrame, by: Sequence[str], run_dir: str,
+                slice_rows: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Answer lookups in the middle of a log: ``order, in_top, count`` as of each one.
+
+    ``log(by.., order, look, item, weight)`` holds the calls of each key and the
+    lookups among them (``look``, with weight 0); ``order`` is a whole number,
+    unique in the table. ``sizes(by.., k)`` names the lists.
+
+    An item's count is its running total. Totals only grow, so the list in a
+    slice of the log can only hold items listed when the slice begins and those
+    called in it. The list at the beginning is merged from the best items of
+    the slices before: they are merged in advance over runs of 1, 2, 4, ..
+    slices, and a few such runs cover any beginning. No task ever reads more
+    of a key than one slice.
+    """
+    by = list(by)
+    rows = log.join(sizes.select(*by, "k"), by)
+    rows = ordered_scan(rows, [*by, "item"], "order", F.col("weight"), block_keys=by)
+    rows = rows.select(*by, "order", "look", "item", "k", F.col("_S").alias("total"),
+                       F.floor(F.col("order") / slice_rows).cast("long").alias("slice"))
+    rows = materialize(rows, f"{run_dir}/totals")
+    looks = rows.where("look")
+    heaviest = [F.col("total").desc(), F.col("item").asc()]
+
+    ends = rows.where("not look").groupBy(*by, "k", "slice", "item").agg(F.max("total").alias("total"))
+    ends = top_per_group(ends, [*by, "slice"], heaviest, F.col("k"), salt_on="item").drop("rank")
+    last = looks.agg(F.max("slice")).first()[0] or 0
+    levels = F.sequence(F.lit(0), F.lit(int(last).bit_length()))
+    runs = ends.select("*", F.explode(levels).alias("level")).withColumn("run", F.expr("shiftright(slice, level)"))
+    runs = runs.groupBy(*by, "k", "level", "run", "item").agg(F.max("total").alias("total"))
+    runs = top_per_group(runs, [*by, "level", "run"], heaviest, F.col("k"), salt_on="item").drop("rank", "k")
+
+    begins = looks.select(*by, "k", "slice").distinct()
+    cover = begins.select("*", F.explode(levels).alias("level")).withColumn("run", F.expr("shiftright(slice, level)"))
+    cover = cover.where("run % 2 = 1").withColumn("run", F.col("run") - 1)
+    start = cover.join(runs, [*by, "level", "run"]).groupBy(*by, "k", "slice", "item").agg(F.max("total").alias("total"))
+    start = materialize(top_per_group(start, [*by, "slice"], heaviest, F.col("k"), salt_on="item"), f"{run_dir}/starts")
+
+    # Calls that stay below a full list of the beginning change nothing.
+    full = start.where("rank = k").select(*by, "slice", F.col("total").alias("least"))
+    calls = rows.where("not look").join(begins.drop("k"), [*by, "slice"]).join(full, [*by, "slice"], "left").where(
+        F.col("least").isNull() | (F.col("total") >= F.col("least"))).drop("least")
+    start = start.select(*by, F.lit(-1).cast("long").alias("order"), F.lit(False).alias("look"), "item", "k", "total", "slice")
+    found = start.unionByName(calls).unionByName(looks).groupBy(*by, "slice").applyInPandas(_follow_list(), "order long, in_top boolean")
+    return looks.select("order", F.col("total").alias("count")).join(found, "order")
