@@ -103,6 +103,9 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     chosen = usable.select("lang", "order").withColumn("turn", turn).where(F.col("turn") <= per_language).drop("turn")
     # A few hundred keys per language, so they may be sent to every task; only the chosen texts move.
     sample = usable.join(F.broadcast(chosen), ["lang", "order"]).select("lang", "order", "text")
+    # Rows that repeat an id are chosen together: keep to the limit.
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", F.xxhash64("text")))
+    sample = sample.withColumn("turn", turn).where(F.col("turn") <= per_language).drop("turn")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -36,7 +36,8 @@ class Target:
 
     ``entropy`` is a share of the largest possible one (all sources equal),
     ``repeats`` the most passes over any source, ``budget`` the number of tokens
-    to emit (``None``: the fewest that use every document).
+    to emit (``None``: the fewest that use every document). A budget that would
+    take more passes than allowed is not used up.
     """
 
     entropy: float = 0.98
@@ -84,6 +85,11 @@ def find_exponent(sources: DataFrame, total: int, target: Target) -> float:
     return max(by_entropy, by_repeats)
 
 
+def deal_key(id_col: str, text_col: str) -> Column:
+    """What decides the block of a document; its text tells rows without an id apart."""
+    return F.xxhash64(F.col(id_col), text_of(text_col))
+
+
 def plan_mix(docs: DataFrame, target: Target, id_col: str, source_col: str, text_col: str, block_tokens: int,
              seed: int, steps: Steps) -> tuple[DataFrame, Column]:
     """``(source, block, pass_no, turn, place, stop, weight, exponent)`` and the column that deals a document to its block.
@@ -93,9 +99,9 @@ def plan_mix(docs: DataFrame, target: Target, id_col: str, source_col: str, text
     sources in their target weights. A pass visits the blocks in the order of
     ``turn``; those from ``stop`` on are left out (null: none).
     """
-    sizes = docs.select(F.col(source_col).alias("source"), F.col(id_col).alias("id"),
+    sizes = docs.select(F.col(source_col).alias("source"), deal_key(id_col, text_col).alias("key"),
                         word_count(text_col).cast("long").alias("tokens"))
-    hashed = F.xxhash64(F.lit(seed), F.col("id"))
+    hashed = F.xxhash64(F.lit(seed), F.col("key"))
     fine = steps.write(
         sizes.groupBy("source", F.pmod(hashed, F.lit(MOST_BLOCKS)).alias("slot")).agg(F.sum("tokens").alias("tokens")),
         "slots")
@@ -110,7 +116,7 @@ def plan_mix(docs: DataFrame, target: Target, id_col: str, source_col: str, text
     budget = target.budget if target.budget is not None else total * (r[1] or 1.0) * scale
     weights = sources.withColumn("weight", F.pow(share, F.lit(exponent)) / scale).select(
         F.col("source").alias("of"), "weight", F.col("tokens").alias("have"),
-        (F.col("weight") * F.lit(float(budget))).alias("quota"))
+        F.least(F.col("weight") * F.lit(float(budget)), F.col("tokens") * F.lit(float(target.repeats))).alias("quota"))
 
     block = F.pmod(F.pmod(hashed, F.lit(MOST_BLOCKS)), F.lit(blocks)).cast("int")
     dealt = fine.groupBy("source", F.pmod("slot", F.lit(blocks)).cast("int").alias("block")).agg(
@@ -157,7 +163,7 @@ def mix_sources(
     steps = Steps(docs, "mix-sources")
     plan, block = plan_mix(docs, target, id_col, source_col, text_col, block_tokens, seed, steps)
     plan = steps.write(plan, "plan")
-    keys = {"id": F.col(id_col), "source": F.col(source_col)}
+    keys = {"key": deal_key(id_col, text_col), "source": F.col(source_col)}
     if with_rows:
         # One row per source tells how far each pass goes, so whole documents need not be joined with blocks.
         stops = plan.groupBy("source", "pass_no").agg(F.min("stop").alias("stop")).groupBy(F.col("source").alias("of")).agg(
@@ -166,7 +172,8 @@ def mix_sources(
         rows = as_row(docs, **keys).join(stops, F.col("source").eqNullSafe(F.col("of"))).withColumn("block", block)
         uses = F.filter("passes", lambda p: p["stop"].isNull() | (F.xxhash64(F.lit(seed), p["pass_no"], "block") < p["stop"]))
         return rows.select("row", F.explode(uses)).select("row.*")
-    rows = docs.select(*[c.alias(n) for n, c in keys.items()], word_count(text_col).cast("long").alias("n_tokens"))
+    rows = docs.select(*[c.alias(n) for n, c in keys.items()], F.col(id_col).alias("doc_id"),
+                       word_count(text_col).cast("long").alias("n_tokens"))
     plan = plan.withColumnsRenamed({"source": "of", "block": "at"})
     used = rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (block == F.col("at")))
-    return used.select(F.col("id").alias("doc_id"), "source", "n_tokens", "pass_no", "place", "weight", "exponent")
+    return used.select("doc_id", "source", "n_tokens", "pass_no", "place", "weight", "exponent")

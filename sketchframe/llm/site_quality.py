@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +114,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, unfit: Column, id_col: str
     # The sample has at most 2 * per_class ids, so it may be sent to every task.
     chosen = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).join(
         F.broadcast(sample), F.col("id") == F.col("of")).select("id", "text", "unfit")
+    # Rows that repeat an id are chosen together: keep to the limit.
+    turn = F.row_number().over(Window.partitionBy("unfit").orderBy(F.xxhash64("id"), "id", F.xxhash64("text")))
+    chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= per_class).drop("turn")
     rows = sorted(chosen.collect())
     if len({r["unfit"] for r in rows}) < 2:
         return None

@@ -1,9 +1,10 @@
 """Scores texts with a language model by deleted interpolation.
 
 A text is its lower-cased words in a row and an end sign. Two kinds of estimate
-predict each word. One is the word's share of all words, with a little left for
-unseen ones. The other spells the word byte by byte, mixing the estimates of contexts of 0 to 4 bytes with an even
-spread, so that no word is impossible.
+predict each word. One is the word's share of all words, 0 for unseen ones. The
+other spells the word byte by byte, mixing the estimates of contexts of 0 to 4
+bytes with an even spread, so that no word is impossible. Each adds up to at
+most 1 over all words, and so does their mixture.
 
 How much weight each estimate gets depends on how often its context was seen.
 The weights of each such bucket are learned by expectation maximisation on
@@ -278,13 +279,14 @@ def _with_models(batches: Iterator[pa.RecordBatch], weights: np.ndarray | None)
                 yield model, batch.slice(at, min(500, hi - at))
 
 
-def _word_weights(spelled: DataFrame, words: DataFrame, floor: float) -> np.ndarray:
+def _word_weights(spelled: DataFrame, words: DataFrame, total: int) -> np.ndarray:
     """How far to trust a word's share, by bucket of the word before it.
 
     ``spelled(key, bucket, log_p)`` are words of texts to tune on. Their own
     occurrence is deleted from their count.
     """
-    share = F.round(4 * F.log10((F.col("n") - 0.9) / F.lit(floor))).alias("share")
+    rest = F.when(F.col("n") > 1, F.round(4 * F.log10((F.col("n") - 1) / F.lit(total))))
+    share = F.coalesce(rest, F.lit(-800.0)).alias("share")  # no other occurrence: next to nothing
     events = spelled.join(words, "key").groupBy("bucket", share, F.round(4 * F.col("log_p")).alias("log_p")).count().toArrow()
     if not events.num_rows:
         return np.full(BUCKETS, 0.5)
@@ -349,7 +351,7 @@ def score_texts(
             hashes, _, bucket, log_p = spell(model, [words_of(t) for t in part.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(bucket), pa.array(log_p)], ["key", "bucket", "log_p"])
 
-    trust = _word_weights(map_arrow(tuning, spell_words, "key long, bucket long, log_p double"), words, floor)
+    trust = _word_weights(map_arrow(tuning, spell_words, "key long, bucket long, log_p double"), words, total)
     schema = T.StructType([docs.select(F.col(id_col).alias("doc_id")).schema[0], *T.StructType.fromDDL(
         "held_out boolean, n_tokens long, n_known long, base_score double, score double,"
         "rare array<struct<key: long, bucket: tinyint, log_p: float>>").fields])
@@ -361,8 +363,8 @@ def score_texts(
             sizes, hit = np.array([len(t) for t in texts]), seen > 0
             of = np.repeat(np.arange(len(texts)), sizes)
             log_p += np.log10(1 - trust[bucket])
-            share = (seen[hit] + 0.1) / floor
-            base, known = np.log10(share), np.log10(trust[bucket[hit]] * share + 10.0 ** log_p[hit])
+            base = np.log10((seen[hit] + 0.1) / floor)
+            known = np.log10(trust[bucket[hit]] * seen[hit] / max(total, 1) + 10.0 ** log_p[hit])
             rare = pa.StructArray.from_arrays([
                 pa.array(hashes[~hit]), pa.array(bucket[~hit].astype(np.int8)), pa.array(log_p[~hit].astype(np.float32)),
             ], ["key", "bucket", "log_p"])
@@ -377,12 +379,15 @@ def score_texts(
                 pa.ListArray.from_arrays(pa.array(ends), rare)], schema.names)
 
     scored = steps.write(map_arrow(_beside(rows, tables), score, schema).withColumn("row_id", F.monotonically_increasing_id()), "scored")
-    share = (F.coalesce("n", F.lit(0)) + 0.1) / F.lit(floor)
+    count = F.coalesce("n", F.lit(0))
+    known = F.col("rare.log_p").cast("double")
     weight = F.element_at(F.array(*[F.lit(float(t)) for t in trust]), F.col("rare.bucket") + 1)
     rest = scored.select("row_id", F.explode("rare").alias("rare")).withColumn("key", F.col("rare.key"))
     rest = rest.join(words, "key", "left").groupBy("row_id").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(share)).alias("more_base"),
-        F.sum(F.log10(weight * share + F.pow(F.lit(10.0), F.col("rare.log_p").cast("double")))).alias("more_score"))
+        F.count("n").alias("more_known"), F.sum(F.log10((count + 0.1) / F.lit(floor))).alias("more_base"),
+        # A long unseen word may be too unlikely for a power of ten.
+        F.sum(F.when(count == 0, known).otherwise(F.log10(weight * count / F.lit(max(total, 1)) + F.pow(F.lit(10.0), known)))).alias(
+            "more_score"))
     return scored.drop("rare").join(rest, "row_id", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

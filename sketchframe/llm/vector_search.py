@@ -6,7 +6,8 @@ small neural network then learns in which parts the neighbours of a vector lie.
 It files every vector under its most probable part and sends every query to as
 many of the most probable parts as it takes to find the wanted share of true
 neighbours; that number is measured on vectors kept back from training. Within
-the parts, the query is compared exactly.
+the parts, the query is compared exactly. A query whose parts hold too few
+vectors goes on to all others.
 
 Parts are searched in blocks: a part however large, or one that holds a vector
 repeated a million times, is spread over many tasks, and so are its queries.
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 
 from sketchframe.llm.frames import Steps, map_arrow
 
-SAMPLE = 6000  # vectors that the partition is learned from
+SAMPLE = 6000  # vectors that the partition is learned from, at least
+SAMPLE_SHARE = 64  # from large tables, one vector in so many
+MOST_SAMPLE = 1 << 16
 PART_ROWS = 800  # vectors of the table per part, as long as the sample allows
-MOST_PARTS = 64
+PART_SAMPLE = 80  # vectors of the sample per part
 LINKS = 10
 BLOCK_ROWS = 1 << 14
 RECALL = 0.97  # on the vectors kept back; the table itself is denser, so its recall is no lower
@@ -106,7 +109,7 @@ def fit_router(vectors: np.ndarray, rows: int, k: int, recall: float = RECALL, h
     """Learn the parts from a sample of a table of ``rows`` vectors."""
     x = _unit(vectors.astype(np.float32))
     kept_back = np.arange(len(x)) % 8 == 7
-    parts = max(1, min(MOST_PARTS, rows // PART_ROWS, int((~kept_back).sum()) // 4))
+    parts = max(1, min(rows // PART_ROWS, int((~kept_back).sum()) // PART_SAMPLE))
     dice = np.random.default_rng(0)
     inner = dice.normal(0, (2 / x.shape[1]) ** 0.5, (x.shape[1] + 1, hidden)).astype(np.float32)
     outer = np.zeros((hidden + 1, parts), np.float32)
@@ -203,39 +206,49 @@ def nearest(
     """
     steps = Steps(table, "nearest")
     rows = usable_vectors(table, id_col, vector_col).withColumn("vec_id", F.col("vec_id").cast("long"))
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()
     total = rows.count()
+    sample = max(sample, min(total // SAMPLE_SHARE, MOST_SAMPLE))
+    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()
     router = fit_router(np.array([r["vector"] for r in chosen]), total, k) if chosen else None
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Iterator[pa.RecordBatch], visits: int | None) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
-                ranked = router.rank(_unit(_matrix(b.column(1)).astype(np.float32)))[:, :router.visits]
+                ranked = router.rank(_unit(_matrix(b.column(1)).astype(np.float32)))[:, :visits]
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0), b.column(1), pa.array(list(ranked.astype(np.int32)), pa.list_(pa.int32()))],
                     ["vec_id", "vector", "parts"])
 
-    filed = steps.write(map_arrow(rows, route, "vec_id long, vector array<double>, parts array<int>"), "filed")
-    part = F.element_at("parts", 1)
-    queries = steps.write(filed.where(is_query), "queries")
-    # Blocks per part, for its rows and for the queries sent to it: a few numbers for each of at most 64 parts.
-    blocks = filed.groupBy(part.alias("part")).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("row_blocks"))
-    sent = queries.select(F.explode("parts").alias("part")).groupBy("part").agg(
-        F.ceil(F.count(F.lit(1)) / block_rows).alias("query_blocks"))
-    plan = F.broadcast(steps.write(blocks.join(sent, "part"), "plan"))
-
-    def dealt(column: str, own: str, other: str, frame: DataFrame) -> DataFrame:
-        """Each row goes to one block of its own side and meets every block of the other."""
-        mine = F.pmod(F.xxhash64("vec_id", F.lit(own)), F.col(own)).alias(own)
-        return frame.join(plan, "part").select("part", F.col("vec_id").alias(column), "vector", mine,
-                                               F.explode(F.sequence(F.lit(1), F.col(other))).alias(other))
-
-    left = dealt("query_id", "query_blocks", "row_blocks", queries.select("vec_id", "vector", F.explode("parts").alias("part")))
-    right = dealt("vec_id", "row_blocks", "query_blocks", filed.select("vec_id", "vector", part.alias("part")))
-    left = left.withColumn("row_blocks", F.col("row_blocks") - 1)
-    right = right.withColumn("query_blocks", F.col("query_blocks") - 1)
-    keys = ["part", "query_blocks", "row_blocks"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        lambda a, b: _best(a, b, k), "query_id long, vec_id long, score double")
+    routed = "vec_id long, vector array<double>, parts array<int>"
+    filed = map_arrow(rows, lambda batches: route(batches, 1), routed)
+    filed = steps.write(filed.select("vec_id", "vector", F.element_at("parts", 1).alias("part")), "filed")
+    queries = steps.write(map_arrow(filed.where(is_query).drop("part"), lambda batches: route(batches, None), routed), "queries")
+    blocks = filed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("row_blocks"))
+
+    def search(asked: DataFrame, name: str) -> DataFrame:
+        """The best rows for each of ``asked(vec_id, vector, part)`` in that part."""
+        # Blocks per part, for its rows and for the queries sent to it: a few numbers for each part.
+        sent = asked.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("query_blocks"))
+        plan = F.broadcast(steps.write(blocks.join(sent, "part"), f"plan-{name}"))
+
+        def dealt(column: str, own: str, other: str, frame: DataFrame) -> DataFrame:
+            """Each row goes to one block of its own side and meets every block of the other."""
+            mine = F.pmod(F.xxhash64("vec_id", F.lit(own)), F.col(own)).alias(own)
+            return frame.join(plan, "part").select("part", F.col("vec_id").alias(column), "vector", mine,
+                                                   F.explode(F.sequence(F.lit(1), F.col(other))).alias(other))
+
+        left = dealt("query_id", "query_blocks", "row_blocks", asked).withColumn("row_blocks", F.col("row_blocks") - 1)
+        right = dealt("vec_id", "row_blocks", "query_blocks", filed).withColumn("query_blocks", F.col("query_blocks") - 1)
+        keys = ["part", "query_blocks", "row_blocks"]
+        found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+            lambda a, b: _best(a, b, k), "query_id long, vec_id long, score double")
+        return steps.write(found, name)
+
+    visits = router.visits if router else 1
+    found = search(queries.select("vec_id", "vector", F.explode(F.slice("parts", 1, visits)).alias("part")), "found")
+    enough = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
+    short = queries.join(enough, "vec_id", "left_anti").select(
+        "vec_id", "vector", F.explode(F.slice("parts", visits + 1, 1 << 20)).alias("part"))
+    found = found.unionByName(search(short, "found-elsewhere"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

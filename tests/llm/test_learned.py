@@ -7,11 +7,13 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sketchframe.llm import language_id
 from sketchframe.llm.language_id import codewords, identify_languages, learn_languages
 from sketchframe.llm.site_quality import drop_unfit, judge_quality
 from sketchframe.llm.text_scoring import ByteModel, byte_weights, gram_shares, score_texts, stretches, words_of
@@ -42,6 +44,16 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_repeated_ids_keep_to_the_sample_limit(spark, monkeypatch):
+    dice = random.Random(3)
+    docs = spark.createDataFrame([(None if i % 2 else 5, _text(dice, lang), lang) for i in range(300) for lang in ("aa", "bb")],
+                                 "doc_id long, text string, lang string")
+    taught = []
+    monkeypatch.setattr(language_id, "fit_model", lambda features, languages: taught.extend(languages))
+    learn_languages(docs, per_language=20)
+    assert Counter(taught) == {"aa": 20, "bb": 20}
+
+
 def test_without_examples_every_language_is_unknown(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
     assert learn_languages(docs) is None
@@ -128,10 +140,23 @@ def test_scores_match_counts_and_beat_them_on_unseen_texts(spark):
         want[i, out(i), len(ws), sum(counts[w] > 0 for w in ws), total, round(base, 6)] += 1
     assert Counter((*tuple(r)[:5], round(r.base_score, 6)) for r in got) == want
     unseen = [r for r in got if r.held_out]
-    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+    # Word counts alone are no distribution over all words until unseen ones are spelled out, here with even bytes.
+    spelled = sum((len(w) + 1) * math.log10(1 / 256) for (i, _, _), ws in zip(rows, words) if out(i) for w in ws if not counts[w])
+    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + spelled / 2
     assert score_texts(docs.where("false"), F.lit(2)).collect() == []
 
 
+def test_probabilities_of_all_words_stay_within_one(spark):
+    """Every word of up to three of the letters a and b, and the end sign, as the first word of a text."""
+    words = ["".join(w) for n in (1, 2, 3) for w in product("ab", repeat=n)]
+    learned = [(i, " ".join(random.Random(i).choices(words[:9], k=6))) for i in range(200)]
+    docs = spark.createDataFrame([*learned, *[(1000 + i, w) for i, w in enumerate(["", *words])]], "doc_id long, text string")
+    fold = F.when(F.col("doc_id") >= 1000, 0).when(F.col("doc_id") % 7 == 0, 1).otherwise(2)
+    scores = {r.doc_id: r.score for r in score_texts(docs, fold).where("held_out").collect()}
+    # A text is its word and the end sign, so these texts exclude each other.
+    assert 0.001 < sum(10 ** s for s in scores.values()) <= 1
+
+
 def _vectors(n, seed=6):
     dice = np.random.default_rng(seed)
     return dice.normal(size=(20, 16))[dice.integers(0, 20, n)] * 2 + dice.normal(size=(n, 16))
@@ -161,6 +186,16 @@ def test_neighbours_are_found_and_scored_exactly(spark, block_rows):
     assert [f[1] for f in sorted(got[100])] == [101, 102, 103, 104, 105]
 
 
+def test_every_query_is_answered_where_most_vectors_are_equal(spark):
+    dice = np.random.default_rng(8)
+    x = np.ones((4000, 16)) + dice.normal(size=(4000, 16)) * 1e-6
+    odd = np.arange(0, 4000, 500)
+    x[odd] = dice.normal(size=(len(odd), 16)) * 5
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    times = Counter(r.query_id for r in nearest(table, F.col("vec_id") % 50 == 0).collect())
+    assert times == dict.fromkeys(range(0, 4000, 50), 5)
+
+
 def test_router_visits_few_parts_of_clustered_vectors():
     router = fit_router(_vectors(4000), 40_000, 5)
     assert router.outer.shape[1] > 30 and router.visits < router.outer.shape[1] / 2

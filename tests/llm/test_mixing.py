@@ -36,10 +36,18 @@ def test_every_document_is_used_and_scarce_sources_repeat(spark):
     assert first["small"] / sum(first.values()) == pytest.approx(by_source["small"] / len(used), rel=0.3)
 
 
+def test_a_budget_is_met_by_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, f"word {i} " * 5, "a", 0) for i in range(1000)], COLUMNS)
+    used = mix_sources(docs, Target(repeats=5, budget=5500), block_tokens=40).collect()
+    assert sum(r.n_tokens for r in used) == pytest.approx(5500, abs=100)
+
+
 def test_entropy_and_budget(spark):
     docs = _docs(spark, {"a": 800, "b": 200})
     even = mix_sources(docs, Target(entropy=1.0, repeats=10, budget=4000), block_tokens=40).collect()
     assert Counter(r.source for r in even)["a"] == pytest.approx(200, rel=0.05)
+    most = mix_sources(docs, Target(entropy=1.0, repeats=2, budget=100_000), block_tokens=40).collect()
+    assert set(Counter(r.doc_id for r in most).values()) == {2} and len(most) == 2000
     natural = mix_sources(docs, Target(entropy=0.1, repeats=10)).collect()
     assert {r.exponent for r in natural} == {1.0} and len(natural) == 1000
 
