@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from random import Random
 
-from pyspark.sql import functions as F
-
 from sketchframe.operators.bloom import bloom_present_since
 from sketchframe.operators.topk import topk_replay
 from sketchframe.plans import common
