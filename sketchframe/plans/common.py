@@ -47,10 +47,10 @@ def counter_names(spark: SparkSession, folder: str) -> DataFrame:
     return r.where((F.col("status") == "ok") & F.col("family").isin("cms", "topk")).select("sketch_name", "family")
 
 
-def counter_row_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Every counter_increments row with ``reason`` (null when accepted) and ``family``."""
+def counter_row_status(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """Every counter_increments row with ``reason`` (null when accepted), ``family`` and the columns ``more``."""
     inc = read_table(spark, folder, "counter_increments").select(
-        "msg_id", "sketch_name", "seq", "event_ts", "item", "increment")
+        "msg_id", "sketch_name", "seq", "event_ts", "item", "increment", *more)
     names = counter_names(spark, folder)
     x = inc.join(names, "sketch_name", "left")
     reason = (
