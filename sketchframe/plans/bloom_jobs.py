@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchframe.functions.hashing import item_key, utc_day
+from sketchframe.functions.hashing import item_key
 from sketchframe.operators.bloom import bloom_add, bloom_build, bloom_info, bloom_probe, empty_bloom
 from sketchframe.operators.recent import seen_recently
 from sketchframe.operators.sketch import Sketch
@@ -265,9 +265,9 @@ def daily_update(spark: SparkSession, folder: str, state_dir: str, stop_after: i
     """
     spec_params = bloom_spec_params(spark, folder)
     calls = call_status(bloom_calls(read_table(spark, folder, "bloom_adds")), spec_params)
-    calls = calls.withColumn("day", utc_day("event_ts"))
-    applied = calls.where(F.col("reason").isNull())
-    params = filter_params(spec_params, applied)
+    inputs = new_run_dir(spark, "bloom_daily_inputs")
+    applied = common.stored_by_day(calls.where(F.col("reason").isNull()).drop("reason"), f"{inputs}/calls")
+    params = materialize(filter_params(spec_params, applied), f"{inputs}/params")
     days = [r["day"] for r in applied.select("day").distinct().orderBy("day").collect()]
     start = empty_bloom(params, KEY)
     sk = start.with_frames(start.meta.limit(0), start.cells)

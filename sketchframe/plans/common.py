@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from sketchframe.functions.hashing import utc_day
 from sketchframe.sources.logs import counter_calls, read_table
 from sketchframe.sources.specs import resolve_specs, valid_specs
 
@@ -73,3 +75,9 @@ def accepted_counter_calls(spark: SparkSession, folder: str, family: str) -> Dat
     """Accepted logical calls of one family (``cms`` or ``topk``), one per (name, seq)."""
     rows = counter_row_status(spark, folder).where(F.col("reason").isNull() & (F.col("family") == family))
     return counter_calls(rows.drop("reason", "family"))
+
+
+def stored_by_day(calls: DataFrame, path: str) -> DataFrame:
+    """``calls`` written under ``path`` by the UTC ``day`` of their event time, so that a day reads only its own."""
+    calls.withColumn("day", utc_day("event_ts")).write.partitionBy("day").parquet(path)
+    return calls.sparkSession.read.schema(StructType([*calls.schema.fields, StructField("day", DateType())])).parquet(path)

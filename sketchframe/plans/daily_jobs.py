@@ -25,9 +25,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from sketchframe.functions.hashing import utc_day
 from sketchframe.operators.bloom import bloom_add, empty_bloom
 from sketchframe.operators.cms import cms_add, empty_cms
 from sketchframe.operators.cuckoo import cuckoo_apply, empty_cuckoo
@@ -52,37 +50,31 @@ class FamilyLog:
     params: DataFrame | None = None
 
 
-def _by_day(calls: DataFrame, path: str) -> DataFrame:
-    """Write calls partitioned by the UTC day of their event time."""
-    calls.withColumn("day", utc_day("event_ts")).write.partitionBy("day").parquet(path)
-    return calls.sparkSession.read.schema(StructType([*calls.schema.fields, StructField("day", DateType())])).parquet(path)
-
-
 def family_log(spark: SparkSession, folder: str, family: str, run: str) -> FamilyLog:
     """One family's logical calls with their decision, written once for the whole run."""
     if family == "bloom":
         spec = bloom_jobs.bloom_spec_params(spark, folder)
-        calls = _by_day(bloom_jobs.call_status(bloom_calls(read_table(spark, folder, "bloom_adds")), spec), run)
+        calls = common.stored_by_day(bloom_jobs.call_status(bloom_calls(read_table(spark, folder, "bloom_adds")), spec), run)
         params = materialize(bloom_jobs.filter_params(spec, calls.where("reason is null")), f"{run}-params")
         return FamilyLog("filter_name", calls, empty_bloom(spec, ["filter_name"]), params)
     if family == "cuckoo":
         spec = cuckoo_jobs.cuckoo_spec_params(spark, folder)
         rows = cuckoo_calls(read_table(spark, folder, "cuckoo_changes")).drop("nop")
-        calls = _by_day(cuckoo_jobs.change_status(rows, spec), run)
+        calls = common.stored_by_day(cuckoo_jobs.change_status(rows, spec), run)
         params = materialize(cuckoo_jobs.filter_params(spec, calls.where("reason is null")), f"{run}-params")
         return FamilyLog("filter_name", calls, empty_cuckoo(spec, ["filter_name"]), params)
     if family == "tdigest":
         # Copies of a rejected sample are one call too.
         samples = logical_calls(tdigest_jobs.sample_status(spark, folder), ["digest_name", "event_ts", "value"], "sample_id")
         start = empty_tdigest(tdigest_jobs.digest_params(spark, folder), ["digest_name"])
-        return FamilyLog("digest_name", _by_day(samples, run), start)
+        return FamilyLog("digest_name", common.stored_by_day(samples, run), start)
     rows = logical_calls(common.counter_row_status(spark, folder), ["sketch_name", "seq"], "msg_id")
     if family == "topk":
         start = empty_topk(common.topk_params(spark, folder), ["sketch_name"])
-        return FamilyLog("sketch_name", _by_day(rows.where(F.col("family") == "topk"), run), start)
+        return FamilyLog("sketch_name", common.stored_by_day(rows.where(F.col("family") == "topk"), run), start)
     # Increments naming no valid Count-Min or Top-K sketch are counted with the Count-Min log.
     rows = rows.where(F.col("family").isNull() | (F.col("family") == "cms"))
-    return FamilyLog("sketch_name", _by_day(rows, run), empty_cms(common.cms_dims(spark, folder), ["sketch_name"]))
+    return FamilyLog("sketch_name", common.stored_by_day(rows, run), empty_cms(common.cms_dims(spark, folder), ["sketch_name"]))
 
 
 def _apply_day(family: str, log: FamilyLog, sk: Sketch, todays: DataFrame, work: str) -> tuple[Sketch, DataFrame | None]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sketchframe.functions.hashing import utc_day, utc_hour
+from sketchframe.functions.scan import ordered_scan
 from sketchframe.operators.sketch import Sketch
 from sketchframe.operators.tdigest import (
     cdf_expr,
@@ -218,15 +219,17 @@ def tdigest_reset_job(spark: SparkSession, folder: str) -> DataFrame:
     cmds = read_table(spark, folder, "key_commands").where(F.upper(F.trim("command")) == "TDIGEST.RESET")
     params = digest_params(spark, folder)
     s = accepted_samples(spark, folder)
-    nxt = F.lead("issued_at").over(Window.partitionBy("target_name").orderBy("issued_at", "command_id"))
     known = params.select(F.col("digest_name").alias("target_name"), F.lit(True).alias("_ok"))
-    c = cmds.join(known, "target_name", "left").withColumn("_next", nxt)
-    after = (F.col("event_ts") > F.col("issued_at")) & (F.col("_next").isNull() | (F.col("event_ts") <= F.col("_next")))
-    counted = (
-        c.join(s.select(F.col("digest_name").alias("target_name"), "event_ts"), "target_name", "left")
-        .groupBy("command_id", "target_name", "_ok")
-        .agg(F.sum(F.when(after, 1).otherwise(0)).alias("after_n"))
-    )
+    number = F.row_number().over(Window.partitionBy("target_name").orderBy("issued_at", "command_id"))
+    c = cmds.join(known, "target_name", "left").withColumn("_reset", number.cast("long"))
+    # One scan in time order gives each sample the last reset before it; a sample of the same instant comes first.
+    resets = c.select(F.col("target_name").alias("digest_name"), (F.unix_micros("issued_at") * 2 + 1).alias("_at"), "_reset")
+    timed = s.join(resets.select("digest_name").distinct(), "digest_name", "left_semi").select(
+        "digest_name", (F.unix_micros("event_ts") * 2).alias("_at"), F.lit(None).cast("long").alias("_reset"))
+    timed = ordered_scan(timed.unionByName(resets), ["digest_name"], "_at", F.lit(0), F.col("_reset"))
+    after = timed.where("_reset is null and _M is not null").groupBy(
+        F.col("digest_name").alias("target_name"), F.col("_M").alias("_reset")).agg(F.count(F.lit(1)).alias("after_n"))
+    counted = c.join(after, ["target_name", "_reset"], "left").fillna(0, ["after_n"])
     last = cmds.groupBy(F.col("target_name").alias("digest_name")).agg(F.max("issued_at").alias("_last"))
     kept = s.join(last, "digest_name", "left").where(F.col("_last").isNull() | (F.col("event_ts") > F.col("_last")))
     save(tdigest_add(empty_tdigest(params, KEY), kept.drop("_last"), "value"), f"{run}/state/tdigest")
