@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sketchframe.session import materialize, new_run_dir
+from sketchframe.session import new_run_dir
 
 # Words are separated by these characters only: space, tab, line feed, vertical tab, form feed, return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -27,8 +27,10 @@ class Steps:
     def __init__(self, df: DataFrame, job: str) -> None:
         self._root = new_run_dir(df.sparkSession, job)
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, f"{self._root}/{name}")
+    def write(self, df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
+        """``df`` written and read back; ``codec`` replaces the session's compression."""
+        df.write.parquet(f"{self._root}/{name}", compression=codec)
+        return df.sparkSession.read.parquet(f"{self._root}/{name}")
 
 
 def as_row(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,7 +115,7 @@ class ByteModel:
 
     @staticmethod
     def of(grams: np.ndarray, shares: np.ndarray, buckets: np.ndarray, weights: np.ndarray | None = None) -> ByteModel:
-        """A model of rows of :func:`gram_shares`; without ``weights`` they are even."""
+        """A model of grams from :func:`unpacked`; without ``weights`` they are even."""
         if weights is None:
             weights = np.full((CONTEXT_BUCKETS, LONGEST + 2), 1 / (LONGEST + 2))
         order = np.argsort(grams)
@@ -173,20 +174,28 @@ def byte_weights(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def gram_shares(grams: DataFrame) -> DataFrame:
-    """``context, gram, share, bucket`` for all context lengths, from the counts ``(key, n)`` of whole grams.
+    """``context, following, shares, bucket`` for all context lengths, from the counts ``(key, n)`` of whole grams.
 
-    ``share`` is the maximum likelihood estimate of the last byte of ``gram``
-    after ``context``, and ``bucket`` tells how often that context was seen.
+    ``shares`` are the maximum likelihood estimates of the bytes ``following``
+    the ``context``, and ``bucket`` tells how often that context was seen.
     """
     endings = F.array(*[ending(F.col("key"), n + 1) for n in range(LONGEST + 1)])
     every = grams.select(F.explode(endings).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
-    every = every.withColumn("context", F.shiftright("gram", 8))
-    seen = every.groupBy("context").agg(F.sum("n").alias("seen"))
-    return every.join(seen, "context").select(
-        "context", "gram", (F.col("n") / F.col("seen")).cast("float").alias("share"),
+    following = F.struct(F.col("gram").bitwiseAND(255).cast("smallint").alias("byte"), "n")
+    # At most 256 bytes can follow a context.
+    contexts = every.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("seen"), F.collect_list(following).alias("all"))
+    return contexts.select(
+        "context", F.col("all.byte").alias("following"), F.transform("all", lambda f: (f.n / F.col("seen")).cast("float")).alias("shares"),
         F.floor(F.log2(F.col("seen") + 1)).cast("tinyint").alias("bucket"))
 
 
+def unpacked(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The grams in rows of :func:`gram_shares`, with their shares and buckets."""
+    sizes = pc.list_value_length(rows["following"]).to_numpy()
+    grams = np.repeat(rows["context"].to_numpy() << 8, sizes) + pc.list_flatten(rows["following"]).to_numpy()
+    return grams, pc.list_flatten(rows["shares"]).to_numpy(), np.repeat(rows["bucket"].to_numpy(), sizes)
+
+
 @dataclass(frozen=True)
 class FrequentWords:
     """Counts of the frequent words, by sorted hash, among ``total`` words."""
@@ -271,7 +280,7 @@ def _with_models(batches: Iterator[pa.RecordBatch], weights: np.ndarray | None)
             if parts[lo] != part:
                 part, held, model = parts[lo], [(np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros(0, np.int8))], None
             if not is_text[lo]:
-                held.append(tuple(batch.column(c).slice(lo, hi - lo).to_numpy() for c in ("gram", "share", "bucket")))
+                held.append(unpacked(batch.select(["context", "following", "shares", "bucket"]).slice(lo, hi - lo)))
                 continue
             if model is None:
                 model, held = ByteModel.of(*map(np.concatenate, zip(*held)), weights), []
@@ -317,7 +326,7 @@ def score_texts(
     steps = Steps(docs, "score-texts")
     role = F.when(fold == 0, _TEST).when(fold == 1, _TUNE).otherwise(_LEARN)
     rows = docs.select(F.col(text_col).cast("string").alias("text"), role.alias("role"), F.col(id_col).alias("doc_id"))
-    rows = _dealt(steps.write(rows.withColumn("source", F.spark_partition_id()), "texts"))
+    rows = _dealt(steps.write(rows.withColumn("source", F.spark_partition_id()), "texts", "zstd"))
 
     counted = map_arrow(rows.select("text", "role", "part"), _count, "kind int, part int, key long, n long")
     counts = steps.write(counted.groupBy("kind", "part", "key").agg(F.sum("n").alias("n")), "counts")
@@ -330,7 +339,7 @@ def score_texts(
     contexts = F.array(*[ending(F.col("key"), n) for n in range(LONGEST + 1)])
     needed = counts.where(F.col("kind") == _CONTEXT).select("part", F.explode(contexts).alias("context")).distinct()
     shares = gram_shares(counts.where(F.col("kind") == _GRAM).select("key", "n"))
-    tables = steps.write(needed.join(shares, "context").select("part", "gram", "share", "bucket"), "tables")
+    tables = steps.write(needed.join(shares, "context").select("part", *shares.columns), "tables", "zstd")
     tuning = _beside(rows.where(F.col("role") == _TUNE).select("part", "text"), tables.where("part % 2 = 1"))
 
     def count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

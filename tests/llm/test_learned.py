@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sketchframe.llm import language_id
 from sketchframe.llm.language_id import codewords, identify_languages, learn_languages
 from sketchframe.llm.site_quality import drop_unfit, judge_quality
-from sketchframe.llm.text_scoring import ByteModel, byte_weights, gram_shares, score_texts, stretches, words_of
+from sketchframe.llm.text_scoring import ByteModel, byte_weights, gram_shares, score_texts, stretches, unpacked, words_of
 from sketchframe.llm.vector_search import fit_router, nearest
 
 SYLLABLES = {"aa": ["the", "ing", "and", "wh"], "bb": ["eau", "oux", "que", "le"], "cc": ["sch", "ung", "der", "keit"]}
@@ -98,15 +98,15 @@ def test_dropping_unfit_rows_tells_repeated_ids_apart(spark):
 
 def _model(spark, grams):
     rows = gram_shares(spark.createDataFrame(list(grams.items()), "key long, n long")).toArrow()
-    return rows, ByteModel.of(*[rows[c].to_numpy() for c in ("gram", "share", "bucket")])
+    return rows, ByteModel.of(*unpacked(rows))
 
 
 def test_estimates_form_a_distribution(spark):
     texts = [words_of("some words and more words"), words_of("")]
     rows, model = _model(spark, Counter(int(g) for _, grams in stretches(texts) for g in grams))
     sums = Counter()
-    for context, share in zip(rows["context"].to_pylist(), rows["share"].to_pylist()):
-        sums[context] += share
+    for context, shares in zip(rows["context"].to_pylist(), rows["shares"].to_pylist()):
+        sums[context] += sum(shares)
     assert np.allclose(list(sums.values()), 1, atol=1e-5)
     weights = byte_weights(*[a.astype(t) for a, t in zip(model.events(texts), (np.int64, float))])
     assert np.allclose(weights.sum(axis=1), 1)
