@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sketchframe.functions.hashing import base_hashes
-from sketchframe.operators.bloom import bits_of, explode_positions, n_bits_expr, n_hashes_expr
+from sketchframe.operators.bits import all_set, packed, ranges_of
+from sketchframe.operators.bloom import n_bits_expr, n_hashes_expr
 from sketchframe.session import materialize
 
 SLICES = 4
@@ -35,21 +36,18 @@ def seen_recently(calls: DataFrame, rates: DataFrame, name: str, key: str, order
     h1, h2 = base_hashes(F.col("_key"))
     first = materialize(first.withColumn("_h1", h1).withColumn("_h2", h2), f"{run}/first")
     rate = F.col("error_rate") / SLICES
-    sizes = materialize(
-        first.groupBy(name, "slice").agg(F.count(F.lit(1)).alias("n")).join(rates, name)
-        .select(name, "slice", n_bits_expr(F.greatest("n", F.lit(LEAST)), rate).alias("n_bits"), n_hashes_expr(rate).alias("n_hashes")), f"{run}/sizes")
-    places = explode_positions(first.join(sizes, [name, "slice"])).select(name, "slice", "word", "_bit", "_first")
-    bits = materialize(places.groupBy(name, "slice", "word", "_bit").agg(F.min("_first").alias("_set")), f"{run}/bits")
+    sizes = first.groupBy(name, "slice").agg(F.count(F.lit(1)).alias("n")).join(rates, name).select(
+        name, "slice", "n", n_bits_expr(F.greatest("n", F.lit(LEAST)), rate).alias("n_bits"), n_hashes_expr(rate).alias("n_hashes"))
+    sizes = materialize(sizes.withColumns({"_ranges": ranges_of(F.col("n")), "_parts": F.lit(1).cast("long")}).drop("n"), f"{run}/sizes")
 
     asked = first.withColumn("_of", F.col("slice")).withColumn("slice", F.explode(F.sequence(F.col("slice") - SLICES + 1, "slice")))
-    asked = explode_positions(asked.join(sizes, [name, "slice"])).join(bits, [name, "slice", "word", "_bit"], "left")
-    held = asked.groupBy(name, "_key", F.col("_of"), "slice").agg(
-        F.bool_and(F.coalesce(F.col("_set") < F.col("_first"), F.lit(False))).alias("_held"))
-    held = held.where("_held").select(name, "_key", F.col("_of").alias("slice")).distinct().withColumn("_known", F.lit(True))
-    first = first.select(name, "_key", "slice", "_first").join(held, [name, "_key", "slice"], "left")
+    asked = asked.drop("_key").join(sizes, [name, "slice"]).withColumns({
+        "layer": F.col("slice"), "_block": F.col("slice"), "_when": F.col("_first"), "_sets": F.col("slice") == F.col("_of"), "_asks": F.lit(True)})
+    held = all_set(asked, None, [name], ["_first"]).withColumn("_known", F.lit(True))
+    answered = first.select(name, "_key", "slice", "_first").join(held, [name, "_first"], "left")
     seen = F.col("_known").isNotNull() | (F.col(order) > F.col("_first"))
-    replies = calls.join(first, [name, "_key", "slice"]).select(name, order, seen.alias("seen"))
+    replies = calls.join(answered, [name, "_key", "slice"]).select(name, order, seen.alias("seen"))
 
     last = sizes.groupBy(name).agg(F.max("slice").alias("_last"))
-    live = bits.withColumn("layer", F.col("slice")).join(last, name).where(F.col("slice") > F.col("_last") - SLICES)
-    return replies, bits_of(live, [name]).withColumnRenamed("layer", "slice")
+    live = first.join(last, name).where(F.col("slice") > F.col("_last") - SLICES).join(sizes, [name, "slice"])
+    return replies, packed(live.withColumn("layer", F.col("slice")), [name]).withColumnRenamed("layer", "slice")

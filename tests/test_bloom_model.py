@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from sketchframe.operators import bits
 from sketchframe.operators.bloom import bloom_add, bloom_probe, empty_bloom, layer_meta, with_hashes
 from sketchframe.session import new_run_dir
 from sketchframe.sources.store import materialize_sketch
@@ -118,3 +119,21 @@ def test_filter_of_seventy_layers_has_no_false_negative(spark):
     assert all(r["maybe"] for r in bloom_probe(sk, calls, "key", ["seq"]).collect())
     _, again = bloom_add(sk, calls.withColumn("seq", F.col("seq") + 1000), "key", "seq", run + "/b3")
     assert again.where("is_new").isEmpty()
+
+
+def test_replies_do_not_depend_on_how_layers_are_cut(spark, monkeypatch):
+    """Layers cut into ranges of bits, and asked in parts, answer like the sequential model."""
+    monkeypatch.setattr(bits, "RANGE_BITS", 256)
+    monkeypatch.setattr(bits, "PART_ROWS", 8)
+    params = spark.createDataFrame(
+        [("a", 5, 0.2, 1, True), ("b", 60, 0.3, 2, True), ("c", 70, 0.25, 2, False)],
+        "f string, capacity long, error_rate double, expansion int, scaling boolean")
+    rows = [(f, 3 * i, f"item-{i % 170}".encode()) for f in "abc" for i in range(200)]
+    calls = spark.createDataFrame(rows, "f string, seq long, key binary")
+    run = new_run_dir(spark, "test-bloom-ranges")
+    sk, first = bloom_add(empty_bloom(params, ["f"]), calls.where("seq < 240"), "key", "seq", run + "/b1")
+    sk = materialize_sketch(sk, run + "/state")
+    _, second = bloom_add(sk, calls.where("seq >= 240"), "key", "seq", run + "/b2")
+    got = {(r["f"], r["seq"]): (r["is_new"], r["rejected"]) for r in first.unionByName(second).collect()}
+    hashes = {bytes(r["key"]): (r["_h1"], r["_h2"]) for r in with_hashes(calls, "key").select("key", "_h1", "_h2").distinct().collect()}
+    assert got == _model(rows, hashes, _layer_sizes(spark, params, 40), {"a": True, "b": True, "c": False})
