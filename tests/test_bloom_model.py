@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from sketchframe.operators import bits
+from sketchframe.operators import bits, bloom
 from sketchframe.operators.bloom import bloom_add, bloom_probe, empty_bloom, layer_meta, with_hashes
 from sketchframe.session import new_run_dir
 from sketchframe.sources.store import materialize_sketch
 
 
+@pytest.fixture(autouse=True, params=["gathered", "spread", "both"])
+def how_filters_are_added(request, monkeypatch):
+    """Every test holds for filters that one task takes whole, for those spread over tasks, and for a mixture."""
+    monkeypatch.setattr(bloom, "WHOLE_CALLS", {"gathered": 1 << 20, "spread": 0, "both": 35}[request.param])
+
+
 def _layer_sizes(spark, params, n_layers):
     rows = []
     for layer in range(n_layers):
