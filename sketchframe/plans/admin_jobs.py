@@ -14,7 +14,7 @@ from sketchframe.plans import bloom_jobs, cms_jobs, common, cuckoo_jobs, tdigest
 from sketchframe.session import materialize, new_run_dir, path_exists
 from sketchframe.sources.logs import bloom_calls, cuckoo_calls, logical_calls, read_table
 from sketchframe.sources.specs import SPEC_VALIDATION_SQL, resolve_specs
-from sketchframe.sources.store import SketchStoreError, drop, load, save
+from sketchframe.sources.store import SketchStoreError, drop, load, materialize_sketch, save
 
 FAMILY_KEYS = {"bloom": "filter_name", "cuckoo": "filter_name", "cms": "sketch_name", "topk": "sketch_name",
                "tdigest": "digest_name"}
@@ -68,15 +68,29 @@ class AllSketches:
     sketches: dict
 
 
+def counted_sketches(spark: SparkSession, folder: str, run: str) -> dict[str, Sketch]:
+    """Count-Min, Top-K and t-digest sketches of the whole logs, stored under ``run``.
+
+    Redelivered rows are dropped once for all of them, and what follows reads
+    the stored sketches instead of building them from the logs again.
+    """
+    rows = common.counter_row_status(spark, folder).where("reason is null").drop("reason", "event_ts")
+    calls = logical_calls(rows, ["sketch_name", "family", "seq"], "msg_id").drop("seq", "msg_id")
+    calls = materialize(calls, f"{run}/counter-calls")
+    samples = tdigest_jobs.sample_status(spark, folder).where("reason is null").select("digest_name", "event_ts", "value")
+    samples = materialize(samples.distinct().drop("event_ts"), f"{run}/samples")
+    built = {"cms": cms_jobs.build_cms(spark, folder, calls.where("family = 'cms'").drop("family"))[0],
+             "topk": topk_jobs.build_topk(spark, folder, calls=calls.where("family = 'topk'").drop("family"))[0],
+             "tdigest": tdigest_jobs.build_digests(spark, folder, samples)}
+    return {family: materialize_sketch(sketch, f"{run}/built/{family}") for family, sketch in built.items()}
+
+
 def build_all(spark: SparkSession, folder: str) -> AllSketches:
     """The five ingest jobs' sketches after their whole tables (valid specs never fed included)."""
     b = bloom_jobs.run_ingest(spark, folder)
     c = cuckoo_jobs.run_changelog(spark, folder)
-    m, _ = cms_jobs.build_cms(spark, folder)
-    t, _ = topk_jobs.build_topk(spark, folder)
-    d = tdigest_jobs.build_digests(spark, folder)
     run = new_run_dir(spark, "all_sketches")
-    return AllSketches(run, {"bloom": b.sketch, "cuckoo": c.sketch, "cms": m, "topk": t, "tdigest": d})
+    return AllSketches(run, {"bloom": b.sketch, "cuckoo": c.sketch, **counted_sketches(spark, folder, run)})
 
 
 def items_per_sketch(family: str, sk: Sketch) -> DataFrame:
@@ -275,20 +289,16 @@ def apply_deletes(spark: SparkSession, folder: str, last: DataFrame, run: str) -
 
     gone = last.select(F.col("target_name").alias("filter_name"))
     spec = bloom_jobs.bloom_spec_params(spark, folder).join(gone, "filter_name", "left_anti")
-    calls = bloom_jobs.call_status(bloom_calls(since("bloom_adds")), spec).where("reason is null")
-    calls = materialize(calls, f"{run}/bloom-calls")
+    calls = bloom_jobs.stored_calls(bloom_calls(since("bloom_adds")), spec, f"{run}/bloom").where("reason is null")
     filters = empty_bloom(bloom_jobs.filter_params(spec, calls), ["filter_name"])
     sketches = {"bloom": bloom_add(filters, calls, "key", "seq", f"{run}/bloom-work")[0]}
 
     spec = cuckoo_jobs.cuckoo_spec_params(spark, folder).join(gone, "filter_name", "left_anti")
-    calls = cuckoo_jobs.change_status(cuckoo_calls(since("cuckoo_changes")), spec).where("reason is null")
-    calls = materialize(calls, f"{run}/cuckoo-calls")
+    calls = cuckoo_jobs.stored_calls(cuckoo_calls(since("cuckoo_changes")), spec, f"{run}/cuckoo").where("reason is null")
     filters = empty_cuckoo(cuckoo_jobs.filter_params(spec, calls), ["filter_name"])
-    sketches["cuckoo"] = cuckoo_apply(filters, calls, cuckoo_jobs.item_bytes(), "nop", "seq")[0]
+    sketches["cuckoo"] = cuckoo_apply(filters, calls, cuckoo_jobs.item_bytes(), "nop", "seq", f"{run}/cuckoo/replies")[0]
 
-    built = {"cms": cms_jobs.build_cms(spark, folder)[0], "topk": topk_jobs.build_topk(spark, folder)[0],
-             "tdigest": tdigest_jobs.build_digests(spark, folder)}
-    for family, sketch in built.items():
+    for family, sketch in counted_sketches(spark, folder, run).items():
         sketches[family] = drop(sketch, last.withColumnRenamed("target_name", FAMILY_KEYS[family]))[0]
     for family, sketch in sketches.items():
         save(sketch, f"{run}/state/{family}")

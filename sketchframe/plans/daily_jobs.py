@@ -87,7 +87,7 @@ def _apply_day(family: str, log: FamilyLog, sk: Sketch, todays: DataFrame, work:
     if family == "bloom":
         return bloom_add(sk, todays, "key", "seq", work)
     if family == "cuckoo":
-        new, replies = cuckoo_apply(sk, todays, cuckoo_jobs.item_bytes(), "nop", "seq")
+        new, replies = cuckoo_apply(sk, todays, cuckoo_jobs.item_bytes(), "nop", "seq", f"{work}/replies")
         return new, replies.select("filter_name", "seq", F.col("nop").alias("op"), "reply", "copies")
     if family == "cms":
         new, replies = cms_add(sk, todays, "item", "increment", order_by="seq")

@@ -18,9 +18,10 @@ from sketchframe.sources.store import materialize_sketch
 KEY = ("sketch_name",)
 
 
-def build_topk(spark: SparkSession, folder: str, weighted: bool = True) -> tuple[Sketch, DataFrame]:
-    """Summaries of every valid Top-K spec from all accepted calls, and those calls."""
-    calls = common.accepted_counter_calls(spark, folder, "topk")
+def build_topk(spark: SparkSession, folder: str, weighted: bool = True,
+               calls: DataFrame | None = None) -> tuple[Sketch, DataFrame]:
+    """Summaries of every valid Top-K spec from all accepted calls (or stored ``calls``), and those calls."""
+    calls = common.accepted_counter_calls(spark, folder, "topk") if calls is None else calls
     sk, _ = topk_add(empty_topk(common.topk_params(spark, folder), KEY), calls, "item",
                      "increment" if weighted else None)
     return sk, calls
