@@ -43,25 +43,33 @@ def empty_topk(params: DataFrame, by) -> Sketch:
     return Sketch("topk", by, meta, cells)
 
 
-def _prune(counts: DataFrame, meta: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Keep the top ``c`` counters per key and subtract the ``(c+1)``-th count."""
+def _prune(counts: DataFrame, meta: DataFrame, by: list[str], stored: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Keep the top ``c`` counters per key and subtract the ``(c+1)``-th count: ``(kept, cut, ranked)``.
+
+    With ``stored``, the ranked counters are written there.
+    """
     x = counts.join(meta.select(*dict.fromkeys([*by, "c"])), by)
     ranked = top_per_group(
         x, by, [F.col("cnt").desc(), F.col("item").asc()], F.col("c") + 1, rank_col="_r", salt_on="item"
     )
+    if stored is not None:
+        ranked = materialize(ranked, stored)
     cut = ranked.groupBy(*by).agg(F.max(F.when(F.col("_r") > F.col("c"), F.col("cnt"))).alias("_cut"))
     kept = (
         ranked.where(F.col("_r") <= F.col("c"))
         .join(cut, by)
         .select(*by, "item", (F.col("cnt") - F.coalesce(F.col("_cut"), F.lit(0))).cast("long").alias("cnt"))
     )
-    return kept, cut
+    return kept, cut, ranked
 
 
-def topk_add(sk: Sketch, calls: DataFrame, item: str, weight: str | None = None) -> tuple[Sketch, DataFrame]:
+def topk_add(sk: Sketch, calls: DataFrame, item: str, weight: str | None = None,
+             stored: str | None = None) -> tuple[Sketch, DataFrame]:
     """Add calls (weight 1 each when ``weight`` is None); returns the sketch and evictions.
 
     Evictions are rows (by.., item) listed before the batch but not after it.
+    With ``stored``, the summed calls and the ranked counters are written there,
+    so that state and evictions are made from them and not from the calls again.
     """
     by = sk.keys
     w = F.col(weight) if weight is not None else F.lit(1)
@@ -70,8 +78,10 @@ def topk_add(sk: Sketch, calls: DataFrame, item: str, weight: str | None = None)
         .groupBy(*by, F.col(item).alias("item"))
         .agg(F.sum(w).cast("long").alias("cnt"))
     )
+    if stored is not None:
+        batch = materialize(batch, f"{stored}/batch")
     summed = sk.cells.unionByName(batch).groupBy(*by, "item").agg(F.sum("cnt").cast("long").alias("cnt"))
-    cells, cut = _prune(summed, sk.meta, by)
+    cells, cut, ranked = _prune(summed, sk.meta, by, None if stored is None else f"{stored}/ranked")
     added = batch.groupBy(*by).agg(F.sum("cnt").cast("long").alias("_add"))
     meta = (
         sk.meta.join(added, by, "left").join(cut, by, "left")
@@ -79,9 +89,10 @@ def topk_add(sk: Sketch, calls: DataFrame, item: str, weight: str | None = None)
         .withColumn("max_error", F.col("max_error") + F.coalesce(F.col("_cut"), F.lit(0)))
         .drop("_add", "_cut")
     )
-    new = sk.with_frames(meta, cells)
-    evicted = topk_list(sk).select(*by, "item").join(topk_list(new).select(*by, "item"), [*by, "item"], "left_anti")
-    return new, evicted
+    # Pruning subtracts the same from all counters of a key, so it leaves their order.
+    listed = ranked.join(sk.meta.select(*by, "k"), by).where("_r <= k").select(*by, "item")
+    evicted = topk_list(sk).select(*by, "item").join(listed, [*by, "item"], "left_anti")
+    return sk.with_frames(meta, cells), evicted
 
 
 def topk_merge(sk: Sketch, group_by: list[str], c: str = "c") -> Sketch:
@@ -101,7 +112,7 @@ def topk_merge(sk: Sketch, group_by: list[str], c: str = "c") -> Sketch:
     summed = (
         sk.cells.join(member, by).groupBy(*group_by, "item").agg(F.sum("cnt").cast("long").alias("cnt"))
     )
-    cells, cut = _prune(summed, meta, list(group_by))
+    cells, cut, _ = _prune(summed, meta, list(group_by))
     meta = meta.join(cut, list(group_by), "left").withColumn(
         "max_error", F.col("max_error") + F.coalesce(F.col("_cut"), F.lit(0))
     ).drop("_cut")

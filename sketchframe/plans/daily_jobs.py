@@ -90,10 +90,10 @@ def _apply_day(family: str, log: FamilyLog, sk: Sketch, todays: DataFrame, work:
         new, replies = cuckoo_apply(sk, todays, cuckoo_jobs.item_bytes(), "nop", "seq", f"{work}/replies")
         return new, replies.select("filter_name", "seq", F.col("nop").alias("op"), "reply", "copies")
     if family == "cms":
-        new, replies = cms_add(sk, todays, "item", "increment", order_by="seq")
+        new, replies = cms_add(sk, todays, "item", "increment", order_by="seq", stored=f"{work}/added")
         return new, replies
     if family == "topk":
-        new, evicted = topk_add(sk, todays, "item", "increment")
+        new, evicted = topk_add(sk, todays, "item", "increment", stored=work)
         return new, evicted
     return tdigest_add(sk, todays, "value"), None
 

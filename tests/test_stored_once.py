@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from sketchframe.operators.bloom import bloom_add, empty_bloom
+from sketchframe.operators.cms import cms_add, empty_cms
 from sketchframe.operators.cuckoo import cuckoo_apply, empty_cuckoo
+from sketchframe.operators.topk import empty_topk, topk_add
 from sketchframe.session import new_run_dir
 
 
@@ -36,3 +38,20 @@ def test_cuckoo_state_is_made_from_stored_replies(spark):
     columns = ["f", "seq", "reply", "copies"]
     assert sorted(replies.select(columns).collect()) == sorted(expected.select(columns).collect())
     assert sorted(sketch.cells.collect()) == sorted(plain.cells.collect())
+
+
+def test_counter_state_is_made_from_stored_sums(spark):
+    log = new_run_dir(spark, "test-log")
+    spark.range(60).selectExpr("'a' as s", "concat('item-', id * id % 13) as item", "id as w", "id as seq").write.parquet(log)
+    first, second = (spark.read.parquet(log).where(f"seq % 2 = {i}") for i in (0, 1))
+    counts = empty_cms(spark.createDataFrame([("a", 5, 2)], "s string, width long, depth int"), ["s"])
+    best = empty_topk(spark.createDataFrame([("a", 2, 4, 1, 0.9)], "s string, k int, width long, depth int, decay double"), ["s"])
+    for add, empty in ((cms_add, counts), (topk_add, best)):
+        run = new_run_dir(spark, "test-sums")
+        plain, gone = add(add(empty, first, "item", "w")[0], second, "item", "w")
+        stored, left = add(add(empty, first, "item", "w", stored=f"{run}/1")[0], second, "item", "w", stored=f"{run}/2")
+        assert not any(log in file for table in (stored.meta, stored.cells) for file in table.inputFiles())
+        assert sorted(stored.meta.collect()) == sorted(plain.meta.collect())
+        assert sorted(stored.cells.collect()) == sorted(plain.cells.collect())
+        if gone is not None:
+            assert not any(log in file for file in left.inputFiles()) and sorted(left.collect()) == sorted(gone.collect())
