@@ -144,6 +144,23 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
     return [r["term"] for r in used.where(clear).orderBy(errors.desc(), "term").limit(most).select("term").collect()]
 
 
+def count_uses(rows: DataFrame, n: int) -> np.ndarray:
+    """In how many ``rows(terms)`` each of ``n`` terms occurs; a task passes on its totals, not its terms."""
+    def totals(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+        used = np.zeros(n, np.int64)
+        for b in batches:
+            held = b.column(0).flatten().to_numpy()
+            used += held.reshape(-1, width).sum(0) if width else np.bincount(held, minlength=n)
+        yield pa.RecordBatch.from_arrays([pa.array([used.tolist()], pa.list_(pa.int64()))], ["uses"])
+
+    if not n:
+        return np.zeros(0, np.int64)
+    schema = T.StructType.fromDDL("uses array<bigint>")
+    by_task = map_arrow(rows, lambda batches: totals(batches, 0), schema)
+    found = map_arrow(by_task.repartition(1), lambda batches: totals(batches, n), schema).collect()
+    return np.array([r["uses"] for r in found], np.int64).reshape(-1, n).sum(0)
+
+
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -187,9 +204,7 @@ def score_toxicity(
             yield pa.RecordBatch.from_arrays([*b.columns[1:], *columns], described.names)
 
     rows = steps.write(map_arrow(texts, describe, described), "terms")
-    used = rows.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    idf = np.full(len(known), np.log(1 + rows.count()))
-    idf[used["term"].to_numpy()] -= np.log(used["count"].to_numpy())
+    idf = np.log(1 + rows.count()) - np.log(np.maximum(count_uses(rows.select("terms"), len(known)), 1))
     shown = rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).groupBy("of").agg(
         F.min("toxic").alias("toxic"), F.min(F.struct("terms", "counts")).alias("one"))
     # Examples with the same strongest term lie together, which keeps the bounds of the blocks tight.

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from sketchframe.llm.toxicity import ExampleIndex, score_toxicity, unit_weights
+from sketchframe.llm.toxicity import ExampleIndex, count_uses, score_toxicity, unit_weights
 
 PLAIN = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
 RUDE = ["grubble", "snarf", "blort", "quinch"]
@@ -66,3 +66,9 @@ def test_without_both_kinds_every_text_gets_the_same_score(spark):
     assert {r.score for r in score_toxicity(docs, labels.where("toxic = 0")).collect()} == {0.0}
     assert {r.score for r in score_toxicity(docs, labels.where("false")).collect()} == {0.0}
     assert score_toxicity(docs.where("false"), labels).collect() == []
+
+
+def test_uses_of_terms_are_added_up_over_tasks(spark):
+    rows = spark.range(400).repartition(7).selectExpr("if(id % 4 = 0, array(), array(1, cast(2 + id % 3 as int))) as terms")
+    assert count_uses(rows, 6).tolist() == [0, 300, 100, 100, 100, 0]
+    assert count_uses(rows.where("false"), 2).tolist() == [0, 0]
