@@ -187,7 +187,7 @@ def topk_replay(sizes: DataFrame, log: DataFrame, by: Sequence[str], run_dir: st
     """
     by = list(by)
     rows = log.join(sizes.select(*by, "k"), by)
-    rows = ordered_scan(rows, [*by, "item"], "order", F.col("weight"), block_keys=by)
+    rows = ordered_scan(rows, [*by, "item"], "order", F.col("weight"), block_keys=by, stored=f"{run_dir}/sizes")
     rows = rows.select(*by, "order", "look", "item", "k", F.col("_S").alias("total"),
                        F.floor(F.col("order") / slice_rows).cast("long").alias("slice"))
     rows = materialize(rows, f"{run_dir}/totals")

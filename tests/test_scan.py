@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from sketchframe.functions.scan import ordered_scan
+from sketchframe.session import new_run_dir
 
 
 def _model(rows):
@@ -57,3 +60,21 @@ def test_closed_form_counts_equal_sequential_updates(spark):
     for _k, seq, a, b in rows:
         n = max(n + a, b)
         assert got[seq] == n
+
+
+def test_scan_starts_from_earlier_values_and_moves_rows_once(spark):
+    log, run = new_run_dir(spark, "test-scan-log"), new_run_dir(spark, "test-scan")
+    spark.range(400).selectExpr("if(id < 300, 'hot', 'cold') as k", "id % 7 as cell", "id as seq").write.parquet(log)
+    start = spark.createDataFrame([("hot", 1, 50), ("cold", 2, 60), ("cold", 99, 1)], "k string, cell long, _n0 long")
+    got = ordered_scan(spark.read.parquet(log), ["k", "cell"], "seq", F.lit(1), block_keys=["k"], rows_per_block=100,
+                       start=start, stored=run)
+    rows = got.collect()
+    assert len(rows) == 400
+    seen = Counter()
+    for r in sorted(rows, key=lambda r: r.seq):
+        seen[r.k, r.cell] += 1
+        assert r._S == seen[r.k, r.cell]
+        assert r._n0 == {("hot", 1): 50, ("cold", 2): 60}.get((r.k, r.cell))
+    # Rows are dealt by their cell and block at once, and not by ``k`` before.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k#" in plan and not re.search(r"hashpartitioning\(k#\d+, \d+\)", plan)
