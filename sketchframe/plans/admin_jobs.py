@@ -66,10 +66,11 @@ def command_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
 class AllSketches:
     run_dir: str
     sketches: dict
+    fed: dict
 
 
-def counted_sketches(spark: SparkSession, folder: str, run: str) -> dict[str, Sketch]:
-    """Count-Min, Top-K and t-digest sketches of the whole logs, stored under ``run``.
+def counted_sketches(spark: SparkSession, folder: str, run: str) -> tuple[dict[str, Sketch], dict[str, DataFrame]]:
+    """Count-Min, Top-K and t-digest sketches of the whole logs and the calls that they took, stored under ``run``.
 
     Redelivered rows are dropped once for all of them, and what follows reads
     the stored sketches instead of building them from the logs again.
@@ -79,10 +80,11 @@ def counted_sketches(spark: SparkSession, folder: str, run: str) -> dict[str, Sk
     calls = materialize(calls, f"{run}/counter-calls")
     samples = tdigest_jobs.sample_status(spark, folder).where("reason is null").select("digest_name", "event_ts", "value")
     samples = materialize(samples.distinct().drop("event_ts"), f"{run}/samples")
-    built = {"cms": cms_jobs.build_cms(spark, folder, calls.where("family = 'cms'").drop("family"))[0],
-             "topk": topk_jobs.build_topk(spark, folder, calls=calls.where("family = 'topk'").drop("family"))[0],
+    fed = {**{family: calls.where(F.col("family") == family).drop("family") for family in ("cms", "topk")}, "tdigest": samples}
+    built = {"cms": cms_jobs.build_cms(spark, folder, fed["cms"])[0],
+             "topk": topk_jobs.build_topk(spark, folder, calls=fed["topk"])[0],
              "tdigest": tdigest_jobs.build_digests(spark, folder, samples)}
-    return {family: materialize_sketch(sketch, f"{run}/built/{family}") for family, sketch in built.items()}
+    return {family: materialize_sketch(sketch, f"{run}/built/{family}") for family, sketch in built.items()}, fed
 
 
 def build_all(spark: SparkSession, folder: str) -> AllSketches:
@@ -90,7 +92,9 @@ def build_all(spark: SparkSession, folder: str) -> AllSketches:
     b = bloom_jobs.run_ingest(spark, folder)
     c = cuckoo_jobs.run_changelog(spark, folder)
     run = new_run_dir(spark, "all_sketches")
-    return AllSketches(run, {"bloom": b.sketch, "cuckoo": c.sketch, **counted_sketches(spark, folder, run)})
+    counted, fed = counted_sketches(spark, folder, run)
+    applied = {"bloom": b.calls.where("reason is null"), "cuckoo": c.calls.where("reason is null")}
+    return AllSketches(run, {"bloom": b.sketch, "cuckoo": c.sketch, **counted}, {**applied, **fed})
 
 
 def items_per_sketch(family: str, sk: Sketch) -> DataFrame:
@@ -298,7 +302,7 @@ def apply_deletes(spark: SparkSession, folder: str, last: DataFrame, run: str) -
     filters = empty_cuckoo(cuckoo_jobs.filter_params(spec, calls), ["filter_name"])
     sketches["cuckoo"] = cuckoo_apply(filters, calls, cuckoo_jobs.item_bytes(), "nop", "seq", f"{run}/cuckoo/replies")[0]
 
-    for family, sketch in counted_sketches(spark, folder, run).items():
+    for family, sketch in counted_sketches(spark, folder, run)[0].items():
         sketches[family] = drop(sketch, last.withColumnRenamed("target_name", FAMILY_KEYS[family]))[0]
     for family, sketch in sketches.items():
         save(sketch, f"{run}/state/{family}")

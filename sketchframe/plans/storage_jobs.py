@@ -34,32 +34,37 @@ def stored_bytes(spark: SparkSession, path: str, key: str) -> DataFrame:
     return own.select("sketch_name", F.round(F.col("own") + F.lit(float(each))).cast("long").alias("stored_bytes"))
 
 
-def exact_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """``sketch_name, family, exact_bytes``: the distinct items of each sketch, with a counter where it counts."""
-    calls = bloom_jobs.call_status(bloom_calls(read_table(spark, folder, "bloom_adds")), bloom_jobs.bloom_spec_params(spark, folder))
-    added = calls.where("reason is null").select(F.col("filter_name").alias("sketch_name"), "key").distinct()
-    parts = [("bloom", added, 0)]
+def accepted_calls(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Per family, the calls of the logs that its sketches take."""
+    adds = bloom_jobs.call_status(bloom_calls(read_table(spark, folder, "bloom_adds")), bloom_jobs.bloom_spec_params(spark, folder))
     changes = cuckoo_jobs.change_status(
         cuckoo_calls(read_table(spark, folder, "cuckoo_changes")), cuckoo_jobs.cuckoo_spec_params(spark, folder))
-    copies = cuckoo_jobs.exact_copies(changes.where("reason is null"))
+    return {"bloom": adds.where("reason is null"), "cuckoo": changes.where("reason is null"),
+            **{family: common.accepted_counter_calls(spark, folder, family) for family in ("cms", "topk")},
+            "tdigest": tdigest_jobs.accepted_samples(spark, folder)}
+
+
+def exact_bytes(calls: dict[str, DataFrame]) -> DataFrame:
+    """``sketch_name, family, exact_bytes``: the distinct items of each sketch, with a counter where it counts."""
+    parts = [("bloom", calls["bloom"].select(F.col("filter_name").alias("sketch_name"), "key").distinct(), 0)]
+    copies = cuckoo_jobs.exact_copies(calls["cuckoo"])
     held = copies.where("exact > 0").select(F.col("filter_name").alias("sketch_name"), item_key("item").alias("key"))
     parts.append(("cuckoo", held, COUNT_BYTES))
     for family in ("cms", "topk"):
-        counted = common.accepted_counter_calls(spark, folder, family).select("sketch_name", item_key("item").alias("key")).distinct()
-        parts.append((family, counted, COUNT_BYTES))
-    samples = tdigest_jobs.accepted_samples(spark, folder).select(F.col("digest_name").alias("sketch_name"), F.lit(b"").alias("key"))
+        parts.append((family, calls[family].select("sketch_name", item_key("item").alias("key")).distinct(), COUNT_BYTES))
+    samples = calls["tdigest"].select(F.col("digest_name").alias("sketch_name"), F.lit(b"").alias("key"))
     parts.append(("tdigest", samples, COUNT_BYTES))
     return reduce(DataFrame.unionByName, (
         items.groupBy("sketch_name").agg(F.sum(F.octet_length("key") + F.lit(more)).cast("long").alias("exact_bytes")).withColumn(
             "family", F.lit(family)) for family, items, more in parts))
 
 
-def storage_report(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """The report on sketches that are saved under ``path/<family>``."""
+def storage_report(spark: SparkSession, folder: str, path: str, calls: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The report on sketches that are saved under ``path/<family>``; ``calls`` are the stored :func:`accepted_calls`, if there are any."""
     stored = reduce(DataFrame.unionByName, (
         stored_bytes(spark, f"{path}/{family}", key).withColumn("family", F.lit(family))
         for family, key in admin_jobs.FAMILY_KEYS.items()))
-    return stored.join(exact_bytes(spark, folder), ["sketch_name", "family"], "left").select(
+    return stored.join(exact_bytes(calls or accepted_calls(spark, folder)), ["sketch_name", "family"], "left").select(
         "sketch_name", "family", "stored_bytes", F.coalesce("exact_bytes", F.lit(0)).cast("long").alias("exact_bytes"))
 
 
@@ -67,4 +72,4 @@ def sketch_storage_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Save every sketch; its stored bytes, and the bytes that its exact data would take."""
     built = admin_jobs.build_all(spark, folder)
     admin_jobs.save_all(built, f"{built.run_dir}/save")
-    return storage_report(spark, folder, f"{built.run_dir}/save")
+    return storage_report(spark, folder, f"{built.run_dir}/save", built.fed)

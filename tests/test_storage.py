@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from sketchframe.plans import admin_jobs, common, tdigest_jobs
-from sketchframe.plans.storage_jobs import storage_report
+from sketchframe.plans.storage_jobs import exact_bytes, storage_report
 
 
 def test_bytes_add_up_to_the_saved_files(spark, sf_small):
@@ -37,3 +37,9 @@ def test_bytes_add_up_to_the_saved_files(spark, sf_small):
         elif r.family == "cuckoo":
             assert r.exact_bytes >= 8 * live[r.sketch_name] and (r.exact_bytes > 0) == (live[r.sketch_name] > 0)
     assert any(r.family == "bloom" and r.exact_bytes > 0 for r in rows)
+
+    # The calls that the build has stored give the same, and the logs are not read again.
+    assert not any(sf_small in file for calls in built.fed.values() for file in calls.inputFiles())
+    again = {(r.sketch_name, r.family): r.exact_bytes for r in exact_bytes(built.fed).collect()}
+    assert again == {(r.sketch_name, r.family): r.exact_bytes for r in rows if (r.sketch_name, r.family) in again}
+    assert all(r.exact_bytes == 0 for r in rows if (r.sketch_name, r.family) not in again)
