@@ -289,7 +289,7 @@ def apply_deletes(spark: SparkSession, folder: str, last: DataFrame, run: str) -
     def since(table: str) -> DataFrame:
         log = read_table(spark, folder, table)
         return log.join(last, F.col("filter_name") == F.col("target_name"), "left").where(
-            F.col("deleted_at").isNull() | (F.col("event_ts") > F.col("deleted_at"))).drop("target_name", "deleted_at")
+            F.col("deleted_at").isNull() | (F.col("event_ts") > F.col("deleted_at"))).drop("target_name", "deleted_at", "event_ts")
 
     gone = last.select(F.col("target_name").alias("filter_name"))
     spec = bloom_jobs.bloom_spec_params(spark, folder).join(gone, "filter_name", "left_anti")
@@ -325,10 +325,14 @@ def run_deletes(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str,
     commands = read_table(spark, folder, "key_commands").where(F.upper(F.trim("command")) == "DEL")
     turn = F.row_number().over(Window.partitionBy("target_name").orderBy("issued_at", "command_id"))
     commands = materialize(commands.withColumn("turn", turn), f"{run}/commands")
+    last = materialize(commands.groupBy("target_name").agg(F.max("issued_at").alias("deleted_at")), f"{run}/last")
     valid = resolve_specs(common.specs(spark, folder)).where(F.col("status") == "ok").select(
         F.col("sketch_name").alias("target_name"), F.lit(True).alias("_declared"))
-    bcalls = bloom_calls(read_table(spark, folder, "bloom_adds")).where(F.col("key").isNotNull() & ~F.col("no_create"))
-    ccalls = cuckoo_calls(read_table(spark, folder, "cuckoo_changes")).where(
+    # Only calls on the names of commands matter here.
+    named = last.select(F.col("target_name").alias("filter_name"))
+    adds, changes = (read_table(spark, folder, log).join(named, "filter_name", "left_semi") for log in ("bloom_adds", "cuckoo_changes"))
+    bcalls = bloom_calls(adds).where(F.col("key").isNotNull() & ~F.col("no_create"))
+    ccalls = cuckoo_calls(changes).where(
         F.col("nop").isNotNull() & F.col("item").isNotNull() & ~F.col("no_create"))
     creators = bcalls.select(F.col("filter_name").alias("target_name"), "event_ts").unionByName(
         ccalls.select(F.col("filter_name").alias("target_name"), "event_ts"))
@@ -340,7 +344,6 @@ def run_deletes(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str,
     known = commands.join(valid, "target_name", "left").join(made, ["target_name", "turn"], "left")
     existed = (F.col("_declared").isNotNull() & (F.col("turn") == 1)) | F.col("_made").isNotNull()
     replies = known.select("command_id", "target_name", existed.alias("existed"))
-    last = materialize(commands.groupBy("target_name").agg(F.max("issued_at").alias("deleted_at")), f"{run}/last")
     return replies, apply_deletes(spark, folder, last, run)
 
 

@@ -51,6 +51,8 @@ def test_deletes_reply_and_leave_the_right_state(spark, odd_dir):
     replies, sketches = run_deletes(spark, _tables(spark, odd_dir))
     assert {r["command_id"]: r["existed"] for r in replies.collect()} == {
         0: True, 1: False, 2: False, 3: True, 4: False, 5: True, 6: True, 8: False}
+    # Of both logs, only calls on the names of commands are gathered for the replies.
+    assert replies._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") >= 2
     capacity = {r["filter_name"]: r["capacity"] for r in sketches["bloom"].meta.collect()}
     # Deleted filters come back with default parameters, and only through later calls.
     assert set(capacity) == {"declared", "kept", "late"} and capacity["kept"] == 77 and capacity["declared"] != 500
